@@ -47,6 +47,11 @@ def summarise_months(warehouse: Warehouse, sales: DataFrame) -> dict[str, int]:
     return {MONTHLY_SALES.name: months}
 
 
+def is_summarised(warehouse: Warehouse) -> bool:
+    """Whether `summarise_months` has been run to its end."""
+    return all(map(warehouse.has, (MONTHLY_SALES, BOOKED_INVOICES, LATE_LINES)))
+
+
 def restate_months(warehouse: Warehouse, feed: DataFrame) -> list[str]:
     """Rewrite the months in which the feed has sales not seen before, and return those months.
 

@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.store import load_figures, save_figures
-from tillhouse.plans.rfm import MEASURES
+from tillhouse.plans.rfm import MEASURES, rfm_measures
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "clusters"
 
 
 def train_clusters(
-    warehouse: Warehouse, measures: DataFrame, clusters: int = 6, seed: int = 42
+    warehouse: Warehouse, sales: DataFrame, clusters: int = 6, seed: int = 42
 ) -> DataFrame:
     """Learn and store the scaling and the centres, and return each customer with their cluster."""
+    measures = rfm_measures(sales)
     scaling = measures.agg(
         F.count("*").alias("customers"),
         *(F.avg(F.log1p(name)).alias(f"mean_{name}") for name in MEASURES),
@@ -35,9 +36,9 @@ def train_clusters(
     return _assign(measures, model)
 
 
-def assign_clusters(warehouse: Warehouse, measures: DataFrame) -> DataFrame:
+def assign_clusters(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Each customer with the nearest of the stored centres."""
-    return _assign(measures, load_figures(warehouse, MODEL))
+    return _assign(rfm_measures(sales), load_figures(warehouse, MODEL))
 
 
 def _point(model: Mapping[str, float]) -> list[Column]:

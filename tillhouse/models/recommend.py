@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days, time_literal
 from tillhouse.models.habits import HORIZON_DAYS, latest_sale
 from tillhouse.models.store import save_figures
-from tillhouse.operators.itemsets import frequent_pairs
+from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import Lookup, lookup, shuffle_partitions
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.affinity import invoice_contents
@@ -27,63 +27,77 @@ RUN_LENGTH = 1_000
 
 
 class Recommender:
-    """What has been learned from some sales. Inside, a product goes by its `popularity` rank."""
+    """Learns from some sales which `count` new products to offer each of their customers.
 
-    def __init__(self, sales: DataFrame):
-        purchases = sales.where("stockcode IS NOT NULL").groupBy("customer_id", "stockcode")
-        (self._bought, self._catalogue), pairs = side_by_side(
+    Inside, a product goes by its `popularity`: its rank by number of buyers.
+    """
+
+    def __init__(self, sales: DataFrame, count: int = 10):
+        self._count = count
+        _, pairs = side_by_side(
             sales.sparkSession,
-            lambda: _by_popularity(checkpoint(purchases.agg(F.count("*").alias("lines")))),
+            lambda: self._learn_popularity(sales),
             lambda: frequent_pairs(invoice_contents(sales), MIN_SHARED_INVOICES),
         )
         cosine = F.col("together") / F.sqrt(F.col("count_a").cast("double") * F.col("count_b"))
         # Whole millionths add up to the same vote in any order.
         similar = pairs.where(cosine >= MIN_COSINE).withColumn("weight", F.floor(cosine * 1e6))
         for side in ("a", "b"):
-            similar = self._catalogue.join(similar.withColumnRenamed(f"item_{side}", "stockcode"))
+            similar = self._ranks.join(similar.withColumnRenamed(f"item_{side}", "stockcode"))
             similar = similar.drop("stockcode").withColumnRenamed("popularity", side)
         self._similar = similar.selectExpr("stack(2, a, b, b, a) AS (popularity, other)", "weight")
 
-    def recommend(self, count: int = 10) -> DataFrame:
-        """Per customer, by `rank`, the `count` best stock codes that they haven't bought."""
+    def recommend(self) -> DataFrame:
+        """Per customer, by `rank`, the best stock codes that they haven't bought."""
         # A fixed partition count: each purchase is about to become many votes.
         bought = self._bought.repartition(shuffle_partitions(self._bought), *self._bought.columns)
-        votes = lookup(bought, self._similar, "popularity").select(
-            "customer_id", F.col("other").alias("popularity"), F.expr("lines * weight AS votes")
+        votes = lookup(bought, self._similar, "popularity").selectExpr(
+            "customer_id", "other AS popularity", "lines * weight AS votes"
         )
-        return self._best_unbought(votes.unionByName(self._popular(count)), count)
+        return self._named(self._best_unbought(votes.unionByName(self._popular.drop("rank"))))
 
-    def best_sellers(self, count: int = 10) -> DataFrame:
+    def best_sellers(self) -> DataFrame:
         """The baseline: per customer, the codes with most buyers that they haven't bought."""
-        return self._best_unbought(self._popular(count), count)
+        return self._named(self._popular)
 
-    def _popular(self, count: int) -> DataFrame:
-        """Whoever bought n products still lacks `count` of the n + `count` most popular."""
-        reach = self._bought.groupBy("customer_id").agg((F.count("*") + count).alias("reach"))
+    def _learn_popularity(self, sales: DataFrame) -> None:
+        purchases = sales.where("stockcode IS NOT NULL").groupBy("customer_id", "stockcode")
+        purchases = checkpoint(purchases.agg(F.count("*").alias("lines")))
+        buyers = purchases.groupBy("stockcode").count()
+        ranked = number_rows(buyers, "popularity", [F.desc("count"), "stockcode"]).drop("count")
+        self._ranks, self._codes = Lookup(ranked, "stockcode"), Lookup(ranked, "popularity")
+        self._bought = self._ranks.join(purchases).drop("stockcode")
+
+        # Whoever bought n products still lacks `count` of the n + `count` most popular.
+        reach = purchases.groupBy("customer_id").agg((F.count("*") + self._count).alias("reach"))
         runs = reach.withColumn("start", F.expr(f"explode(sequence(1L, reach, {RUN_LENGTH}L))"))
-        run = F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "reach"))
-        return runs.select("customer_id", F.explode(run).alias("popularity"), F.lit(0).alias("votes"))
+        run = F.explode(F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "reach")))
+        runs = runs.repartition(shuffle_partitions(runs), "customer_id", "start")
+        offers = runs.select("customer_id", run.alias("popularity"), F.lit(0).alias("votes"))
+        self._popular = checkpoint(self._best_unbought(offers))
 
-    def _best_unbought(self, candidates: DataFrame, count: int) -> DataFrame:
+    def _best_unbought(self, offers: DataFrame) -> DataFrame:
         tallies = (
-            candidates.unionByName(self._bought, allowMissingColumns=True)
+            offers.unionByName(self._bought, allowMissingColumns=True)
             .groupBy("customer_id", "popularity")
             .agg(F.sum("votes").alias("votes"), F.count("lines").alias("owned"))
             .where("owned = 0")
         )
         # Spark applies the rank limit before the shuffle too, so no account floods one task.
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("votes"), "popularity")
-        best = tallies.withColumn("rank", F.row_number().over(best_first))
-        named = lookup(best.where(F.col("rank") <= count), self._catalogue.table, "popularity")
-        return named.select("customer_id", "rank", F.col("stockcode").alias("stock_code"))
+        ranked = tallies.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= self._count).drop("owned")
 
+    def _named(self, lists: DataFrame) -> DataFrame:
+        return self._codes.join(lists).selectExpr("customer_id", "rank", "stockcode AS stock_code")
 
-def backtest_recommendations(warehouse: Warehouse, sales: DataFrame, count: int = 10) -> DataFrame:
+
+def backtest_recommendations(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Recommend from all but the last ninety days, marking what was `bought_later` in those.
 
     Stores the number of hits beside that of recommending best sellers.
     """
-    sales = sales.dropna(subset=["invoicedate", "stockcode"])
+    sales = sales.where("invoicedate IS NOT NULL AND stockcode IS NOT NULL")
     is_past = F.col("invoicedate") <= time_literal(latest_sale(sales)) - days(HORIZON_DAYS)
     later = sales.where(~is_past).selectExpr("customer_id", "stockcode AS stock_code", "1 AS hit")
     model, later = side_by_side(
@@ -98,17 +112,7 @@ def backtest_recommendations(warehouse: Warehouse, sales: DataFrame, count: int
         return checkpoint_with(rows, hits=F.count_if("bought_later"))
 
     (tested, ours), (_, baseline) = side_by_side(
-        warehouse.spark,
-        lambda: marked(model.recommend(count)),
-        lambda: marked(model.best_sellers(count)),
+        warehouse.spark, lambda: marked(model.recommend()), lambda: marked(model.best_sellers())
     )
     save_figures(warehouse, QUALITY, {"hits": ours["hits"], "baseline_hits": baseline["hits"]})
     return tested
-
-
-def _by_popularity(purchases: DataFrame) -> tuple[DataFrame, Lookup]:
-    """The purchases with popularity ranks in place of codes, and the table between the two."""
-    buyers = purchases.groupBy("stockcode").count()
-    ranked = number_rows(buyers, "popularity", [F.desc("count"), "stockcode"])
-    catalogue = Lookup(ranked.drop("count"), "stockcode")
-    return catalogue.join(purchases).drop("stockcode"), catalogue

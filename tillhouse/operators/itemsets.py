@@ -1,69 +1,22 @@
-"""Items that occur together in baskets. Input is one row per distinct `basket` and `item`."""
+"""Sets of items that occur together in baskets, found level by level."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Lookup, lookup, shuffle_partitions, tiled_join
+from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.scratch import checkpoint
 
-# A basket with more items than this is never gathered into one row.
-LONG_BASKET = 1_024
-MAX_SPARED_BASKETS = 16
 LEVEL_COLUMNS = ("prefix", "last", "baskets")
 
 
-def frequent_pairs(members: DataFrame, min_count: int, long_basket: int = LONG_BASKET) -> DataFrame:
-    """All pairs `item_a` < `item_b` that are `together` in at least `min_count` baskets.
-
-    Also returns each item's own number of baskets, `count_a` and `count_b`. `members` is read
-    several times. Items that are too rare to be in any such pair are removed first.
-
-    Short baskets are expanded in place, at a bounded cost each. Long ones are prefix-filtered:
-    every item spares its `min_count` - 1 longest baskets, and a basket doesn't pair two items
-    that both spare it. A frequent pair still shows up in some other basket, and its count is made
-    exact by adding the baskets that both items spared. The very longest baskets are spared by all
-    their items and so yield no pairs at all.
-    """
-    counts = members.groupBy("item").count().where(F.col("count") >= min_count)
-    items = Lookup(counts.withColumn("id", F.monotonically_increasing_id()), "item")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    long_sizes = Lookup(sizes.where(F.col("size") > long_basket), "basket")
-    entries = items.join(members).select("basket", "id")
-
-    pairs = _pairs_of_short_baskets(long_sizes.join(entries, "left_anti"))
-    details = items.table.withColumn("spared", F.array())
-    if not long_sizes.is_empty:
-        marked = _mark_spared(long_sizes.join(entries), min(min_count - 1, MAX_SPARED_BASKETS))
-        pairs = pairs.unionByName(_pairs_of_long_baskets(marked, long_basket))
-        spared = marked.where("spares").groupBy("id").agg(F.collect_list("basket").alias("spared"))
-        details = items.table.join(spared, "id", "left")
-        details = details.withColumn("spared", F.coalesce("spared", F.array()))
-    counted = pairs.groupBy("id_1", "id_2").agg(F.count("*").alias("seen"))
-    if long_sizes.is_empty:
-        counted = checkpoint(counted.where(F.col("seen") >= min_count))
-
-    details = Lookup(details.select("id", F.struct("item", "count", "spared").alias("about")), "id")
-    for side in (1, 2):
-        counted = details.join(counted.withColumnRenamed(f"id_{side}", "id"))
-        counted = counted.drop("id").withColumnRenamed("about", f"about_{side}")
-    together = F.col("seen") + F.size(F.array_intersect("about_1.spared", "about_2.spared"))
-    in_order = F.col("about_1.item") < F.col("about_2.item")
-    a = F.when(in_order, F.col("about_1")).otherwise(F.col("about_2"))
-    b = F.when(in_order, F.col("about_2")).otherwise(F.col("about_1"))
-    return counted.select(
-        a["item"].alias("item_a"),
-        b["item"].alias("item_b"),
-        together.alias("together"),
-        a["count"].alias("count_a"),
-        b["count"].alias("count_b"),
-    ).where(F.col("together") >= min_count)
-
-
 def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """All sets of 2 to `max_size` `items`, ascending, in at least `min_count` `baskets`.
 
+    `members` has one row per distinct `basket` and `item`, and is read several times.
+
     Sets grow one item at a time, and only where they are frequent so far. Baskets are first cut
     down to the items of frequent pairs. With `min_count` a share s of the baskets, there are at
     most (mean basket size)/s such items, which bounds every array here.
@@ -95,44 +48,6 @@ def _take_next_item(walks: DataFrame) -> DataFrame:
     stepped = walks.select("prefix", "rest", "count", F.posexplode("rest").alias("index", "item"))
     return stepped.where(F.col("index") + 1 < F.size("rest")).select(
         F.array_append("prefix", F.col("item")).alias("prefix"),
-        _after_index("rest").alias("rest"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         "count",
     )
-
-
-def _after_index(items: str) -> Column:
-    return F.slice(items, F.col("index") + 2, F.size(items))
-
-
-def _pairs_of_short_baskets(entries: DataFrame) -> DataFrame:
-    # A fixed partition count: the shuffle's size says little about the pairs that come out of it.
-    baskets = entries.repartition(shuffle_partitions(entries), "basket").groupBy("basket")
-    return (
-        baskets.agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .select("ids", F.posexplode("ids").alias("index", "id_1"))
-        .select("id_1", F.explode(_after_index("ids")).alias("id_2"))
-    )
-
-
-def _mark_spared(entries: DataFrame, per_item: int) -> DataFrame:
-    """Add `spares`. An item is in few long baskets: at most one per `LONG_BASKET` input rows."""
-    longest_first = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
-    return checkpoint(entries.withColumn("spares", F.row_number().over(longest_first) <= per_item))
-
-
-def _pairs_of_long_baskets(marked: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs in which at least one item doesn't spare the basket, one bounded tile at a time."""
-    active = marked.where("NOT spares")
-    sizes = active.groupBy("basket").agg(
-        F.count("*").alias("left_rows"), F.max("size").alias("right_rows")
-    )
-    paired = tiled_join(
-        active.select("basket", "id"),
-        marked.select("basket", F.col("id").alias("other"), "spares"),
-        sizes,
-        on="basket",
-        tile_size=tile_size,
-    )
-    return paired.where("spares OR id < other").select(
-        F.least("id", "other").alias("id_1"), F.greatest("id", "other").alias("id_2")
-    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -27,9 +27,8 @@ class Lookup:
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.keys = [on] if isinstance(on, str) else list(on)
         self.table, measured = checkpoint_with(table, size=F.sum(_row_bytes(table)))
-        allowed = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
         self.is_empty = not measured["size"]
-        self.is_small = self.is_empty or measured["size"] <= allowed
+        self.is_small = self.is_empty or measured["size"] <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the table; `how` is inner, left, left_semi or left_anti."""
@@ -55,7 +54,7 @@ def lookup(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, sizes: DataFrame, on: str, tile_size: int = 1_024
+    left: DataFrame, right: DataFrame, sizes: DataFrame, on: Sequence[str], tile_size: int = 1_024
 ) -> DataFrame:
     """Many-to-many inner join in which a crowded key is shared among many tasks.
 
@@ -64,7 +63,7 @@ def tiled_join(
     becomes a join key of its own.
     """
     parts = [F.ceil(F.col(side) / tile_size).cast("int") for side in ("left_rows", "right_rows")]
-    grid = Lookup(sizes.select(on, *parts).toDF(on, "_rows", "_columns"), on)
+    grid = Lookup(sizes.select(*on, *parts).toDF(*on, "_rows", "_columns"), on)
     across = grid.join(left).select(
         *left.columns,
         F.pmod(F.hash(*left.columns), F.col("_rows")).alias("_row"),
@@ -76,7 +75,7 @@ def tiled_join(
         F.pmod(F.hash(*right.columns), F.col("_columns")).alias("_column"),
     )
     # A fixed partition count: the size of the inputs says little about the work of joining them.
-    tile, count = [on, "_row", "_column"], shuffle_partitions(left)
+    tile, count = [*on, "_row", "_column"], shuffle_partitions(left)
     across, down = across.repartition(count, *tile), down.repartition(count, *tile)
     return across.join(down.hint("merge"), tile).drop("_row", "_column")
 
@@ -86,6 +85,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The largest table to broadcast, in bytes; none if the session has turned broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The `HOT_KEYS` busiest keys of a sample, with `_salts` in proportion to their rows.
 

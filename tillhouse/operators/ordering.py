@@ -8,8 +8,9 @@ so the blocks are checkpointed: the summaries and the rows must see the same cut
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
@@ -20,17 +21,18 @@ from tillhouse.scratch import checkpoint
 SLOT_BITS = 33
 
 
+class Neighbours(NamedTuple):
+    """The `value` and key just below and above a quantile; both the same if it falls on a row."""
+
+    low: Row
+    high: Row
+
+
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), after: int = 0
 ) -> DataFrame:
     """Add `name`, counting from `after` + 1 without gaps. Without an order nothing is shuffled."""
-    placed = _place(rows, order_by)
-    sizes = dict(placed.groupBy("_block").count().collect())
-    blocks = range(max(sizes, default=0))
-    firsts = accumulate((sizes.get(block, 0) for block in blocks), initial=after + 1)
-    first_of_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_block]")
-    place_in_block = F.col("_slot").bitwiseAND((1 << SLOT_BITS) - 1)
-    return placed.withColumn(name, first_of_block + place_in_block).drop("_block", "_slot")
+    return _numbered(rows, name, order_by, after)[0]
 
 
 def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
@@ -72,19 +74,40 @@ def rank_rows(
     return ranked.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], key: str, parts: int
+) -> dict[str, list[Neighbours]]:
+    """For each numeric column, the rows on either side of the quantiles 0, 1/`parts`, … 1.
+
+    Among n sorted rows, quantile k lies at zero-based position k·(n-1)/parts. Equal values are
+    ordered by the unique `key`. All columns share one sort, and only the wanted rows are fetched.
+    """
+    values = rows.unpivot([key], list(columns), "column", "value")
+    numbered, total = _numbered(values, "position", ["column", "value", key], after=-1)
+    count = total // len(columns)
+    steps = range(parts + 1) if count else ()
+    spots = [divmod(step * (count - 1), parts) for step in steps]
+    wanted = {
+        column: [(index * count + at, index * count + at + bool(rest)) for at, rest in spots]
+        for index, column in enumerate(sorted(columns))
+    }
+    listed = ", ".join(f"{low}, {high}" for pairs in wanted.values() for low, high in pairs)
+    picked = numbered.where(f"position IN ({listed or 'NULL'})")
+    found = dict(picked.select("position", F.struct("value", key)).collect())
+    return {
+        column: [Neighbours(found[low], found[high]) for low, high in pairs]
+        for column, pairs in wanted.items()
+    }
+
+
 def quantile_neighbours(
-    rows: DataFrame,
-    order_by: Sequence[str],
-    steps: Sequence[int],
-    parts: int,
-    within: Sequence[str] = (),
+    rows: DataFrame, within: Sequence[str], order_by: Sequence[str], steps: Sequence[int], parts: int
 ) -> DataFrame:
-    """The rows on either side of each quantile `step`/`parts` of every group.
+    """Like `exact_quantiles`, for any number of groups and therefore as a DataFrame.
 
-    Among n sorted rows the quantile lies at zero-based position step·(n-1)/parts. Returns the
-    group, `step`, the `order_by` values at that position rounded down and up as structs `low` and
-    `high`, and the position's `fraction`. End `order_by` with a unique column, so that a run of
-    equal values can be cut across blocks.
+    Returns the group, `step`, the `order_by` values on either side of the quantile `step`/`parts`
+    as structs `low` and `high`, and the `fraction` of the way between them. End `order_by` with a
+    nearly unique column, so that a run of equal values can be cut across blocks.
     """
     placed = _place(rows.select(*within, *order_by), [*within, *order_by])
     wanted = (
@@ -113,6 +136,19 @@ def interpolated(field: str) -> Column:
     return low + (high - low) * F.col("fraction")
 
 
+def _numbered(
+    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], after: int
+) -> tuple[DataFrame, int]:
+    """The numbered rows and their count. One size per partition is collected."""
+    placed = _place(rows, order_by)
+    sizes = dict(placed.groupBy("_block").count().collect())
+    blocks = range(max(sizes, default=0))
+    firsts = accumulate((sizes.get(block, 0) for block in blocks), initial=after + 1)
+    first_of_block = f"array({', '.join(f'{first}L' for first in firsts)})[_block]"
+    number = F.expr(f"{first_of_block} + (_slot & {(1 << SLOT_BITS) - 1})")
+    return placed.withColumn(name, number).drop("_block", "_slot"), sum(sizes.values())
+
+
 def _place(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Fix every row's `_block`, and its `_slot`: unique, in order, and gap-free within a block."""
     ordered = rows.orderBy(*order_by) if order_by else rows

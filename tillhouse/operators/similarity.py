@@ -58,9 +58,8 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
     )
     signed = signatures.join(prefixes)
     larger = signed.withColumnsRenamed({n: f"other_{n}" for n in signed.columns if n != "token"})
-    met = tiled_join(
-        signed.where(as_smaller), larger, sizes.where("left_rows > 0 AND right_rows > 1"), "token"
-    )
+    shared_tokens = sizes.where("left_rows > 0 AND right_rows > 1")
+    met = tiled_join(signed.where(as_smaller), larger, shared_tokens, ["token"])
 
     both_sizes = F.col("size") + F.col("other_size")
     differing = sum(F.bit_count(F.expr(f"{word} ^ other_{word}")) for word in SIGNATURE_WORDS)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import share
-from tillhouse.operators.itemsets import frequent_itemsets, frequent_pairs
+from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.similarity import similar_sets
 from tillhouse.scratch import checkpoint
 

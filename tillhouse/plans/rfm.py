@@ -1,6 +1,7 @@
 """Recency, frequency and monetary value: measuring customers and scoring them by quintile."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillhouse.functions.dates import days, elapsed_days, time_literal
 from tillhouse.functions.money import exact_sum, to_money
 from tillhouse.functions.scores import quantile_bucket, rfm_code, segment_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import interpolated, quantile_neighbours
+from tillhouse.operators.ordering import exact_quantiles, interpolated, quantile_neighbours
 from tillhouse.scratch import checkpoint_with
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -67,30 +68,34 @@ def score_customers(measures: DataFrame) -> DataFrame:
     Frequency ties are broken by customer id. Raises `TiedQuintilesError` if two edges of recency
     or of monetary value coincide, since five groups cannot be formed then.
     """
-    edges = {(row.measure, row.step): row for row in _neighbours(measures, ALL_EDGES).collect()}
-    for (measure, step), edge in sorted(edges.items()):
-        if measure != "frequency" and step and edges[measure, step - 1].low[0] == edge.high[0]:
-            raise TiedQuintilesError(
-                f"quintile edges {step - 1} and {step} of {measure} coincide at {edge.high[0]}: "
-                "there are too few customers, or too many with that value, to score from 1 to 5"
-            )
-    cuts = {measure: [] for measure in MEASURES}
-    for (measure, step), edge in edges.items():
-        if step in INNER_EDGES:
-            cuts[measure].append(_standing(F.lit(edge.low.value), F.lit(edge.low.customer_id)))
+    edges = exact_quantiles(measures, MEASURES, "customer_id", PARTS)
+    for measure in ("recency", "monetary"):
+        for step, (lower, upper) in enumerate(pairwise(edges[measure])):
+            if lower.low.value == upper.high.value:
+                raise TiedQuintilesError(
+                    f"quintile edges {step} and {step + 1} of {measure} coincide at "
+                    f"{upper.high.value}: there are too few customers, or too many with that "
+                    "value, to score them from 1 to 5"
+                )
+    cuts = {
+        measure: [tuple(map(F.lit, edge.low)) for edge in edges[measure][1:-1]]
+        for measure in MEASURES
+    }
     return _with_scores(measures, _exact_buckets(cuts))
 
 
 def score_within(measures: DataFrame, group: str) -> DataFrame:
     """Like `score_customers`, but among the customers of each `group`; equal edges are allowed."""
-    cut = F.struct("measure", "step", "low")
-    cuts = _neighbours(measures, INNER_EDGES, [group]).groupBy(F.struct(group).alias("_group"))
     # Twelve entries per group. As a struct, the key also matches where the group is null.
-    cuts = cuts.agg(F.sort_array(F.collect_list(cut))["low"].alias("_cuts"))
-    grouped = lookup(measures.withColumn("_group", F.struct(group)), cuts, "_group")
-    entries = (F.col("_cuts")[index] for index in range(len(MEASURES) * len(INNER_EDGES)))
-    by_measure = {measure: [next(entries) for _ in INNER_EDGES] for measure in sorted(MEASURES)}
-    return _with_scores(grouped, _exact_buckets(by_measure)).drop("_group", "_cuts")
+    entries = F.sort_array(F.collect_list(F.struct("measure", "step", "low")))["low"]
+    groups = _neighbours(measures, INNER_EDGES, [group]).groupBy(F.struct(group).alias("_group"))
+    grouped = lookup(
+        measures.withColumn("_group", F.struct(group)), groups.agg(entries.alias("_cuts")), "_group"
+    )
+    cuts = {measure: [] for measure in MEASURES}
+    for index, (measure, _) in enumerate(product(sorted(MEASURES), INNER_EDGES)):
+        cuts[measure].append((F.expr(f"_cuts[{index}].value"), F.expr(f"_cuts[{index}].customer_id")))
+    return _with_scores(grouped, _exact_buckets(cuts)).drop("_group", "_cuts")
 
 
 def score_approximately(measures: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -106,8 +111,8 @@ def score_approximately(measures: DataFrame, rank_error: float = 0.0005) -> Data
 
 def quintile_of(customers: DataFrame, measure: str) -> Column:
     """The exact quintile, 1 to 5, of any per-customer measure; equal edges are allowed."""
-    edges = quantile_neighbours(customers, [measure, "customer_id"], INNER_EDGES, PARTS).collect()
-    return quantile_bucket(measure, (F.lit(edge.low[measure]) for edge in edges))
+    edges = exact_quantiles(customers, [measure], "customer_id", PARTS)[measure]
+    return quantile_bucket(measure, (F.lit(edge.low.value) for edge in edges[1:-1]))
 
 
 def quintile_edges(measures: DataFrame) -> DataFrame:
@@ -124,25 +129,22 @@ def quintile_edges(measures: DataFrame) -> DataFrame:
 def _neighbours(measures: DataFrame, steps: Sequence[int], within: Sequence[str] = ()) -> DataFrame:
     """The customers next to the quintile edges of all three measures, found in one sort."""
     values = measures.unpivot([*within, "customer_id"], list(MEASURES), "measure", "value")
-    return quantile_neighbours(values, ["value", "customer_id"], steps, PARTS, [*within, "measure"])
+    return quantile_neighbours(values, [*within, "measure"], ["value", "customer_id"], steps, PARTS)
 
 
-def _standing(value: Column, customer: Column) -> Column:
-    return F.struct(
-        value.cast("double").alias("value"), customer.cast("bigint").alias("customer_id")
-    )
-
-
-def _exact_buckets(cuts: Mapping[str, Sequence[Column]]) -> dict[str, Column]:
-    """Buckets from the customer at or just below each inner edge.
+def _exact_buckets(cuts: Mapping[str, Sequence[tuple[Column, Column]]]) -> dict[str, Column]:
+    """Buckets from the value and id of the customer at or just below each inner edge.
 
     No customer lies between that one and the edge, so nothing needs to be interpolated.
     """
-    by_position = _standing(F.col("frequency"), F.col("customer_id"))
+    # Among equal frequencies, larger ids come later: for them the edge is one order lower.
+    frequency_edges = (
+        value - (F.col("customer_id") > customer).cast("int") for value, customer in cuts["frequency"]
+    )
     return {
-        "recency": quantile_bucket("recency", (cut["value"] for cut in cuts["recency"])),
-        "frequency": quantile_bucket(by_position, cuts["frequency"]),
-        "monetary": quantile_bucket("monetary", (cut["value"] for cut in cuts["monetary"])),
+        "recency": quantile_bucket("recency", (value for value, _ in cuts["recency"])),
+        "frequency": quantile_bucket("frequency", frequency_edges),
+        "monetary": quantile_bucket("monetary", (value for value, _ in cuts["monetary"])),
     }
 
 

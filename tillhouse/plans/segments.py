@@ -20,7 +20,7 @@ def segment_profile(scores: DataFrame) -> DataFrame:
         F.avg("recency").alias("avg_recency"),
         F.avg("frequency").alias("avg_frequency"),
     )
-    medians = quantile_neighbours(scores, ["monetary", "customer_id"], [1], 2, within=["segment"])
+    medians = quantile_neighbours(scores, ["segment"], ["monetary", "customer_id"], [1], parts=2)
     all_six = Window.partitionBy()
     return totals.join(medians, "segment").select(
         "segment",

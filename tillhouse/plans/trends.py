@@ -138,7 +138,7 @@ def basket_stats_by_month(sales: DataFrame) -> DataFrame:
     )
     tenths = {"median_value": 5, "p90_value": 9}
     spread = (
-        quantile_neighbours(monthly, ["value", "tie_break"], list(tenths.values()), 10, ["month"])
+        quantile_neighbours(monthly, ["month"], ["value", "tie_break"], [*tenths.values()], 10)
         .groupBy("month")
         .agg(
             *(

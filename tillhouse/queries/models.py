@@ -12,13 +12,12 @@ from tillhouse.models import (
     recommend,
     spend,
 )
-from tillhouse.plans.rfm import rfm_measures
 from tillhouse.queries.common import new_warehouse, read_lines, read_sales
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six customer groups learned from recency, frequency and spend."""
-    return clusters.train_clusters(new_warehouse(spark), rfm_measures(read_sales(spark, data_dir)))
+    return clusters.train_clusters(new_warehouse(spark), read_sales(spark, data_dir))
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and work out aggregate `figures` over them in the same pass."""
     seen = Observation()
     kept = checkpoint(rows.observe(seen, *(value.alias(name) for name, value in figures.items())))

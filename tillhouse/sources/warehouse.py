@@ -57,6 +57,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace the table's schema and rows, and return the number of rows written."""
+        # A change left pending now would later be applied to the new rows.
+        self.recover(table)
         folder = self.folder(table)
         written = write_parquet(rows, folder, partition_by)
         if partition_by and not written and not table.schema:
