@@ -18,7 +18,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def stated_rows(name: str, data_dir: str | Path, query: str = "SELECT * FROM stated") -> list[tuple]:
+def stated_rows(
+    name: str, data_dir: str | Path, query: str = "SELECT * FROM stated"
+) -> list[tuple]:
     """The rows of a statement, or of a `query` over them."""
     return connect(data_dir).execute(f"WITH stated AS ({statement(name)}) {query}").fetchall()
 

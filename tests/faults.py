@@ -26,5 +26,5 @@ def crash_at(owner: object, name: str, when: Callable[..., bool] | None = None)
 
 def data_files(folder: Folder) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
-    root = Path(folder.path)
-    return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in root.rglob("*.parquet")}
+    files = Path(folder.path).rglob("*.parquet")
+    return {str(file.relative_to(folder.path)): file.stat().st_mtime_ns for file in files}

@@ -117,11 +117,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     write_rows(folder / "invoice_lines.parquet", lines, LINE_SCHEMA)
 
     delivered = awkward_lines(chance, 130, at("2024-03-01"), 130)
-    feed = [message(n, line, f"2024-0{chance.choice('567')}-01") for n, line in enumerate(delivered)]
+    arrivals = ["2024-05-01", "2024-06-01", "2024-07-01"]
+    feed = [message(n, line, chance.choice(arrivals)) for n, line in enumerate(delivered)]
     write_rows(folder / "line_feed.parquet", feed + chance.sample(feed, 60), FEED_SCHEMA)
 
     revised = awkward_lines(chance, 130, at("2024-03-01"), 90)[::4]
-    revisions = [message(chance.randrange(2), row, f"202{chance.choice('56')}-01-01") for row in revised]
+    revisions = [message(chance.randrange(2), row, chance.choice(arrivals[:2])) for row in revised]
     write_rows(folder / "invoice_revisions.parquet", revisions, REVISION_SCHEMA)
 
     write_rows(

@@ -25,7 +25,8 @@ def test_approximate_scores_cut_near_the_exact_edges(spark, data_dir, as_if_larg
         values, buckets = sorted(scores[measure]), scores[f"{measure}_score"]
         for step in rfm.INNER_EDGES:
             edge, position = scores[measure][buckets <= step].max(), step * (len(values) - 1) / 5
-            assert values[math.floor(position - slack)] <= edge <= values[math.ceil(position + slack)]
+            assert edge >= values[math.floor(position - slack)]
+            assert edge <= values[math.ceil(position + slack)]
             assert scores[measure][buckets > step].min() > edge
 
 
@@ -35,7 +36,8 @@ def test_sketched_buyers_and_orders_are_close(spark, data_dir):
         FROM stated GROUP BY ALL
     """
     exact = {row[:2]: row[2:] for row in stated_rows("sales_by_period", data_dir, counting)}
-    estimated = {row[:2]: row[2:] for row in sales.approx_distinct_buyers(spark, data_dir).collect()}
+    found = sales.approx_distinct_buyers(spark, data_dir).collect()
+    estimated = {row[:2]: row[2:] for row in found}
     assert estimated.keys() == exact.keys()
     for key, (lines, *counts) in exact.items():
         assert estimated[key][0] == lines

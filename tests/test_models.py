@@ -116,7 +116,7 @@ def test_alive_parameters_maximise_the_textbook_likelihood(warehouse, sales, led
     days = ledger.invoicedate.dt.floor("D")
     spans = days.groupby(ledger.customer_id).agg(["nunique", "min", "max"]).itertuples()
     today = days.max()
-    expected = [(c, n - 1, (last - first).days, (today - first).days) for c, n, first, last in spans]
+    expected = [(c, n - 1, (end - start).days, (today - start).days) for c, n, start, end in spans]
     assert_same_rows((row[:4] for row in customers), expected)
 
     def odds_gone(x, last, age, r, alpha, a, b) -> float:
@@ -159,7 +159,7 @@ def test_recommendations_are_new_and_beat_best_sellers(warehouse, sales, ledger)
         eligible = [code for code in popular if code not in past[customer]]
         assert sorted(offered["rank"]) == list(range(1, 11))
         assert len(set(offered.stock_code) & set(eligible)) == 10
-        assert list(offered.bought_later) == [code in later[customer] for code in offered.stock_code]
+        assert offered.bought_later.equals(offered.stock_code.isin(later[customer]))
         baseline += len(later[customer].intersection(eligible[:10]))
     hits = found.bought_later.sum()
     assert load_figures(warehouse, recommend.QUALITY) == {"hits": hits, "baseline_hits": baseline}
@@ -169,9 +169,9 @@ def test_recommendations_are_new_and_beat_best_sellers(warehouse, sales, ledger)
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, as_if_large):
     lines = [Line(None, f"{code:04d}", customer_id=1) for code in range(2_500)]
     lines += [Line(None, code, customer_id=2) for code in ("0000", "x", "y")]
-    lists = recommend.Recommender(clean_transactions(lines_frame(spark, lines)), count=3).recommend()
+    model = recommend.Recommender(clean_transactions(lines_frame(spark, lines)), count=3)
     expected = [(1, 1, "x"), (1, 2, "y"), (2, 1, "0001"), (2, 2, "0002"), (2, 3, "0003")]
-    assert_same_rows(lists, expected)
+    assert_same_rows(model.recommend(), expected)
 
 
 def test_the_revenue_forecast_beats_repeating_the_last_week(spark, warehouse, data_root):
@@ -186,20 +186,21 @@ def test_the_revenue_forecast_beats_repeating_the_last_week(spark, warehouse, da
     assert quality["baseline_absolute_error"] > quality["absolute_error"] == pytest.approx(error)
     assert 0.5 < found.predicted_revenue.sum() / actual_total < 2
 
-    altered = sales.withColumn("total_price", F.when(is_test_day, 1).otherwise(F.col("total_price")))
-    retested = forecast.backtest_revenue(warehouse, altered)
+    altered = F.when(is_test_day, 1).otherwise(F.col("total_price"))
+    retested = forecast.backtest_revenue(warehouse, sales.withColumn("total_price", altered))
     assert_same_rows(retested.drop("actual_revenue"), tested.drop("actual_revenue"))
     assert forecast.forecast_revenue(sales).toPandas().sale_date.min() > found.sale_date.max()
 
 
 def test_an_invoice_is_unusual_for_its_customer_not_in_general(spark, as_if_large):
     lines = [
-        Line(f"{customer}-{n}", quantity=(10 + n % 3) * size, price=2.0 + n % 2, customer_id=customer)
+        Line(str(n), quantity=(10 + n % 3) * size, price=2.0 + n % 2, customer_id=customer)
         for customer, size in enumerate([1, 1, 2, 3, 100, 100])
         for n in range(60)
     ]
     lines += [Line("slip", quantity=11, price=250.0), Line("bulk", quantity=1_100, price=2.5)]
-    found = unusual_invoices(clean_transactions(lines_frame(spark, lines))).orderBy("rank").collect()
+    found = unusual_invoices(clean_transactions(lines_frame(spark, lines)))
+    found = found.orderBy("rank").collect()
     reasons = [(row["rank"], row.invoice, row.reason) for row in found]
     assert reasons == [(1, "slip", "high_unit_price"), (2, "bulk", "high_units")]
     assert found[0].usual_value == pytest.approx(27.5, rel=0.2)

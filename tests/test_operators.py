@@ -36,7 +36,9 @@ def chance() -> random.Random:
 
 @pytest.fixture
 def skewed(chance) -> list[tuple[str, int, int]]:
-    rows = [(chance.choice("aaaabbc"), chance.choice([5, chance.randrange(40)]), n) for n in range(502)]
+    rows = [
+        (chance.choice("aaaabbc"), chance.choice([5, chance.randrange(40)]), n) for n in range(502)
+    ]
     return [*rows, ("alone", 1, 502)]
 
 
@@ -95,7 +97,8 @@ def test_most_frequent_ignores_nulls_and_breaks_ties_by_code_point(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(0, 6_000, 1, 12).selectExpr("nullif(if(id % 2 = 0, 7, id % 90), 9) key", "id")
+    key = "nullif(if(id % 2 = 0, 7, id % 90), 9) AS key"
+    rows = spark.range(0, 6_000, 1, 12).selectExpr(key, "id")
     table = spark.range(60).selectExpr("id AS key", "concat('name ', id) AS name")
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
@@ -125,7 +128,8 @@ def test_asof_join_finds_the_latest_event(spark, chance):
     events = [(*moment(), chance.randrange(9)) for _ in range(70)]
     expected = []
     for key, time in rows:
-        earlier = [(t, -tag) for k, t, tag in events if key and time and t and k == key and t <= time]
+        usable = [event for event in events if key and time and event[1]]
+        earlier = [(t, -tag) for k, t, tag in usable if k == key and t <= time]
         expected.append((key, time, -max(earlier)[1] if earlier else None))
     matched = asof_join(
         small_table(spark, rows, "key int, time timestamp_ntz"),
@@ -155,13 +159,15 @@ def test_frequent_pairs_with_long_baskets_and_hot_items(spark, chance, configure
     pairs = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     expected = [(a, b, n, counts[a], counts[b]) for (a, b), n in pairs.items() if n >= min_count]
     members = members_of(spark, baskets, ("basket", "item"))
-    assert_same_rows(frequent_pairs(members, min_count, long_basket=8, baskets_per_part=40), expected)
+    found = frequent_pairs(members, min_count, long_basket=8, baskets_per_part=40)
+    assert_same_rows(found, expected)
 
 
 def test_giant_baskets_are_counted_without_expanding_their_pairs(spark):
     baskets = "explode(array(-1, -2, id div 2)) AS basket"
     pairs = frequent_pairs(spark.range(200_000).selectExpr(baskets, "id AS item"), min_count=3)
-    assert pairs.groupBy("together", F.expr("item_b - item_a")).count().collect() == [(3, 1, 100_000)]
+    kinds = pairs.groupBy("together", F.expr("item_b - item_a")).count()
+    assert kinds.collect() == [(3, 1, 100_000)]
 
 
 def test_frequent_itemsets_up_to_a_size(spark, chance):

@@ -11,9 +11,9 @@ from tests.samples import LEDGER, Line, lines_frame, write_ledger_workbook
 from tillhouse.errors import TableUnavailableError, TiedQuintilesError, TillhouseError
 from tillhouse.functions.dates import today_utc
 from tillhouse.jobs import gold, publish, refresh, silver
-from tillhouse.queries import warehouse as warehouse_queries
-from tillhouse.queries.common import RUN_DATE, customer_fact
 from tillhouse.plans.cleaning import clean_transactions
+from tillhouse.queries.common import RUN_DATE, customer_fact
+from tillhouse.queries.warehouse import ingest_bronze, refresh_warehouse, resume_refresh
 from tillhouse.sources import tables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -60,9 +60,11 @@ def test_dashboard_of_the_ledger(built):
     countries = [("France", 500, 3), ("Belgium", 300, 2), ("Spain", 165, 4), ("Italy", 70, 2)]
     assert shown("top_countries") == countries
     assert shown("top_products") == [("Mug", 39, 800), ("Lamp", 39, 195), ("Pen", 4, 10)]
-    assert [month.revenue for month in shown("sales_by_month")] == [200, 105, 50, 100, 30, 200, 140, 210]
+    monthly = [month.revenue for month in shown("sales_by_month")]
+    assert monthly == [200, 105, 50, 100, 30, 200, 140, 210]
     assert shown("customer_kpis") == [(7, 1035, 1035 / 7, 11 / 7)]
-    assert [row.customer_id for row in shown("top_customers")] == [101, 107, 106, 105, 104, 102, 103]
+    best = [row.customer_id for row in shown("top_customers")]
+    assert best == [101, 107, 106, 105, 104, 102, 103]
     assert shown("segment_counts")[:2] == [("At Risk", 2), ("Champions", 1)]
 
 
@@ -82,7 +84,8 @@ def test_a_resumed_refresh_ends_like_an_unbroken_one(warehouse, source, built, f
     with crash_at(Warehouse, "replace", lambda _, table, *rest: table == failing):
         refresh.refresh(warehouse, source, RUN_DATE)
     assert list(Path(warehouse.root.path).glob(f"_runs/*/{failing.layer}.failed-*"))
-    earlier = [warehouse.root / layer for layer in tables.LAYERS[: tables.LAYERS.index(failing.layer)]]
+    stage = tables.LAYERS.index(failing.layer)
+    earlier = [warehouse.root / layer for layer in tables.LAYERS[:stage]]
     before = list(map(data_files, earlier))
 
     restarted = Warehouse(warehouse.spark.newSession(), warehouse.root.path)
@@ -134,8 +137,8 @@ def test_nothing_is_published_without_a_readable_customer_fact(spark, warehouse)
 
 def test_refresh_and_restart_on_the_sample_uploads(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    sales = clean_transactions(warehouse_queries.ingest_bronze(spark, data_dir))
-    assert_same_rows(warehouse_queries.resume_refresh(spark, data_dir), customer_fact(sales, RUN_DATE))
-    sizes = {row[1]: row[2:] for row in warehouse_queries.refresh_warehouse(spark, data_dir).collect()}
+    sales = clean_transactions(ingest_bronze(spark, data_dir))
+    assert_same_rows(resume_refresh(spark, data_dir), customer_fact(sales, RUN_DATE))
+    sizes = {row[1]: row[2:] for row in refresh_warehouse(spark, data_dir).collect()}
     assert sizes["cleaned_transactions"] == sizes["fact_order_line"]
     assert (len(sizes), sizes["fact_order_line"][0]) == (7, sales.count())

@@ -71,7 +71,8 @@ def test_keyed_table_over_several_cycles_with_repeated_batches(spark, warehouse)
         assert_same_rows(table.read(before=batch), expected.items())
         expected |= changes
     assert_same_rows(table.read(), expected.items())
-    assert table.read(only=Lookup(small_table(spark, [(0,)], "key int"), "key")).collect() == [(0, 6)]
+    one_key = Lookup(small_table(spark, [(0,)], "key int"), "key")
+    assert table.read(only=one_key).collect() == [(0, 6)]
     assert len(table.folder.names()) == 4
     with pytest.raises(TillhouseError, match="expects batch 7"):
         table.upsert(table.read(), 0)

@@ -27,7 +27,7 @@ def day(number: float):
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path, configure) -> Callable:
-    """Adds a file of lines by message id to the feed, if given any, and runs a job over the feed."""
+    """Adds any lines, by message id, to the feed as a new file, and runs a job over the feed."""
     configure("spark.sql.shuffle.partitions", 2)
     files = count()
 
@@ -55,6 +55,9 @@ def test_sales_join_the_silver_table_exactly_once(spark, warehouse, deliver, by_
 def test_each_workbook_is_loaded_once_however_old(spark, warehouse, tmp_path):
     source = tmp_path / "in"
     source.mkdir()
+    loading.ingest_workbooks(warehouse, str(source))
+    assert warehouse.read(RAW_LINES).isEmpty()
+
     content = workbook({"Sheet": [HEADERS, *LEDGER]})
     # Two damaged files, made up for the test.
     for name, data in {"a.xlsx": content, "cut.xlsx": content[:99], "empty.xlsx": b""}.items():
@@ -66,7 +69,8 @@ def test_each_workbook_is_loaded_once_however_old(spark, warehouse, tmp_path):
     os.utime(source / "old.xlsx", (1, 1))
     loading.ingest_workbooks(warehouse, str(source))
 
-    assert_same_rows(warehouse.read(RAW_LINES).select(*LINE_COLUMNS), lines_frame(spark, LEDGER * 2))
+    stored = warehouse.read(RAW_LINES).select(*LINE_COLUMNS)
+    assert_same_rows(stored, lines_frame(spark, LEDGER * 2))
     unreadable = warehouse.read(bronze.UNREADABLE_FILES).select("file")
     assert_same_rows(unreadable, zip(["cut.xlsx", "empty.xlsx"]))
 
@@ -105,7 +109,8 @@ def test_a_winback_alert_moves_to_the_earliest_comeback(spark, warehouse, delive
 
 def test_a_lapse_is_raised_in_silence_and_withdrawn_by_a_late_line(warehouse, deliver):
     def alerts_after(number: int, customer: int, sold: float) -> list:
-        deliver(lapses.keep_lapse_alerts, {number: Line(invoicedate=day(sold), customer_id=customer)})
+        line = Line(invoicedate=day(sold), customer_id=customer)
+        deliver(lapses.keep_lapse_alerts, {number: line})
         return lapses.read_lapse_alerts(warehouse).collect()
 
     assert alerts_after(1, customer=1, sold=0) == []

@@ -77,7 +77,7 @@ def test_cells_that_do_not_fit_their_column_are_null(spark):
 def test_sheets_are_stacked_by_name_and_the_leftmost_name_wins(spark):
     sheets = {
         "Reordered": [[" PRICE ", "customer id", "Price", "Invoice"], [2.5, 7, 99, "A"]],
-        "Gaps": [["Invoice", None, "CustomerID"], ["B", "stray", 8], [], [Xml(">")], [None, "stray"]],
+        "Gaps": [["Invoice", None, "CustomerID"], ["B", "x", 8], [], [Xml(">")], [None, "x"]],
     }
     lines = workbook_lines(unpacked(spark, {"a.xlsx": workbook(sheets)}))
     expected = [("A", 2.5, 7.0), ("B", None, None), (None, None, None)]
@@ -111,7 +111,8 @@ def test_damaged_files_are_listed_and_give_no_rows(warehouse, tmp_path):
 
 def test_further_columns_reach_silver_and_go_with_the_next_load(warehouse, tmp_path):
     sheet = [[*HEADERS, "Packing No.", "Total Price"], [*Line(), 7, "as printed"]]
-    bronze.ingest_workbooks(warehouse, folder_of(tmp_path / "a", {"a.xlsx": workbook({"S": sheet})}))
+    source = folder_of(tmp_path / "a", {"a.xlsx": workbook({"Sheet": sheet})})
+    bronze.ingest_workbooks(warehouse, source)
     silver.build_silver(warehouse)
     sale = warehouse.read(CLEANED_TRANSACTIONS).first()
     assert (sale["packing_no."], sale.total_price) == ("7", 1.0)

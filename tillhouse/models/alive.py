@@ -54,7 +54,7 @@ def predict_alive(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 
 def purchase_histories(sales: DataFrame) -> DataFrame:
-    """Per customer: purchase days after the first, and days from the first to the last and to now."""
+    """Per customer: repeat purchase days, and days from the first one to the last and to now."""
     visits = dated(sales).select("customer_id", calendar_date().alias("day")).distinct()
     customers, seen = checkpoint_with(
         visits.groupBy("customer_id").agg(

@@ -23,7 +23,14 @@ HALF_LIFE_DAYS = 45
 PACE_PRIOR_DAYS = 60
 REGULARISATION = 0.003
 INTERCEPT = "intercept"
-FEATURES = ("log_silence", "silent_years", "log_visits", "log_age", "visits_missed", "recent_visits")
+FEATURES = (
+    "log_silence",
+    "silent_years",
+    "log_visits",
+    "log_age",
+    "visits_missed",
+    "recent_visits",
+)
 
 
 def latest_sale(sales: DataFrame) -> datetime | None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import checkpoint
 
 
 def asof_join(
@@ -26,14 +27,15 @@ def asof_join(
     offered = relevant.select(
         *moment, F.struct(F.col(time).alias("time"), payload.alias("payload")).alias("_event")
     )
-    timeline = (
+    timeline = checkpoint(
         offered.unionByName(asked, allowMissingColumns=True)
         .groupBy(*moment)
         .agg(F.min("_event").alias("_event"), F.bool_or(F.isnull("_event")).alias("_asked"))
         .withColumn("_day", F.col(time).cast("date"))
     )
 
-    earlier_days = Window.partitionBy(*on).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*on).orderBy("_day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(*on, "_day")
         .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))

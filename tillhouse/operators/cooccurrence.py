@@ -54,14 +54,15 @@ def frequent_pairs(
     else:
         in_long = lookup(long_sizes.join(members), items, "item", "left_semi")
         in_long = _mark_spared(in_long, min(min_count - 1, MAX_SPARED_BASKETS))
-        spared = in_long.where("spares").groupBy("item").agg(F.collect_list("basket").alias("spared"))
-        items = items.join(spared, "item", "left")
+        spared = in_long.where("spares").groupBy("item").agg(F.collect_list("basket"))
+        items = items.join(spared.toDF("item", "spared"), "item", "left")
         items = items.withColumn("spared", F.coalesce("spared", F.array()))
 
-    # A partner is let out once it has been seen `needed` times; a part cannot know, and lets out all.
+    # A partner is let out once seen `needed` times. One part of several must let out all.
     parts = F.ceil(F.col("count") / baskets_per_part).cast("int")
     needed = F.when(parts > 1, 1).otherwise(min_count - F.size("spared"))
-    entries = Lookup(items.select("item", "id", needed.alias("needed"), parts.alias("parts")), "item")
+    entry = ["item", "id", needed.alias("needed"), parts.alias("parts")]
+    entries = Lookup(items.select(*entry), "item")
     stripes = _short_stripes(entries.join(long_sizes.join(members, "left_anti")))
     if not long_sizes.is_empty:
         stripes = stripes.unionByName(_long_stripes(entries.join(in_long), long_basket))
@@ -77,8 +78,9 @@ def _mark_spared(members: DataFrame, per_item: int) -> DataFrame:
 def _short_stripes(entries: DataFrame) -> DataFrame:
     # A fixed partition count: the shuffle's size says little about the stripes that come out of it.
     baskets = entries.repartition(shuffle_partitions(entries), "basket").groupBy("basket")
+    rarest_first = F.sort_array(F.collect_list(F.struct("id", "needed", "parts")))
     return (
-        baskets.agg(F.sort_array(F.collect_list(F.struct("id", "needed", "parts"))).alias("entries"))
+        baskets.agg(rarest_first.alias("entries"))
         .withColumn("ids", F.col("entries.id"))
         .select("basket", "ids", F.posexplode("entries").alias("index", "entry"))
         .selectExpr("basket", "entry.*", "slice(ids, index + 2, size(ids)) AS partners")
@@ -126,7 +128,7 @@ def _count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keys, seen = np.unique(keys, return_counts=True)
         owner, partner = keys >> ID_BITS, keys & (1 << ID_BITS) - 1
         keep = (seen >= needed[owner]) & (partner > ids[owner])
-        yield pa.record_batch({"id": ids[owner[keep]], "partner": partner[keep], "seen": seen[keep]})
+        yield pa.record_batch({"id": ids[owner], "partner": partner, "seen": seen}).filter(keep)
 
 
 def _named_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
@@ -138,5 +140,9 @@ def _named_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
         "if(one.item < other.item, other, one) AS b",
         "seen + size(array_intersect(one.spared, other.spared)) AS together",
     ).selectExpr(
-        "a.item AS item_a", "b.item AS item_b", "together", "a.count AS count_a", "b.count AS count_b"
+        "a.item AS item_a",
+        "b.item AS item_b",
+        "together",
+        "a.count AS count_a",
+        "b.count AS count_b",
     )

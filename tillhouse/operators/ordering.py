@@ -101,7 +101,11 @@ def exact_quantiles(
 
 
 def quantile_neighbours(
-    rows: DataFrame, within: Sequence[str], order_by: Sequence[str], steps: Sequence[int], parts: int
+    rows: DataFrame,
+    within: Sequence[str],
+    order_by: Sequence[str],
+    steps: Sequence[int],
+    parts: int,
 ) -> DataFrame:
     """Like `exact_quantiles`, for any number of groups and therefore as a DataFrame.
 

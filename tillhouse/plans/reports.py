@@ -79,7 +79,9 @@ def top_customers(customers: DataFrame, count: int = 20) -> DataFrame:
 
 def sales_by_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and distinct invoices by the customer's country, whatever a line itself says."""
-    invoices = lines.groupBy("customer_id", "invoice_no").agg(exact_sum("line_total").alias("value"))
+    invoices = lines.groupBy("customer_id", "invoice_no").agg(
+        exact_sum("line_total").alias("value")
+    )
     return (
         lookup(invoices, customers, "customer_id")
         .groupBy("country")

@@ -94,7 +94,8 @@ def score_within(measures: DataFrame, group: str) -> DataFrame:
     )
     cuts = {measure: [] for measure in MEASURES}
     for index, (measure, _) in enumerate(product(sorted(MEASURES), INNER_EDGES)):
-        cuts[measure].append((F.expr(f"_cuts[{index}].value"), F.expr(f"_cuts[{index}].customer_id")))
+        entry = F.col("_cuts")[index]
+        cuts[measure].append((entry["value"], entry["customer_id"]))
     return _with_scores(grouped, _exact_buckets(cuts)).drop("_group", "_cuts")
 
 
@@ -139,7 +140,7 @@ def _exact_buckets(cuts: Mapping[str, Sequence[tuple[Column, Column]]]) -> dict[
     """
     # Among equal frequencies, larger ids come later: for them the edge is one order lower.
     frequency_edges = (
-        value - (F.col("customer_id") > customer).cast("int") for value, customer in cuts["frequency"]
+        value - (F.col("customer_id") > last_id).cast("int") for value, last_id in cuts["frequency"]
     )
     return {
         "recency": quantile_bucket("recency", (value for value, _ in cuts["recency"])),

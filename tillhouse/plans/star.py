@@ -87,7 +87,8 @@ def number_dates(dates: DataFrame, after: int = 0, first_by: tuple[str, ...] = (
     The calendar bounds the number of dates, so one task can number them.
     """
     position = F.row_number().over(Window.orderBy(*first_by, "full_date")).cast("bigint")
-    return dates.select((position + after).alias("date_id"), "full_date", *calendar_parts("full_date"))
+    date_id = (position + after).alias("date_id")
+    return dates.select(date_id, "full_date", *calendar_parts("full_date"))
 
 
 def dim_date(sales: DataFrame, run_date: date) -> DataFrame:

@@ -64,7 +64,8 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue of every product description."""
     sales = read_sales(spark, data_dir)
-    return reports.sales_by_product(star.gold_lines(sales), star.product_labels(sales), "stock_code")
+    products = star.product_labels(sales)
+    return reports.sales_by_product(star.gold_lines(sales), products, key="stock_code")
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

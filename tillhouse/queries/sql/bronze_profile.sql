@@ -16,7 +16,8 @@ SELECT column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
        coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
        CASE WHEN is_text THEN max(length(value))::INT END AS max_length,
        CASE WHEN is_text
-            THEN coalesce(sum(n) FILTER (value LIKE ' %' OR value LIKE '% '), 0)::BIGINT END AS padded
+            THEN coalesce(sum(n) FILTER (value LIKE ' %' OR value LIKE '% '), 0)::BIGINT
+       END AS padded
 FROM (VALUES ('invoice', true), ('stockcode', true), ('description', true), ('quantity', false),
              ('invoicedate', false), ('price', false), ('customer_id', false), ('country', true))
     AS standard(column_name, is_text)

@@ -7,5 +7,6 @@ UNION ALL SELECT 'dim_date', count(*), max(date_id), NULL FROM dim_date
 UNION ALL
 SELECT 'fact_order_line', count(*), nullif(count(*), 0), coalesce(sum(amount), 0)::DOUBLE FROM sales
 UNION ALL
-SELECT 'fact_rfm_customer', count(*), max(rfm_id), coalesce(sum(monetary::DECIMAL(38, 4)), 0)::DOUBLE
+SELECT 'fact_rfm_customer', count(*), max(rfm_id),
+       coalesce(sum(monetary::DECIMAL(38, 4)), 0)::DOUBLE
 FROM fact_rfm_customer

@@ -3,7 +3,8 @@ WITH parsed AS (
     SELECT *,
            CASE WHEN regexp_full_match(quantity, ' *-?\d{1,15}(\.0+)? *')
                 THEN quantity::DOUBLE::BIGINT END AS units,
-           CASE WHEN regexp_full_match(invoicedate, ' *\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2} *')
+           CASE WHEN regexp_full_match(invoicedate,
+                                       ' *\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2} *')
                  AND trim(invoicedate) NOT LIKE '0000%'
                 THEN try_cast(trim(invoicedate) AS TIMESTAMP) END AS sold_at,
            CASE WHEN regexp_full_match(price, ' *-?\d{1,15}(\.\d+)? *')

@@ -18,4 +18,5 @@ FROM (
     FROM measures
 )
 JOIN segment_rules USING (r, f, m)
-LEFT JOIN (SELECT customer_id, segment AS previous_segment FROM scored_customers) USING (customer_id)
+LEFT JOIN (SELECT customer_id, segment AS previous_segment FROM scored_customers)
+    USING (customer_id)

@@ -3,7 +3,8 @@
 SELECT report, row_count,
        CASE WHEN report <> 'segment_counts' THEN round(coalesce(total, 0), 4) END AS revenue
 FROM (
-    SELECT 'customer_rfm' AS report, count(*) AS row_count, fsum(monetary) AS total FROM customer_rfm
+    SELECT 'customer_rfm' AS report, count(*) AS row_count, fsum(monetary) AS total
+    FROM customer_rfm
     UNION ALL SELECT 'customer_kpis', count(*), fsum(total_revenue) FROM customer_kpis
     UNION ALL SELECT 'segment_counts', count(*), NULL FROM segment_counts
     UNION ALL SELECT 'rfm_points', count(*), fsum(monetary) FROM rfm_points

@@ -18,7 +18,6 @@ LINE_TYPES = {
     "country": "string",
 }
 LINE_COLUMNS = tuple(LINE_TYPES)
-TEXT_COLUMNS = tuple(name for name, kind in LINE_TYPES.items() if kind == "string")
 SALE_COLUMNS = (*LINE_COLUMNS, "total_price")
 
 LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LINE_TYPES.items())

@@ -175,8 +175,8 @@ def write_parquet(
         rows = rows.hint("rebalance", partition_by)
     seen = Observation()
     writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    writer.parquet(folder.path, partitionBy=partition_by)
+    scope = "dynamic" if keep_other_partitions else "static"
+    writer.option("partitionOverwriteMode", scope).parquet(folder.path, partitionBy=partition_by)
     folder.mark()
     return seen.get["rows"]
 

@@ -82,22 +82,21 @@ def unpack(file: str, content: bytes) -> Iterator[dict]:
 
 
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[bool, list[str], list[tuple[str, str]]]:
-    """The date system, the shared strings, and the name and part of each worksheet in tab order."""
+    """The date system, the shared strings, and the name and part of each sheet in tab order."""
     main_part = dict(_links(archive, "").values())["officeDocument"]
     workbook, links = ElementTree.fromstring(archive.read(main_part)), _links(archive, main_part)
     from_1904 = any(
         settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr")
     )
     strings_part = dict(links.values()).get("sharedStrings")
-    strings = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
+    strings = list(map(_text, _elements(archive, strings_part, "si"))) if strings_part else []
     sheets = []
     for tab in workbook.iterfind("{*}sheets/{*}sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-        kind, part = links[attributes["id"]]
-        if kind == "worksheet":
-            sheets.append((attributes["name"], part))
+        _, part = links[attributes["id"]]
+        sheets.append((attributes["name"], part))
     if not sheets:
-        raise ValueError("the file holds no worksheet")
+        raise ValueError("the file holds no sheet")
     return from_1904, strings, sheets
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.bronze import UNREADABLE_FILES, empty_workbooks
 from tillhouse.jobs.silver import SALE_MONTH, sale_month
 from tillhouse.plans.workbooks import unreadable_files, workbook_lines
-from tillhouse.schemas import SALE_COLUMNS
-from tillhouse.session import side_by_side
+from tillhouse.schemas import LINE_SCHEMA, SALE_COLUMNS
+from tillhouse.session import side_by_side, small_table
 from tillhouse.sources import workbooks
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES, Table
@@ -33,6 +33,9 @@ def ingest_workbooks(
     reports = run_stream(
         warehouse, RAW_LINES.name, workbooks.named_files(files), _store_workbooks, every
     )
+    if not warehouse.folder(RAW_LINES).exists():
+        no_lines = small_table(warehouse.spark, [], f"{LINE_SCHEMA}, workbook_id bigint")
+        warehouse.replace(RAW_LINES, no_lines)
     empty = empty_workbooks(Folder(warehouse.spark, source))
     warehouse.recover(UNREADABLE_FILES)
     if warehouse.has(UNREADABLE_FILES):
