@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 from tests.faults import crash_at, data_files
 from tests.samples import LEDGER, REVISION_SCHEMA, Line, at, lines_frame, message
 from tillhouse.jobs import gold, history, monthly_sales, silver, star_updates
-from tillhouse.jobs.incremental_scores import CUSTOMER_SCORES, CustomerState
+from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.plans import rfm
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.schemas import FEED_SCHEMA, SALE_COLUMNS
@@ -111,10 +111,11 @@ def test_loads_give_the_scores_of_a_full_rebuild(spark, warehouse, sales, feed):
     assert state.apply(feed.where("message_id < 2")) == 2
     with crash_at(KeyedTable, "upsert"):
         state.apply(feed)
-    assert [state.apply(feed), state.apply(feed)] == [2, 0]
-    state.rescore()
+    for new_sales in (2, 0):
+        assert state.apply(feed) == new_sales
+        state.rescore()
 
-    stored = warehouse.read(CUSTOMER_SCORES)
+    stored = state.scores()
     all_sales = clean_transactions(lines_frame(spark, LEDGER + DELIVERED))
     rebuilt = rfm.score_customers(rfm.rfm_measures(all_sales))
     assert_same_rows(stored.drop("previous_segment"), rebuilt.select(*stored.columns[:-1]))

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from tests.samples import HEADERS, LEDGER, Line, Xml, at, lines_frame, workbook
 from tillhouse.jobs import bronze, silver
@@ -23,8 +25,10 @@ DAMAGED = {
 }
 
 
-def unpacked(spark, files: dict[str, bytes]):
-    return unpack_workbooks(small_table(spark, files.items(), "file string, content binary"))
+def unpacked(spark, files: dict[str, bytes], **options):
+    rows = [(name, len(content), content) for name, content in files.items()]
+    listed = small_table(spark, rows, "file string, length bigint, content binary")
+    return unpack_workbooks(listed, **options)
 
 
 def column_of(spark, header: str, cells: list, **options) -> list:
@@ -47,6 +51,18 @@ def test_lines_survive_a_round_trip_in_both_date_systems(spark, as_if_large):
     assert_same_rows(lines, lines_frame(spark, LEDGER * 2))
 
 
+def test_a_large_workbook_is_shared_among_tasks_and_still_all_or_nothing(spark):
+    lines = [Line(str(number)) for number in range(3_000)]
+    sound = {"Long": [HEADERS, *lines], "Short": [HEADERS, *LEDGER], "Blank": []}
+    flawed = {"Long": [HEADERS, *lines[:1_000], [Xml("><unclosed>")], *lines[1_000:]]}
+    files = {"sound.xlsx": workbook(sound), "flawed.xlsx": workbook(flawed)}
+    rows = unpacked(spark, files, min_share_bytes=1)
+    assert rows.where("file = 'sound.xlsx'").select(F.spark_partition_id()).distinct().count() > 2
+    assert_same_rows(workbook_lines(rows).select(*LINE_COLUMNS), lines_frame(spark, lines + LEDGER))
+    statuses = workbook_manifest(rows).select("status", "data_rows")
+    assert_same_rows(statuses, [("ok", 3_000), ("ok", 17), ("empty", 0), ("unreadable", 0)])
+
+
 def test_cells_in_a_text_column(spark):
     shared = ["<t> padded </t>", "<r><rPr/><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh>"]
     cells = {

@@ -24,27 +24,23 @@ def finite(number: ColumnOrName) -> Column:
 
 def has_customer() -> Column:
     """The customer id is a number that fits 64 bits."""
-    customer = F.col("customer_id")
-    fits = (customer >= -(2.0**63)) & (customer < 2.0**63) & ~F.isnan(customer)
-    return customer.isNotNull() & ((F.typeof(customer) == "bigint") | fits)
+    fits = "customer_id >= -pow(2, 63) AND customer_id < pow(2, 63) AND NOT isnan(customer_id)"
+    return F.expr(f"customer_id IS NOT NULL AND (typeof(customer_id) = 'bigint' OR ({fits}))")
 
 
 def has_positive_quantity() -> Column:
     """Something was sold, rather than returned or written off."""
-    quantity = F.col("quantity")
-    return quantity.isNotNull() & (quantity > 0)
+    return F.expr("quantity IS NOT NULL AND quantity > 0")
 
 
 def has_positive_price() -> Column:
     """The price is above zero and finite."""
-    price = F.col("price")
-    return price.isNotNull() & (price > 0) & (price < math.inf) & ~F.isnan(price)
+    return F.expr("price IS NOT NULL AND price > 0 AND price < double('inf') AND NOT isnan(price)")
 
 
 def is_not_cancelled() -> Column:
     """The invoice is no credit note. The test neither trims nor ignores case; null passes."""
-    invoice = F.col("invoice").cast("string")
-    return invoice.isNull() | ~invoice.startswith(CREDIT_NOTE_PREFIX)
+    return F.expr(f"invoice IS NULL OR NOT startswith(string(invoice), '{CREDIT_NOTE_PREFIX}')")
 
 
 def cleaning_rules() -> dict[str, Column]:
@@ -69,8 +65,7 @@ def is_guest_sale() -> Column:
 
 def is_return() -> Column:
     """A known customer sent back something that has a price, on whatever invoice."""
-    quantity = F.col("quantity")
-    return has_customer() & quantity.isNotNull() & (quantity < 0) & has_positive_price()
+    return has_customer() & F.expr("quantity IS NOT NULL AND quantity < 0") & has_positive_price()
 
 
 def rejection_reason() -> Column:

@@ -28,7 +28,7 @@ CUSTOMER_SCORES = Table(
     "gold",
     "customer_scores",
     "customer_id bigint, recency bigint, frequency bigint, monetary double, rfm_score string, "
-    "segment string, previous_segment string",
+    "segment string, previous_segment string, loads int",
 )
 
 
@@ -68,18 +68,28 @@ class CustomerState:
         return seen["sales"]
 
     def rescore(self) -> None:
-        """Replace `gold.customer_scores`, noting each customer's segment in the replaced table."""
-        totals = self._totals.read(self._next_load())
-        scores = rfm.score_customers(rfm.measures_from_totals(totals))
-        scores = scores.select("customer_id", *rfm.MEASURES, "rfm_score", "segment")
-        self.warehouse.recover(CUSTOMER_SCORES)
-        if self.warehouse.has(CUSTOMER_SCORES):
-            before = self.warehouse.read(CUSTOMER_SCORES)
-            before = before.select("customer_id", F.col("segment").alias("previous_segment"))
-            self.warehouse.rewrite(CUSTOMER_SCORES, scores.join(before, "customer_id", "left"))
-        else:
+        """Replace `gold.customer_scores`, unless it already reflects every load.
+
+        `previous_segment` is each customer's segment in the table that is replaced.
+        """
+        warehouse, loads = self.warehouse, self._next_load()
+        warehouse.recover(CUSTOMER_SCORES)
+        before = warehouse.read(CUSTOMER_SCORES) if warehouse.has(CUSTOMER_SCORES) else None
+        if before is not None and before.select("loads").first() == (loads,):
+            return
+        scores = rfm.score_customers(rfm.measures_from_totals(self._totals.read(loads))).select(
+            "customer_id", *rfm.MEASURES, "rfm_score", "segment", F.lit(loads).alias("loads")
+        )
+        if before is None:
             unknown = F.lit(None).cast("string")
-            self.warehouse.replace(CUSTOMER_SCORES, scores.withColumn("previous_segment", unknown))
+            warehouse.replace(CUSTOMER_SCORES, scores.withColumn("previous_segment", unknown))
+        else:
+            before = before.select("customer_id", F.col("segment").alias("previous_segment"))
+            warehouse.rewrite(CUSTOMER_SCORES, scores.join(before, "customer_id", "left"))
+
+    def scores(self) -> DataFrame:
+        """The scores that `rescore` stored."""
+        return self.warehouse.read(CUSTOMER_SCORES).drop("loads")
 
     def _next_load(self) -> int:
         loads = self._totals.next_batch()

@@ -70,7 +70,7 @@ def rank_rows(
     if summing:
         in_block = F.sum(summing).over(_so_far([*within, "_block"], ["_slot"]))
         added |= {"running": F.col("_sum_before") + in_block, "total": F.col("_sum_total")}
-    ranked = placed.join(_block_summaries(placed, within, summing), [*within, "_block"])
+    ranked = lookup(placed, _block_summaries(placed, within, summing), [*within, "_block"])
     return ranked.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
@@ -128,7 +128,7 @@ def quantile_neighbours(
     )
     value = F.struct(*order_by)
     return (
-        placed.join(wanted, "_slot")
+        lookup(placed, wanted, "_slot")
         .groupBy(*within, "step", "fraction")
         .agg(F.min(value).alias("low"), F.max(value).alias("high"))
     )

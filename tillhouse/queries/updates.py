@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import month_start
 from tillhouse.jobs import gold, history, monthly_sales, silver, star_updates
-from tillhouse.jobs.incremental_scores import CUSTOMER_SCORES, CustomerState
+from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.queries.common import RUN_DATE, new_warehouse, read_sales, silver_warehouse
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.inputs import read_input
@@ -36,15 +36,14 @@ def append_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_rfm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer scores after applying the feed to stored state, one month of arrivals at a time."""
-    warehouse = new_warehouse(spark)
-    state = CustomerState(warehouse)
+    state = CustomerState(new_warehouse(spark))
     state.start(read_sales(spark, data_dir))
     state.rescore()
     feed, arrival = read_input(spark, data_dir, "line_feed"), month_start("arrived_at")
     for (month,) in sorted(feed.select(arrival).distinct().collect()):
         state.apply(feed.where(arrival == month))
     state.rescore()
-    return warehouse.read(CUSTOMER_SCORES)
+    return state.scores()
 
 
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spreadsheet workbooks as a Spark source. Files are spread over tasks and unpacked there."""
 
+import math
 import os
 import re
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.session import send_with_tasks
 from tillhouse.sources import xlsx
 
@@ -21,28 +23,42 @@ send_with_tasks(__name__)
 SUFFIX = ".xlsx"
 FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]"}
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+MIN_SHARE_BYTES = 256 * 1024
+MAX_SHARES = 32
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.xlsx` files of a folder, as `file` name and `content`."""
+    """The `.xlsx` files of a folder, as `file` name, `length` and `content`."""
     return named_files(spark.read.load(folder, format="binaryFile", **FILE_OPTIONS))
 
 
 def named_files(binary_files: DataFrame) -> DataFrame:
-    """Reduce rows of Spark's `binaryFile` source to `file` name and `content`."""
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file"), "content")
-
-
-def unpack_workbooks(files: DataFrame) -> DataFrame:
-    """One row of cell texts per sheet row of the uniquely named `files`; see `xlsx.unpack`."""
-    contents = files.select("file", "content")
-    return contents.mapInArrow(xlsx.unpack_batches, from_arrow_schema(xlsx.ROW_SCHEMA))
+    """Reduce rows of Spark's `binaryFile` source to `file` name, `length` and `content`."""
+    return binary_files.selectExpr("substring_index(path, '/', -1) AS file", "length", "content")
 
 
 def upload_files(uploads: DataFrame) -> DataFrame:
-    """Give each upload a unique and safe `file` name, which holds its `workbook_id`."""
-    name = F.concat(F.lit("upload_"), F.col("workbook_id").cast("string"), F.lit(SUFFIX))
-    return uploads.select(name.alias("file"), "content")
+    """Uploads in the same form, each under a unique and safe name that holds its `workbook_id`."""
+    name = f"concat('upload_', workbook_id, '{SUFFIX}') AS file"
+    return uploads.selectExpr(name, "length(content) AS length", "content")
+
+
+def unpack_workbooks(files: DataFrame, min_share_bytes: int = MIN_SHARE_BYTES) -> DataFrame:
+    """One row of cell texts per sheet row of the uniquely named `files`; see `xlsx.unpack`.
+
+    Files are unpacked where they are read, unless one is more than a task's fair share of them all.
+    Such a file is sent to several tasks. Each inflates all of it, which is cheap, and parses only
+    some of its rows, which is not.
+    """
+    partitions = shuffle_partitions(files)
+    total, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
+    share_bytes = max(min_share_bytes, math.ceil(total / partitions))
+    shares = F.expr(f"least(greatest(ceil(length / {share_bytes}), 1), {MAX_SHARES})")
+    work = files.select("file", "content", shares.alias("shares"))
+    work = work.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    if largest > share_bytes:
+        work = work.repartition(partitions)
+    return work.mapInArrow(xlsx.unpack_batches, from_arrow_schema(xlsx.ROW_SCHEMA))
 
 
 def workbook_id(file: str = "file") -> Column:

@@ -5,10 +5,12 @@ Only the file format is handled here. Headers, column types and dates are left t
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -29,6 +31,7 @@ ROW_SCHEMA = pa.schema(
     }
 )
 ROWS_PER_BATCH = 10_000
+RUN_BYTES = 32 * 1024
 COLUMN_LETTERS = 3
 
 # What the zip, XML and number readers raise for a damaged, encrypted or foreign file.
@@ -44,41 +47,45 @@ DAMAGE = (
 )
 
 
+class Share(NamedTuple):
+    """One of the `count` tasks that read a file: it takes every `count`-th run of rows."""
+
+    index: int = 0
+    count: int = 1
+
+
 def unpack_batches(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`mapInArrow` function from `file` and `content` to rows of `ROW_SCHEMA`."""
+    """`mapInArrow` function from `file`, `content`, `share` and `shares` to `ROW_SCHEMA`."""
     rows = (
         row
         for batch in files
-        for name, content in zip(batch["file"], batch["content"], strict=True)
-        for row in unpack(name.as_py(), content.as_py())
+        for entry in batch.to_pylist()
+        for row in unpack(entry["file"], entry["content"], Share(entry["share"], entry["shares"]))
     )
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, ROW_SCHEMA)
 
 
-def unpack(file: str, content: bytes) -> Iterator[dict]:
-    """The rows below the headers that hold a value, and then row 1 of every sheet.
+def unpack(file: str, content: bytes, share: Share) -> Iterator[dict]:
+    """A share of the rows that hold a value. The first share also gives row 1 of every sheet.
 
-    Headers come last and only if the whole file could be read, so rows need no buffering: those
-    of a damaged file find no header to join. Such a file ends in a row 1 of sheet 0 with `error`.
+    Damage ends the rows with a row 1 of sheet 0 that has the `error`; it voids the whole file.
     """
-    headers = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             from_1904, strings, sheets = _open_workbook(archive)
             for sheet_no, (name, part) in enumerate(sheets, start=1):
                 sheet = {"file": file, "sheet_no": sheet_no}
                 header = {"row_no": 1, "cells": []}
-                for row in _sheet_rows(archive, part, strings):
+                for row in _sheet_rows(_elements(archive, part, "row", share), strings):
                     if row["row_no"] == 1:
                         header = row
                     else:
                         yield sheet | row
-                headers.append(sheet | header | {"sheet_name": name, "from_1904": from_1904})
+                if share.index == 0:
+                    yield sheet | header | {"sheet_name": name, "from_1904": from_1904}
     except DAMAGE as error:
         yield {"file": file, "sheet_no": 0, "row_no": 1, "error": repr(error)}
-    else:
-        yield from headers
 
 
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[bool, list[str], list[tuple[str, str]]]:
@@ -89,7 +96,8 @@ def _open_workbook(archive: zipfile.ZipFile) -> tuple[bool, list[str], list[tupl
         settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr")
     )
     strings_part = dict(links.values()).get("sharedStrings")
-    strings = list(map(_text, _elements(archive, strings_part, "si"))) if strings_part else []
+    items = _elements(archive, strings_part, "si", Share()) if strings_part else ()
+    strings = [_text(item) for item in items]
     sheets = []
     for tab in workbook.iterfind("{*}sheets/{*}sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
@@ -113,20 +121,43 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one tag, freeing each after use."""
-    ending = "}" + tag
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
+def _elements(
+    archive: zipfile.ZipFile, part: str, tag: str, share: Share
+) -> Iterator[ElementTree.Element | None]:
+    """Stream a share of the sibling elements `tag`, freeing each after use.
+
+    The XML is cut into runs of whole elements, and other shares' runs are not parsed. Every share
+    needs the first run for its opening tags; elements seen there but not owned come as None.
+    """
+    parser, ending = ElementTree.XMLPullParser(), "}" + tag
+    whole_elements = re.compile(rb".*</(\w+:)?%b>" % tag.encode(), re.DOTALL)
+
+    def parse(text: bytes, owned: bool) -> Iterator[ElementTree.Element | None]:
+        parser.feed(text)
+        for _, element in parser.read_events():
             if element.tag.endswith(ending):
-                yield element
+                yield element if owned else None
                 element.clear()
 
-
-def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[dict]:
-    row_no = 0
-    for row in _elements(archive, part, "row"):
-        row_no = int(row.get("r", row_no + 1))
+    pending, run = b"", 0
+    with archive.open(part) as stream:
+        while block := stream.read(RUN_BYTES):
+            if cut := whole_elements.match(block):
+                owned = run % share.count == share.index
+                if owned or run == 0:
+                    yield from parse(pending + cut[0], owned)
+                pending, run = block[cut.end() :], run + 1
+            else:
+                pending += block
+    yield from parse(pending, share.index == 0)
+    parser.close()
+
+
+def _sheet_rows(rows: Iterable[ElementTree.Element | None], strings: list[str]) -> Iterator[dict]:
+    for seen, row in enumerate(rows, start=1):
+        if row is None:
+            continue
+        row_no = int(row.get("r", seen))
         namespace = row.tag.removesuffix("row")
         filled, column = {}, 0
         for cell in row.findall(f"{namespace}c"):

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.deduplication import first_sightings
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.schemas import FEED_SCHEMA
 from tillhouse.scratch import scratch_path
@@ -34,6 +35,6 @@ def replay_feed(messages: DataFrame, batches: int = 3) -> DataFrame:
     return read_feed(spark, folder, files_per_batch)
 
 
-def new_sales(feed: DataFrame) -> DataFrame:
-    """The stream's sales, each message once however late it is delivered again."""
-    return clean_transactions(feed).dropDuplicates(["message_id"])
+def new_sales(feed: DataFrame, *columns: str) -> DataFrame:
+    """`message_id` and `columns` of the stream's sales, each once however late it comes again."""
+    return first_sightings(clean_transactions(feed).select("message_id", *columns), ["message_id"])

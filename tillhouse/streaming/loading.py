@@ -7,6 +7,7 @@ from tillhouse.jobs.bronze import UNREADABLE_FILES, empty_workbooks
 from tillhouse.jobs.silver import SALE_MONTH, sale_month
 from tillhouse.plans.workbooks import unreadable_files, workbook_lines
 from tillhouse.schemas import LINE_SCHEMA, SALE_COLUMNS
+from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side, small_table
 from tillhouse.sources import workbooks
 from tillhouse.sources.files import Folder
@@ -48,13 +49,13 @@ def clean_feed(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> list[BatchReport]:
     """Append the feed's sales, with their `message_id`, to the silver table."""
-    sales = new_sales(feed).select("message_id", *SALE_COLUMNS).observe(KEPT, F.count("*"))
+    sales = new_sales(feed, *SALE_COLUMNS).observe(KEPT, F.count("*"))
     return run_stream(warehouse, CLEANED_TRANSACTIONS.name, sales, _store_sales, every)
 
 
 def _store_workbooks(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
     staged = _staged(warehouse, RAW_LINES, batch)
-    with spilled(workbooks.unpack_workbooks(files)) as rows:
+    with spilled(workbooks.unpack_workbooks(checkpoint(files))) as rows:
 
         def store_lines() -> None:
             lines = workbook_lines(rows).withColumn("workbook_id", workbooks.workbook_id())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_date
 from tillhouse.functions.money import money_sum
+from tillhouse.operators.deduplication import first_sightings
 from tillhouse.plans.cleaning import clean_transactions, dated
 from tillhouse.sources.changelog import KeyedTable
 from tillhouse.sources.tables import Table
@@ -44,7 +45,7 @@ def keep_customer_measures(
     """
     table = CUSTOMER_MEASURES
     totals = (
-        _sales_and_new_invoices(feed, table.keys)
+        _sales_and_new_invoices(feed, table.keys, "invoicedate", "country")
         .groupBy(*table.keys)
         .agg(
             F.max("invoicedate").alias("last_purchase"),
@@ -61,8 +62,9 @@ def keep_daily_country_sales(
 ) -> list[BatchReport]:
     """Keep lines, orders and revenue per day of sale and country current, past days included."""
     table = DAILY_COUNTRY_SALES
+    by_day = dated(feed).withColumn("sale_date", calendar_date())
     totals = (
-        _sales_and_new_invoices(dated(feed).withColumn("sale_date", calendar_date()), table.keys)
+        _sales_and_new_invoices(by_day, table.keys, "arrived_at")
         .groupBy(*table.keys)
         .agg(
             F.count("message_id").alias("lines"),
@@ -74,11 +76,12 @@ def keep_daily_country_sales(
     return run_stream(warehouse, table.name, totals, partial(_upsert, table), every)
 
 
-def _sales_and_new_invoices(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sales_and_new_invoices(feed: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Each sale once, and a row with only `keys` and `new_invoice` when a key gains an invoice."""
     invoices = clean_transactions(feed).where("invoice IS NOT NULL")
-    sightings = invoices.select(*keys, F.col("invoice").alias("new_invoice")).dropDuplicates()
-    return new_sales(feed).unionByName(sightings, allowMissingColumns=True)
+    invoices = invoices.select(*keys, F.col("invoice").alias("new_invoice"))
+    sales = new_sales(feed, *keys, *columns, "total_price")
+    return sales.unionByName(first_sightings(invoices, invoices.columns), allowMissingColumns=True)
 
 
 def _upsert(table: Table, warehouse: Warehouse, changed: DataFrame, batch: int) -> None:

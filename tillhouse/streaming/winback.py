@@ -53,7 +53,7 @@ def keep_winback_alerts(
         added = Lookup(_one_alert_each(found), "customer_id")
         alerts.upsert(_one_alert_each(added.table.unionByName(alerts.read(batch, added))), batch)
 
-    sales = new_sales(dated(feed)).select("customer_id", "invoicedate", "total_price")
+    sales = new_sales(dated(feed), "customer_id", "invoicedate", "total_price")
     return run_stream(warehouse, WINBACK_ALERTS.name, sales, store, every)
 
 
