@@ -109,7 +109,7 @@ def awkward_lines(chance: random.Random, invoices: int, start: datetime, days: i
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """All input tables but the workbooks, small and full of nulls, ties, copies and extremes."""
+    """All input tables, small and full of nulls, ties, copies and extremes."""
     chance = random.Random(seed)
     lines = awkward_lines(chance, 110, at("2023-01-01"), 60)
     lines += awkward_lines(chance, 110, at("2023-11-01"), 170)
@@ -135,6 +135,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         [(n, n % 83 or None, line.invoicedate, line.price) for n, line in enumerate(lines[::5])],
         "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz, o_totalprice double",
     )
+    write_rows(
+        folder / "workbooks.parquet",
+        [(n, f"{n}.xlsx", at(chance.choice(arrivals)), b"x" * (n % 9)) for n in range(14)],
+        "workbook_id bigint, file_name string, modified_at timestamp_ntz, content binary",
+    )
     sheets = [
         (sheet, row, chance.choices(HEADERS + ODD_HEADERS if row == 1 else ODD_CELLS, k=width))
         for sheet in range(40)

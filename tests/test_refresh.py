@@ -10,7 +10,7 @@ from tests.faults import crash_at, data_files
 from tests.samples import LEDGER, Line, lines_frame, write_ledger_workbook
 from tillhouse.errors import TableUnavailableError, TiedQuintilesError, TillhouseError
 from tillhouse.functions.dates import today_utc
-from tillhouse.jobs import gold, publish, refresh, silver
+from tillhouse.jobs import gold, integrity, publish, refresh, silver
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.queries.common import RUN_DATE, customer_fact
 from tillhouse.queries.warehouse import ingest_bronze, refresh_warehouse, resume_refresh
@@ -120,6 +120,23 @@ def test_tied_quintiles_leave_gold_whole_and_an_empty_silver_empties_it(spark, w
     assert started <= warehouse.read(tables.DIM_DATE).first().full_date <= today_utc()
 
 
+def test_the_integrity_check_finds_doubled_keys_and_orphans(spark, warehouse):
+    def violations() -> list:
+        broken = integrity.check_star(warehouse).where("violations > 0")
+        return sorted(broken.drop("rows_checked").collect())
+
+    silver.build_silver(warehouse, lines_frame(spark, LEDGER))
+    gold.build_gold(warehouse)
+    assert violations() == []
+    warehouse.append(tables.DIM_CUSTOMER, warehouse.read(tables.DIM_CUSTOMER).limit(2))
+    products = warehouse.read(tables.DIM_PRODUCT)
+    warehouse.rewrite(tables.DIM_PRODUCT, products.where("stock_code <> 'B2'"))
+    assert violations() == [
+        ("dim_customer", "customer_id", "unique", 2),
+        ("fact_order_line", "product_id", "in_dimension", 5),
+    ]
+
+
 def test_nothing_is_published_without_a_readable_customer_fact(spark, warehouse):
     silver.build_silver(warehouse, lines_frame(spark, LEDGER))
     gold.build_sales_star(warehouse)

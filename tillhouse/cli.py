@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tillhouse.errors import TillhouseError
 from tillhouse.jobs import bronze, gold, history, monthly_sales, publish, silver, star_updates
 from tillhouse.jobs.incremental_scores import CustomerState
+from tillhouse.jobs.integrity import check_star
 from tillhouse.jobs.refresh import refresh, resume
 from tillhouse.models import alive, churn, clusters, forecast, recommend, spend
 from tillhouse.plans import rfm
@@ -140,6 +141,12 @@ def _gold(warehouse, args):
     return gold.build_gold(warehouse, args.run_date)
 
 
+@_command("check", OUTPUT)
+def _check(warehouse, args):
+    """Count the rows that break the star schema's unique and foreign keys."""
+    return check_star(warehouse)
+
+
 @_command("quarantine", LINES)
 def _quarantine(warehouse, args):
     """Store the lines that cleaning removes, with the reasons."""

@@ -21,6 +21,22 @@ def repeated_lines(sales: DataFrame) -> DataFrame:
     return groups.withColumn("surplus_revenue", line_total(extra_units))
 
 
+def duplicate_uploads(uploads: DataFrame) -> DataFrame:
+    """Uploads with the very same bytes as an earlier one; loading both would double their sales."""
+    upload = ["workbook_id", "file_name", "modified_at"]
+    digests = checkpoint(
+        uploads.where("length(content) > 0").select(*upload, F.sha2("content", 256).alias("digest"))
+    )
+    earliest = F.min(F.struct("modified_at", "workbook_id", "file_name"))
+    originals = digests.groupBy("digest").agg(
+        earliest["workbook_id"].alias("original_id"),
+        earliest["file_name"].alias("original_name"),
+        F.count("*").alias("copies"),
+    )
+    copies = lookup(digests, originals.where("copies > 1"), "digest")
+    return copies.where("workbook_id <> original_id").drop("digest", "copies")
+
+
 def bronze_profile(lines: DataFrame) -> DataFrame:
     """Gaps, variety, skew and untidy text per standard column. Each scan reads one column."""
     return reduce(DataFrame.unionByName, (_column_profile(lines, name) for name in LINE_COLUMNS))

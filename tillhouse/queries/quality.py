@@ -17,6 +17,11 @@ def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.withColumn("file", workbook_id()).withColumnRenamed("file", "workbook_id")
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks that were uploaded before, each with its first upload."""
+    return quality.duplicate_uploads(read_input(spark, data_dir, "workbooks"))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet's headers as column names, and which of them are standard."""
     return sheets.normalize_headers(read_input(spark, data_dir, "sheet_rows"))
