@@ -1,7 +1,7 @@
 """Recency, frequency and monetary value: measuring customers and scoring them by quintile."""
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise, product
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,16 +86,22 @@ def score_customers(measures: DataFrame) -> DataFrame:
 
 def score_within(measures: DataFrame, group: str) -> DataFrame:
     """Like `score_customers`, but among the customers of each `group`; equal edges are allowed."""
-    # Twelve entries per group. As a struct, the key also matches where the group is null.
-    entries = F.sort_array(F.collect_list(F.struct("measure", "step", "low")))["low"]
-    groups = _neighbours(measures, INNER_EDGES, [group]).groupBy(F.struct(group).alias("_group"))
-    grouped = lookup(
-        measures.withColumn("_group", F.struct(group)), groups.agg(entries.alias("_cuts")), "_group"
+    # As a struct, the key also matches where the group is null.
+    key = F.struct(group).alias("_group")
+    four_edges = (
+        F.sort_array(F.collect_list(F.when(F.col("measure") == name, F.col("low")))).alias(name)
+        for name in MEASURES
     )
-    cuts = {measure: [] for measure in MEASURES}
-    for index, (measure, _) in enumerate(product(sorted(MEASURES), INNER_EDGES)):
-        entry = F.col("_cuts")[index]
-        cuts[measure].append((entry["value"], entry["customer_id"]))
+    groups = _neighbours(measures, INNER_EDGES, [group]).groupBy(key)
+    groups = groups.agg(F.struct(*four_edges).alias("_cuts"))
+    cuts = {
+        name: [
+            (F.expr(f"_cuts.{name}[{index}].value"), F.expr(f"_cuts.{name}[{index}].customer_id"))
+            for index in range(len(INNER_EDGES))
+        ]
+        for name in MEASURES
+    }
+    grouped = lookup(measures.select("*", key), groups, "_group")
     return _with_scores(grouped, _exact_buckets(cuts)).drop("_group", "_cuts")
 
 
