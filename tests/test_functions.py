@@ -67,8 +67,11 @@ def test_amounts_round_half_up_to_four_places(spark):
     chance = random.Random(1)
     amounts = [chance.uniform(-1, 1) * 10 ** chance.randrange(-5, 14) for _ in range(3_000)]
     amounts += [chance.randrange(-(10**9), 10**9) * 5 / 100_000 for _ in range(3_000)]
+    amounts += [1e9, -1e9, 999_999_999.99996, -999_999_999.99996, 0.00005, -0.00005, 1e20]
     expected = [Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for x in amounts]
-    assert evaluate(spark, money.exact("x"), zip(amounts), "x double") == expected
+    rows = small_table(spark, enumerate(amounts), "id int, x double")
+    assert_same_rows(rows.groupBy("id").agg(money.exact_sum("x")), enumerate(expected))
+    assert rows.agg(money.exact_sum("x"), F.sum(money.exact("x"))).first() == (sum(expected),) * 2
 
 
 def test_sums_lose_nothing_to_floating_point(spark):

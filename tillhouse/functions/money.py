@@ -2,17 +2,16 @@
 
 A floating-point sum depends on the order of its terms, which Spark doesn't fix, and a difference
 in the last bit can move a customer across a quintile edge. Amounts are therefore rounded half up
-to four decimals, summed as decimals, and turned back into doubles only for output.
+to four decimals, summed exactly, and turned back into doubles only for output.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(38,4)"
+BILLION = 1_000_000_000
 
 
 def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
@@ -21,22 +20,27 @@ def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """A double as a decimal, rounded half up to four places.
+    """A double as a decimal, rounded half up to four places."""
+    return as_column(amount).cast(MONEY)
 
-    Spark's cast formats every double as text first. Ordinary amounts that are nowhere near a
-    rounding tie get the same result much faster through a whole number of ten-thousandths.
-    """
-    amount = as_column(amount)
-    scaled = amount * 10_000
-    nearest = F.rint(scaled)
-    clear_cut = (F.abs(scaled - nearest) < 0.25) & (F.abs(amount) < 1e9)
-    quick = nearest.cast("bigint").cast("decimal(14,0)") * F.lit(Decimal("0.0001"))
-    return F.when(clear_cut, quick).otherwise(amount.cast(MONEY))
 
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the sum of `exact` amounts as a decimal, for totals that are added up further.
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of double amounts, for totals that are added up further."""
-    return F.sum(exact(amount))
+    Casting and adding a wide decimal per row would triple the time of a scan. Each amount is summed
+    as integers instead: its billions, and the ten-thousandths that remain, in two parts that leave
+    room for trillions of rows. Only huge amounts and near ties go through the cast.
+    """
+    scaled, decimal = f"{amount} * 10000", f"CAST({amount} AS {MONEY})"
+    rest = f"mod({decimal}, {BILLION})"
+    is_clear_cut = f"abs({amount}) < {BILLION} AND abs({scaled} - rint({scaled})) < 0.25"
+    ticks = f"if({is_clear_cut}, bigint(rint({scaled})), bigint({rest} * 10000))"
+    billions = f"if({is_clear_cut}, 0, bigint(({decimal} - {rest}) / {BILLION}))"
+    high, middle, low = (
+        f"CAST(sum({part}) AS DECIMAL(19))"
+        for part in (billions, f"shiftright({ticks}, 16)", f"{ticks} & 65535")
+    )
+    return F.expr(f"CAST({high} * {BILLION} + ({middle} * 65536 + {low}) * 0.0001 AS {MONEY})")
 
 
 def to_money(total: ColumnOrName) -> Column:
@@ -44,7 +48,7 @@ def to_money(total: ColumnOrName) -> Column:
     return F.coalesce(as_column(total).cast("double"), F.lit(0.0))
 
 
-def money_sum(amount: ColumnOrName) -> Column:
+def money_sum(amount: str) -> Column:
     """Aggregate: the exact sum of double amounts, as a double."""
     return to_money(exact_sum(amount))
 

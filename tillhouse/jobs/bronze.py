@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import sheets, workbooks
 from tillhouse.plans.workbooks import OTHER_CELLS
+from tillhouse.scratch import spilled
 from tillhouse.session import side_by_side, small_table
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import RAW_LINES, Table
-from tillhouse.sources.warehouse import Warehouse, spilled
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.workbooks import SUFFIX, read_workbook_files, unpack_workbooks
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from tillhouse.functions.money import share
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.trends import baskets
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, spill
 
 TRAITS = ("value", "units", "products", "unit_price")
 # How many of a customer's own orders weigh as much as the population's mean and variance.
@@ -24,7 +24,7 @@ def unusual_invoices(sales: DataFrame, min_score: float = 3.0) -> DataFrame:
     inflating its own norm, and customers with few invoices borrow from the population. `score` is
     the largest departure and `reason` names it. `usual_value` is what such a customer orders for.
     """
-    orders = checkpoint(baskets(sales).withColumn("unit_price", share("value", "units")))
+    orders = spill(baskets(sales).withColumn("unit_price", share("value", "units")))
     customers = Lookup(
         orders.groupBy("customer_id").agg(
             F.count("*").alias("orders"),

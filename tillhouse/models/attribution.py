@@ -8,7 +8,7 @@ from tillhouse.functions.money import exact_sum, line_total, share, to_money
 from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.labels import leading
 from tillhouse.plans.cleaning import clean_transactions
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import spill
 from tillhouse.session import side_by_side
 
 # Shares are counted in whole millionths, which add up to the same total in any order.
@@ -29,12 +29,13 @@ def attribute_guest_invoices(lines: DataFrame, min_confidence: float = 0.2) -> D
     sales = clean_transactions(lines)
     contents, purchases = side_by_side(
         lines.sparkSession,
-        lambda: checkpoint(
+        lambda: spill(
             lines.where(rules.is_guest_sale() & F.isnotnull("invoice"))
+            .withColumn("total_price", line_total())
             .groupBy("invoice", product)
-            .agg(F.count("*").alias("lines"), exact_sum(line_total()).alias("value"))
+            .agg(F.count("*").alias("lines"), exact_sum("total_price").alias("value"))
         ),
-        lambda: checkpoint(sales.groupBy(product, "customer_id").count().dropna()),
+        lambda: spill(sales.groupBy(product, "customer_id").count().dropna()),
     )
     guests = Lookup(
         contents.groupBy("invoice").agg(

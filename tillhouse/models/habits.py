@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_date, days, time_literal
 from tillhouse.functions.money import exact_sum, to_money
 from tillhouse.plans.cleaning import dated
-from tillhouse.scratch import checkpoint, checkpoint_with
+from tillhouse.scratch import checkpoint_with, spill
 
 HORIZON_DAYS = 90
 HALF_LIFE_DAYS = 45
@@ -45,7 +45,7 @@ class VisitHistory:
         self._latest = time_literal(latest_sale(sales))
         # A day that a cutoff runs through is split in two, so that no later sale leaks across it.
         horizons_ago = F.floor(_days_between(F.col("invoicedate"), self._latest) / HORIZON_DAYS)
-        self._visits = checkpoint(
+        self._visits = spill(
             dated(sales)
             .groupBy("customer_id", calendar_date().alias("day"), horizons_ago.alias("ago"))
             .agg(F.max("invoicedate").alias("time"), exact_sum("total_price").alias("spend"))
@@ -62,12 +62,13 @@ class VisitHistory:
         days_ago = F.when(is_past, _days_between(F.col("time"), cutoff))
         customers = (
             self._visits.where(F.col("ago") >= horizons_ago - 1)
+            .withColumn("faded", F.pow(0.5, days_ago / HALF_LIFE_DAYS))
             .groupBy("customer_id")
             .agg(
                 F.count_if(is_past).alias("visits"),
                 F.min(days_ago).alias("silence"),
                 F.max(days_ago).alias("age"),
-                exact_sum(F.pow(0.5, days_ago / HALF_LIFE_DAYS)).alias("faded_visits"),
+                exact_sum("faded").alias("faded_visits"),
                 to_money(F.sum(F.when(is_past, F.col("spend")))).alias("past_spend"),
                 F.count_if(~is_past).alias("next_visits"),
                 to_money(F.sum(F.when(~is_past, F.col("spend")))).alias("next_spend"),

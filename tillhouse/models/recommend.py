@@ -15,7 +15,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import Lookup, lookup, shuffle_partitions
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.affinity import invoice_contents
-from tillhouse.scratch import checkpoint, checkpoint_with
+from tillhouse.scratch import checkpoint, checkpoint_with, spill
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ class Recommender:
 
     def _learn_popularity(self, sales: DataFrame) -> None:
         purchases = sales.where("stockcode IS NOT NULL").groupBy("customer_id", "stockcode")
-        purchases = checkpoint(purchases.agg(F.count("*").alias("lines")))
+        purchases = spill(purchases.agg(F.count("*").alias("lines")))
         buyers = purchases.groupBy("stockcode").count()
         ranked = number_rows(buyers, "popularity", [F.desc("count"), "stockcode"]).drop("count")
         self._ranks, self._codes = Lookup(ranked, "stockcode"), Lookup(ranked, "popularity")

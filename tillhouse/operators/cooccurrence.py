@@ -83,6 +83,7 @@ def _short_stripes(entries: DataFrame) -> DataFrame:
         baskets.agg(rarest_first.alias("entries"))
         .withColumn("ids", F.col("entries.id"))
         .select("basket", "ids", F.posexplode("entries").alias("index", "entry"))
+        .where("index + 1 < size(ids)")
         .selectExpr("basket", "entry.*", "slice(ids, index + 2, size(ids)) AS partners")
     )
 

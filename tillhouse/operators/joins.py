@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from tillhouse.scratch import checkpoint_with
 
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 256 * 1024 * 1024
 FIELD_BYTES = 16
 
 HOT_KEY_SAMPLE = 0.01

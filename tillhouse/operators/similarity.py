@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup, lookup, tiled_join
 from tillhouse.operators.ordering import rank_rows
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import spill
 
 SIGNATURE_WORDS = tuple(f"word_{index}" for index in range(8))
 
@@ -48,7 +48,7 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
     prefixes = ranked.where(
         (size >= min_size) & (F.col("holders") > 1) & _at_least(remaining, threshold, size)
     ).select("token", "owner", size.alias("size"), remaining.alias("remaining"))
-    prefixes, signatures = checkpoint(prefixes), Lookup(_signatures(members), "owner")
+    prefixes, signatures = spill(prefixes), Lookup(_signatures(members), "owner")
 
     # Similar sets share at least this part of their two sizes together.
     overlap = threshold / (1 + threshold)

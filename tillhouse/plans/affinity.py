@@ -10,15 +10,15 @@ from tillhouse.functions.money import share
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import spill
 
 MAX_BUNDLE_SIZE = 4
 
 
 def invoice_contents(sales: DataFrame) -> DataFrame:
-    """Each invoice as a `basket` with one row per distinct stock code as `item`, checkpointed."""
+    """Each invoice as a `basket` with one row per distinct stock code as `item`, computed once."""
     contents = sales.select("invoice", "stockcode").dropna().distinct()
-    return checkpoint(contents.toDF("basket", "item"))
+    return spill(contents.toDF("basket", "item"))
 
 
 def product_pairs(sales: DataFrame, min_invoices: int = 3) -> DataFrame:
@@ -55,5 +55,5 @@ def similar_customers(
 ) -> DataFrame:
     """All pairs of customers whose sets of stock codes overlap by at least `min_jaccard`."""
     bought = sales.select("customer_id", "stockcode").dropna().distinct().toDF("owner", "token")
-    pairs = similar_sets(checkpoint(bought), min_jaccard, min_codes)
+    pairs = similar_sets(spill(bought), min_jaccard, min_codes)
     return pairs.toDF("customer_a", "customer_b", "shared", "jaccard")

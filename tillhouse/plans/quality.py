@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
@@ -10,6 +10,7 @@ from tillhouse.functions.dates import month_start, period_label
 from tillhouse.functions.money import exact_sum, line_total, share, to_money
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.labels import leading
+from tillhouse.plans.star import described
 from tillhouse.schemas import LINE_COLUMNS, LINE_TYPES
 from tillhouse.scratch import checkpoint
 
@@ -64,22 +65,24 @@ def label_conflicts(sales: DataFrame) -> DataFrame:
 def revenue_reconciliation(lines: DataFrame) -> DataFrame:
     """Per month, how the value of all lines divides into guests, rejects and reported revenue."""
     fate = F.when(rules.is_sale(), "sale").when(rules.has_customer(), "rejected").otherwise("guest")
-    cells = lines.groupBy(month_start().alias("month"), "stockcode", fate.alias("fate")).agg(
-        exact_sum(line_total(price=rules.finite("price"))).alias("value"),
-        F.bool_or(F.isnotnull("description")).alias("described"),
+    # A described sale puts its own code in the product dimension; only other codes need looking up.
+    open_code = F.when(F.isnull("description"), F.col("stockcode")).alias("stockcode")
+    is_described = (F.isnotnull("stockcode") & F.isnotnull("description")).alias("described")
+    cells = (
+        lines.withColumn("total_price", line_total(price=rules.finite("price")))
+        .groupBy(month_start().alias("month"), fate.alias("fate"), is_described, open_code)
+        .agg(exact_sum("total_price").alias("value"))
     )
-    is_sale = F.col("fate") == "sale"
-    # A code has at most three rows per month here.
-    in_dimension = F.bool_or(is_sale & F.col("described")).over(Window.partitionBy("stockcode"))
+    products = described(lines.where(rules.is_sale())).select("stockcode").distinct()
+    months = cells.join(products.withColumn("found", F.lit(True)), "stockcode", "left")
     portions = {
         "bronze_value": F.lit(True),
-        "guest_value": F.col("fate") == "guest",
-        "rejected_value": F.col("fate") == "rejected",
-        "fact_revenue": is_sale,
-        "product_revenue": is_sale & F.col("in_dimension") & F.isnotnull("stockcode"),
+        "guest_value": F.expr("fate = 'guest'"),
+        "rejected_value": F.expr("fate = 'rejected'"),
+        "fact_revenue": F.expr("fate = 'sale'"),
+        "product_revenue": F.expr("fate = 'sale' AND (described OR found)"),
     }
-    months = cells.withColumn("in_dimension", in_dimension).groupBy("month")
-    totals = months.agg(
+    totals = months.groupBy("month").agg(
         *(to_money(F.sum(F.when(rows, F.col("value")))).alias(n) for n, rows in portions.items())
     )
     period = F.coalesce(period_label("month"), F.lit("undated"))

@@ -36,11 +36,12 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     totals = (
         coded(lines.where(rules.is_sale() | rules.is_return()))
+        .withColumn("total_price", line_total())
         .groupBy("stock_code")
         .agg(
             F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
             F.sum(F.greatest(-quantity, F.lit(0))).alias("units_returned"),
-            money_sum(line_total()).alias("net_revenue"),
+            money_sum("total_price").alias("net_revenue"),
         )
     )
     rate = share("units_returned", "units_sold").alias("return_rate")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact, exact_sum, share, to_money
 from tillhouse.functions.scores import segment_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.ordering import interpolated, quantile_neighbours, rank_rows
 from tillhouse.plans.reports import customer_rfm
 from tillhouse.plans.rfm import MEASURES, quintile_of, score_within
@@ -62,21 +62,29 @@ def net_customer_value(scores: DataFrame, returns: DataFrame) -> DataFrame:
 def top_products_per_segment(
     lines: DataFrame, scores: DataFrame, products: DataFrame, count: int = 15
 ) -> DataFrame:
-    """The product descriptions with the most revenue in each segment, from `gold_lines`."""
-    bought = lines.groupBy("customer_id", "stock_code").agg(
-        F.sum("quantity").alias("units"), exact_sum("line_total").alias("value")
-    )
-    bought = lookup(bought, scores.select("customer_id", "segment"), "customer_id")
-    bought = lookup(bought, products.select("stock_code", "description"), "stock_code")
-    totals = bought.groupBy("segment", "description").agg(
-        F.sum("units").alias("units"),
-        to_money(F.sum("value")).alias("revenue"),
-        F.count_distinct("customer_id").alias("buyers"),
+    """The product descriptions with the most revenue in each segment, from `gold_lines`.
+
+    Distinct buyers are costly to count, so that is done in a second pass, for the winners only.
+    """
+    group = ["segment", "description"]
+    segments = Lookup(scores.select("customer_id", "segment"), "customer_id")
+    products = checkpoint(products.select("stock_code", "description"))
+    totals = (
+        segments.join(lines)
+        .groupBy("segment", "stock_code")
+        .agg(F.sum("quantity").alias("units"), exact_sum("line_total").alias("value"))
+        .join(products, "stock_code")
+        .groupBy(*group)
+        .agg(F.sum("units").alias("units"), to_money(F.sum("value")).alias("revenue"))
     )
     # Spark applies the rank limit before the shuffle too: each task passes on only its own best.
     best_first = Window.partitionBy("segment").orderBy(F.desc("revenue"), "description")
     ranked = totals.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= count).select(
+    winners = Lookup(ranked.where(F.col("rank") <= count), "description")
+
+    bought = lookup(lines, winners.join(products, "left_semi"), "stock_code")
+    buyers = segments.join(bought.select("customer_id", "description").distinct()).groupBy(*group)
+    return winners.table.join(buyers.agg(F.count("*").alias("buyers")), group).select(
         "segment", "rank", "description", "units", "revenue", "buyers"
     )
 

@@ -12,7 +12,7 @@ from tillhouse.functions.money import exact_sum, money_sum, to_money
 from tillhouse.functions.scores import SEGMENTS
 from tillhouse.plans.cleaning import dated
 from tillhouse.plans.rfm import MEASURES, reference_time, score_within
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import spill
 from tillhouse.session import small_table
 
 NEWCOMER = "New"
@@ -26,7 +26,7 @@ class CustomerHistory:
     """
 
     def __init__(self, sales: DataFrame):
-        self._totals = checkpoint(_cumulative_totals(dated(sales)))
+        self._totals = spill(_cumulative_totals(dated(sales)))
         months = self._totals.groupBy("month_end").agg(F.max("last_purchase"))
         self._latest_sale = dict(months.collect())
         self.dates: list[date] = sorted(self._latest_sale)

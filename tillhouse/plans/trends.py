@@ -14,7 +14,7 @@ from tillhouse.functions.money import exact_sum, money_sum, share, to_money
 from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.ordering import interpolated, quantile_neighbours
 from tillhouse.plans.cleaning import dated
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import spill
 
 ALL = "all"
 ACTIVE_DAYS = 30
@@ -39,7 +39,7 @@ def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("units"), exact_sum("total_price").alias("value"))
     )
     traits = customers.select("customer_id", "country", "segment")
-    orders = checkpoint(lookup(orders, traits, "customer_id"))
+    orders = spill(lookup(orders, traits, "customer_id"))
 
     invoices = orders.where("invoice IS NOT NULL").select("invoice", *cell)
     straddling = Lookup(invoices.groupBy("invoice").count().where("count > 1"), "invoice")
@@ -123,7 +123,7 @@ def baskets(sales: DataFrame) -> DataFrame:
 
 def basket_stats_by_month(sales: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of basket value, per month."""
-    monthly = checkpoint(
+    monthly = spill(
         dated(baskets(sales)).select(
             month_start().alias("month"),
             "value",

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.errors import ConfigurationError
+from tillhouse.sources.files import Folder, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,3 +50,27 @@ def checkpoint_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, d
     seen = Observation()
     kept = checkpoint(rows.observe(seen, *(value.alias(name) for name, value in figures.items())))
     return kept, seen.get
+
+
+def spill(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table; for bulky rows that are read several times.
+
+    It costs more to start, but takes far less room and is read faster, and by column.
+    """
+    return _written(rows, scratch_path(rows.sparkSession, "spill"))
+
+
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `spill` that is removed at the end of the `with` block."""
+    spark = rows.sparkSession
+    folder = WorkFolder(Folder(spark, shared_folder(spark)), "spill")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

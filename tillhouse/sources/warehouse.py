@@ -1,14 +1,12 @@
 """The warehouse: plain Parquet tables at `<root>/<layer>/<name>`, with one writer per table."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableUnavailableError
-from tillhouse.scratch import shared_folder
 from tillhouse.sources.files import Folder, WorkFolder
 from tillhouse.sources.tables import LAYERS, Table
 
@@ -181,21 +179,6 @@ def write_parquet(
     return seen.get["rows"]
 
 
-@contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` written to the shared folder for the length of a `with` block, and removed after it.
-
-    For bulky rows that a job reads several times; Parquet is far smaller than a checkpoint.
-    """
-    spark = rows.sparkSession
-    folder = WorkFolder(Folder(spark, shared_folder(spark)), "spill")
-    try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.discard()
-
-
 def _move_data_files(source: Folder, target: Folder) -> None:
     target.create()
     for name in source.names():

@@ -3,14 +3,16 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.deduplication import first_sightings
+from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.schemas import FEED_SCHEMA
 from tillhouse.scratch import scratch_path
 
 FILES_PER_BATCH = 1_000
-REPLAYED_ROWS_PER_FILE = 1_000_000
+MIN_REPLAYED_ROWS_PER_FILE = 50_000
 
 
 def read_feed(
@@ -29,9 +31,11 @@ def replay_feed(messages: DataFrame, batches: int = 3) -> DataFrame:
     """An archive of messages as a stream of several batches, to rebuild a table from."""
     spark = messages.sparkSession
     folder = scratch_path(spark, "feed")
-    files_per_batch = max(1, math.ceil(messages.count() / batches / REPLAYED_ROWS_PER_FILE))
-    files = messages.repartitionByRange(batches * files_per_batch, "arrived_at", "message_id")
-    files.write.parquet(folder)
+    wanted = math.ceil(messages.count() / batches / MIN_REPLAYED_ROWS_PER_FILE)
+    files_per_batch = max(1, min(wanted, shuffle_partitions(messages)))
+    # The last key lets the copies of one message be cut across files.
+    order = ("arrived_at", "message_id", F.spark_partition_id())
+    messages.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
     return read_feed(spark, folder, files_per_batch)
 
 

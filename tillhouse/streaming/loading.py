@@ -7,12 +7,12 @@ from tillhouse.jobs.bronze import UNREADABLE_FILES, empty_workbooks
 from tillhouse.jobs.silver import SALE_MONTH, sale_month
 from tillhouse.plans.workbooks import unreadable_files, workbook_lines
 from tillhouse.schemas import LINE_SCHEMA, SALE_COLUMNS
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, spilled
 from tillhouse.session import side_by_side, small_table
 from tillhouse.sources import workbooks
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES, Table
-from tillhouse.sources.warehouse import Warehouse, spilled
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feed import FILES_PER_BATCH, new_sales, pickup
 from tillhouse.streaming.runner import KEPT, BatchReport, run_stream, stream_folder
 
