@@ -26,6 +26,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def with_checkpointed_plans(spark, monkeypatch) -> None:
+    """Lets `plan_of` also show the plans that a checkpoint has cut off."""
+    frame = type(spark.range(0))
+    cut = frame.checkpoint
+
+    def explain_and_cut(rows):
+        rows.explain("formatted")
+        return cut(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_cut)
+
+
 def test_cleaning_rules_and_column_choice_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(dashboard.sales_by_month(spark, data_dir))
     assert "GreaterThan(quantity,0)" in plan and "GreaterThan(price,0.0)" in plan
@@ -40,11 +53,20 @@ def test_sales_become_the_line_fact_without_a_shuffle(spark, data_dir, plan_of):
     assert ") Exchange" not in plan_of(fact)
 
 
+@pytest.mark.usefixtures("with_checkpointed_plans")
 def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(dashboard.top_products(spark, data_dir))
     assert "row_number(), 15, Partial" in plan_of(top_products_per_segment(spark, data_dir))
 
 
+@pytest.mark.usefixtures("with_checkpointed_plans")
+def test_scoring_never_gathers_the_customers_in_one_task(spark, data_dir, plan_of):
+    plans = plan_of(dashboard.segment_counts(spark, data_dir))
+    assert "rangepartitioning(column" in plans
+    for step in ("SinglePartition", "Window", "Cartesian", "NestedLoop", "Python"):
+        assert step not in plans
+
+
 def test_a_table_is_broadcast_only_while_it_is_measured_to_be_small(spark, configure, plan_of):
     configure(BROADCAST_SETTING, 100_000)
     configure("spark.sql.autoBroadcastJoinThreshold", 1)
