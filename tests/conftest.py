@@ -51,15 +51,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Sets session settings for the length of one test."""
-    changed = []
+    before = {}
 
     def set_for_test(key: str, value: object) -> None:
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield set_for_test
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

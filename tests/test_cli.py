@@ -56,3 +56,4 @@ def test_a_ready_made_query_runs_by_name(run, data_root):
 
 def test_an_expected_failure_is_one_clear_line(run):
     assert "silver.cleaned_transactions is missing" in run("gold", status=1)
+    assert "no folder of workbooks" in run("refresh", "nowhere", status=1)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated_rows
-from tillhouse.plans import rfm, segments
+from tillhouse.plans import rfm, segments, trends
 from tillhouse.queries import customers, sales
 
 
@@ -44,6 +44,23 @@ def test_sketched_buyers_and_orders_are_close(spark, data_dir):
         assert estimated[key][1:] == pytest.approx(counts, rel=0.05, abs=2)
 
 
+def test_sketched_counts_ignore_row_order_partitions_and_repeats(spark, configure):
+    lines = spark.range(0, 30_000, 1, 1).selectExpr(
+        "id AS customer_id", "string(id) AS invoice", "TIMESTAMP_NTZ '2024-01-10' AS invoicedate"
+    )
+    countries = lines.selectExpr("customer_id", "'Spain' AS country")
+
+    def estimates(rows) -> list:
+        sketches = trends.buyer_sketches(rows, countries)
+        return trends.distinct_buyers(sketches).drop("lines").collect()
+
+    configure("spark.sql.shuffle.partitions", 1)
+    expected = estimates(lines)
+    configure("spark.sql.shuffle.partitions", 5)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(estimates(lines.union(lines).orderBy(F.desc("invoice"))), expected)
+
+
 def test_best_sellers_are_complete_and_close(spark, data_dir):
     counting = "SELECT stockcode, count(*) FROM stated WHERE stockcode IS NOT NULL GROUP BY ALL"
     exact = dict(stated_rows("sales", data_dir, counting))

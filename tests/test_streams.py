@@ -80,11 +80,19 @@ def test_customer_measures_count_a_split_invoice_once(warehouse, deliver):
     deliver(job, {1: first, 2: Line(None, invoicedate=None, customer_id=2, country=None)})
     with crash_at(Folder, "write_note"):
         deliver(job, {1: first, 3: Line("A", invoicedate=day(1))})
-    deliver(job, {4: Line("B", invoicedate=day(2), country=None)})
+    reports = deliver(job, {4: Line("B", invoicedate=day(2), country=None)})
+    assert reports == [{"batch": 1, "read": 2}, {"batch": 2, "read": 1}]
     expected = [(1, day(3), 2, 3.0, "France"), (2, None, 0, 1.0, None)]
     assert_same_rows(KeyedTable(warehouse, totals.CUSTOMER_MEASURES).read(), expected)
 
 
+def test_a_batch_without_any_sale_changes_nothing(warehouse, deliver):
+    deliver(lapses.keep_lapse_alerts, {1: Line(invoicedate=day(0)), 2: Line(invoicedate=day(40))})
+    deliver(lapses.keep_lapse_alerts, {3: Line(customer_id=None)})
+    assert lapses.read_lapse_alerts(warehouse).collect() == [(1, day(0), day(30), day(40))]
+    assert deliver(loading.clean_feed)[1] == {"batch": 1, "read": 1, "kept": 0, "removed": 1}
+
+
 def test_a_late_line_corrects_a_past_day(warehouse, deliver):
     job = totals.keep_daily_country_sales
     deliver(job, {1: Line("A", invoicedate=day(0), country=None), 2: Line(invoicedate=day(4.5))})

@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.samples import HEADERS, LEDGER, Line, Xml, at, lines_frame, workbook
+from tests.samples import HEADERS, LEDGER, SHEET_SCHEMA, Line, Xml, at, lines_frame, workbook
 from tillhouse.jobs import bronze, silver
 from tillhouse.plans.workbooks import workbook_lines, workbook_manifest
 from tillhouse.queries import quality, streams
@@ -138,6 +138,15 @@ def test_further_columns_reach_silver_and_go_with_the_next_load(warehouse, tmp_p
     assert_same_rows(warehouse.read(RAW_LINES), lines_frame(warehouse.spark, LEDGER))
 
 
+def test_malformed_sheet_rows_are_quarantined_with_their_text(spark, warehouse):
+    rows = [(1, 1, ["Price", "Quantity"]), (1, 2, [" 3.75 ", "12.0"]), (1, 3, ["3,50", "12"])]
+    bronze.load_sheet_rows(warehouse, small_table(spark, rows, SHEET_SCHEMA))
+    (sound,) = warehouse.read(bronze.TYPED_SHEET_ROWS).collect()
+    (bad,) = warehouse.read(bronze.QUARANTINED_SHEET_ROWS).collect()
+    assert (sound.price, sound.quantity) == (3.75, 12)
+    assert (bad.price, bad.bad_columns, bad.original.price) == (None, "price", "3,50")
+
+
 def test_batch_stream_and_manifest_agree_on_the_sample_uploads(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     loaded = ingest_bronze(spark, data_dir).collect()

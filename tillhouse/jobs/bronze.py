@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConfigurationError
 from tillhouse.plans import sheets, workbooks
 from tillhouse.plans.workbooks import OTHER_CELLS
 from tillhouse.scratch import spilled
@@ -33,6 +34,8 @@ def ingest_workbooks(warehouse: Warehouse, source: str) -> dict[str, int]:
     Files that are no complete workbook are listed in `bronze.unreadable_files`.
     """
     spark = warehouse.spark
+    if not Folder(spark, source).exists():
+        raise ConfigurationError(f"there is no folder of workbooks at {source}")
     warehouse.create_layers()
     with spilled(unpack_workbooks(read_workbook_files(spark, source))) as rows:
 

@@ -32,6 +32,7 @@ def backfill_snapshots(
     """Store the month-end snapshots that `gold.rfm_history` lacks, and those to `redo`.
 
     Many months are scored together, and a stop loses one pass at most. Returns the dates written.
+    A month that was stored before all its sales were in changes only when it is redone.
     """
     history = CustomerHistory(sales)
     if unknown := sorted(set(redo) - set(history.dates)):

@@ -181,12 +181,22 @@ def distinct_buyers(sketches: DataFrame, periods: Column | None = None) -> DataF
         .groupBy("country", "period")
         .agg(
             F.sum("lines").alias("lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders"),
+            _merged_estimate("customers").alias("customers"),
+            _merged_estimate("orders").alias("orders"),
         )
     )
 
 
+def _merged_estimate(sketches: str) -> Column:
+    """Aggregate: the distinct count of all sketches together.
+
+    A sketch prefers a running estimate that depends on the order of its rows. Merging it with
+    itself discards that, leaving the estimate from its registers, which doesn't.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _periods(month: str) -> Column:
     return F.array(period_label(month), quarter_label(month), year_label(month), F.lit(ALL))
 

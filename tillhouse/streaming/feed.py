@@ -10,6 +10,7 @@ from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.schemas import FEED_SCHEMA
 from tillhouse.scratch import scratch_path
+from tillhouse.streaming.runner import READ
 
 FILES_PER_BATCH = 1_000
 MIN_REPLAYED_ROWS_PER_FILE = 50_000
@@ -19,7 +20,8 @@ def read_feed(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The messages in a folder, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).options(**pickup(files_per_batch)).parquet(folder)
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**pickup(files_per_batch))
+    return reader.parquet(folder).observe(READ, F.count("*"))
 
 
 def pickup(files_per_batch: int) -> dict[str, object]:

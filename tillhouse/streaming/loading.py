@@ -14,7 +14,7 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feed import FILES_PER_BATCH, new_sales, pickup
-from tillhouse.streaming.runner import KEPT, BatchReport, run_stream, stream_folder
+from tillhouse.streaming.runner import KEPT, READ, BatchReport, run_stream, stream_folder
 
 
 def ingest_workbooks(
@@ -31,9 +31,8 @@ def ingest_workbooks(
     """
     reader = warehouse.spark.readStream.format("binaryFile").schema(workbooks.FILE_SCHEMA)
     files = reader.load(source, **workbooks.FILE_OPTIONS, **pickup(files_per_batch))
-    reports = run_stream(
-        warehouse, RAW_LINES.name, workbooks.named_files(files), _store_workbooks, every
-    )
+    files = workbooks.named_files(files).observe(READ, F.count("*"))
+    reports = run_stream(warehouse, RAW_LINES.name, files, _store_workbooks, every)
     if not warehouse.folder(RAW_LINES).exists():
         no_lines = small_table(warehouse.spark, [], f"{LINE_SCHEMA}, workbook_id bigint")
         warehouse.replace(RAW_LINES, no_lines)

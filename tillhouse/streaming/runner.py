@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.scratch import is_single_process
 from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-KEPT = "kept"
+READ, KEPT = "read", "kept"
 REPORT_SECONDS = 5
 REPORTS_RETURNED = 1_000
 
@@ -51,7 +52,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    with _defaults(warehouse.spark, STATE_SETTINGS):
+    with _defaults(warehouse.spark, _state_settings(warehouse.spark)):
         query = writer.start(checkpointLocation=(stream_folder(warehouse, name) / "progress").path)
     reports: deque[BatchReport] = deque(maxlen=REPORTS_RETURNED)
     try:
@@ -68,14 +69,24 @@ def run_stream(
 
 
 def _batch_reports(query: StreamingQuery) -> Iterator[BatchReport]:
-    """Rows read per recent batch, and kept and removed too if the stream observes `KEPT`."""
+    """Per recent batch, the counts that the stream observes: `READ` and perhaps `KEPT`.
+
+    Spark's own input count is of rows scanned, which doubles when a stream has two branches.
+    """
     for progress in query.recentProgress:
-        if "addBatch" in progress.durationMs:
-            report = {"batch": progress.batchId, "read": progress.numInputRows}
-            if KEPT in progress.observedMetrics:
-                kept = progress.observedMetrics[KEPT][0]
-                report |= {"kept": kept, "removed": progress.numInputRows - kept}
-            yield report
+        counts = {name: row[0] for name, row in progress.observedMetrics.items()}
+        if KEPT in counts:
+            counts["removed"] = counts[READ] - counts[KEPT]
+        if counts:
+            yield {"batch": progress.batchId, **counts}
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_process(spark):
+        return STATE_SETTINGS
+    # Each shuffle partition is a store of its own; Spark's default of 200 swamps one machine.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
 
 
 @contextmanager
