@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from tillhouse.operators.joins import BROADCAST_SETTING
 from tillhouse.sources.warehouse import Warehouse
 
+AS_IF_LARGE = {
+    BROADCAST_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -68,6 +74,5 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_large(configure) -> None:
     """No table is small enough to broadcast, and no shuffle is merged into one partition."""
-    configure(BROADCAST_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 import pytest
 
-from tests.samples import Line, message, write_ledger_workbook, write_rows
+from tests.samples import LEDGER, Line, message, write_ledger_workbook, write_rows
 from tillhouse import cli
-from tillhouse.schemas import FEED_SCHEMA
+from tillhouse.schemas import FEED_SCHEMA, LINE_SCHEMA
 
 
 @pytest.fixture
@@ -42,8 +42,8 @@ def test_stages_run_alone_and_build_on_each_other(run, tmp_path):
 
 @pytest.mark.parametrize("model", cli.TRAINERS)
 def test_models_cope_with_a_tiny_ledger(spark, run, tmp_path, model):
-    run("bronze", write_ledger_workbook(tmp_path / "in"))
-    run("silver")
+    write_rows(tmp_path / "lines.parquet", LEDGER, LINE_SCHEMA)
+    run("silver", "--lines", tmp_path / "lines.parquet")
     run("train", model)
     run("predict", model, "--output", tmp_path / "predicted")
     predicted = spark.read.parquet(str(tmp_path / "predicted"))

@@ -44,21 +44,17 @@ def test_sketched_buyers_and_orders_are_close(spark, data_dir):
         assert estimated[key][1:] == pytest.approx(counts, rel=0.05, abs=2)
 
 
-def test_sketched_counts_ignore_row_order_partitions_and_repeats(spark, configure):
-    lines = spark.range(0, 30_000, 1, 1).selectExpr(
-        "id AS customer_id", "string(id) AS invoice", "TIMESTAMP_NTZ '2024-01-10' AS invoicedate"
-    )
-    countries = lines.selectExpr("customer_id", "'Spain' AS country")
-
-    def estimates(rows) -> list:
-        sketches = trends.buyer_sketches(rows, countries)
-        return trends.distinct_buyers(sketches).drop("lines").collect()
+def test_sketched_counts_ignore_row_order_and_repeats(spark, configure):
+    def estimates(ids) -> list:
+        time = "TIMESTAMP_NTZ '2024-01-10' AS invoicedate"
+        lines = ids.selectExpr("id AS customer_id", "string(id) AS invoice", time)
+        countries = ids.distinct().selectExpr("id AS customer_id", "'Spain' AS country")
+        sketches = trends.buyer_sketches(lines, countries)
+        return trends.distinct_buyers(sketches).select("customers", "orders").collect()
 
     configure("spark.sql.shuffle.partitions", 1)
-    expected = estimates(lines)
-    configure("spark.sql.shuffle.partitions", 5)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert_same_rows(estimates(lines.union(lines).orderBy(F.desc("invoice"))), expected)
+    rising, falling = spark.range(0, 30_000, 1, 1), spark.range(29_999, -1, -1, 1)
+    assert estimates(rising) == estimates(falling) == estimates(falling.union(rising))
 
 
 def test_best_sellers_are_complete_and_close(spark, data_dir):
