@@ -19,3 +19,7 @@ class TiedQuintilesError(TillhouseError):
 
 class ConfigurationError(TillhouseError):
     """A setting or argument is missing or cannot work on this cluster."""
+
+
+class NotConvergedError(TillhouseError):
+    """A model's fit did not settle, so it was not stored."""

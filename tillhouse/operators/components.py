@@ -5,8 +5,11 @@ logarithm of a chain's length, and no step gathers a node's neighbours in one pl
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from tillhouse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+BATCHES_PER_BLOCK = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a two-column table of links, each `node` with the smallest node it reaches, as `root`.
@@ -23,30 +28,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row, and neither have nodes linked only to themselves.
     """
     edges = links.toDF("node", "root").where("node <> root")
-    edges = checkpoint(edges.mapInArrow(_contract_partition, edges.schema))
+    edges = checkpoint(edges.mapInArrow(_contract_blocks, edges.schema))
     while not _forms_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 
-def _contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse whatever is connected within one partition, which saves most of the passes."""
-    parents, schema = {}, None
-
-    def root_of(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
-            smaller, larger = sorted(map(root_of, ends))
-            if smaller != larger:
-                parents[larger] = smaller
-    if parents:
-        yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
+def _contract_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse whatever is connected within a bounded block of links, which saves most passes."""
+    for block in batched(batches, BATCHES_PER_BLOCK):
+        edges = pa.Table.from_batches(block)
+        nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
+        ends = np.array([pc.index_in(side, nodes).to_numpy() for side in edges.columns])
+        roots = _smallest_reached(ends, len(nodes))
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(moved), nodes.take(roots[moved])], schema=edges.schema)
+
+
+def _smallest_reached(ends: np.ndarray, count: int) -> np.ndarray:
+    """Hook every tree onto its smallest neighbour and flatten the trees, until no link is open."""
+    roots = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        ends = roots[ends]
+    return roots
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillhouse.scratch import checkpoint_with
+from tillhouse.scratch import checkpoint, checkpoint_with
 
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 BROADCAST_BYTES = 256 * 1024 * 1024
@@ -22,19 +23,35 @@ class Lookup:
 
     The table is computed once and measured on the way. If it is small it is broadcast. If not,
     the join shuffles, and the busiest keys are salted so that no task gets all rows of a key.
+
+    A `stored` table is a plain scan of files that stay as they are, and is not copied. A `large`
+    one is known to grow like the rows themselves, and is neither measured nor broadcast.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(
+        self, table: DataFrame, on: str | Sequence[str], stored: bool = False, large: bool = False
+    ):
         self.keys = [on] if isinstance(on, str) else list(on)
-        self.table, measured = checkpoint_with(table, size=F.sum(_row_bytes(table)))
+        size = F.sum(_row_bytes(table))
+        if large:
+            self.table, measured = table if stored else checkpoint(table), {"size": math.inf}
+        elif stored:
+            self.table, measured = table, table.agg(size.alias("size")).first()
+        else:
+            self.table, measured = checkpoint_with(table, size=size)
         self.is_empty = not measured["size"]
         self.is_small = self.is_empty or measured["size"] <= _broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined to the table; `how` is inner, left, left_semi or left_anti."""
+    def join(
+        self, rows: DataFrame, how: str = "inner", skewed_as: DataFrame | None = None
+    ) -> DataFrame:
+        """`rows` joined to the table; `how` is inner, left, left_semi or left_anti.
+
+        Where `rows` are costly to compute, `skewed_as` is a scan to sample for busy keys instead.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(_hot_keys(rows, self.keys))
+        hot = F.broadcast(_hot_keys(rows if skewed_as is None else skewed_as, self.keys))
         salts = F.coalesce("_salts", F.lit(1))
         # Unlike a random number, a row's partition is the same when its task is run again.
         partition = F.spark_partition_id()
@@ -47,10 +64,14 @@ class Lookup:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that is used once; see `Lookup`."""
-    return Lookup(table, on).join(rows, how)
+    return Lookup(table, on).join(rows, how, skewed_as)
 
 
 def tiled_join(
@@ -113,7 +134,7 @@ def _row_bytes(table: DataFrame) -> Column:
     """A generous estimate of the memory that a row takes."""
     size = F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             size += F.coalesce(F.octet_length(F.to_json(field.name)) * 4, F.lit(0))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -63,10 +63,16 @@ def spill(rows: DataFrame) -> DataFrame:
 @contextmanager
 def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """A `spill` that is removed at the end of the `with` block."""
-    spark = rows.sparkSession
+    with workspace(rows.sparkSession) as store:
+        yield store(rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `spill`, whose tables are all removed at the end of the block."""
     folder = WorkFolder(Folder(spark, shared_folder(spark)), "spill")
     try:
-        yield _written(rows, folder.path)
+        yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
     finally:
         folder.discard()
 
