@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.operators.joins import lookup
+
 
 def text_of(column: str) -> Column:
     """A column as text that is never null. Bytes that aren't UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that stand for a row's text. Unlike ids, they can't be null or misleading."""
+    return F.unhex(F.md5(text_of("text")))
+
+
 def per_batch(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that gives whole Arrow batches of its arguments to `function`."""
 
@@ -52,3 +59,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     packed = rows.withColumn(name, struct)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def with_findings(
+    documents: DataFrame, findings: DataFrame, **results: Callable[[Column], Column]
+) -> DataFrame:
+    """Add `results`, each a function of what `findings` says about the `digest` of a row's text.
+
+    They get the other columns of `findings` as a struct, which is null for a text not listed.
+    """
+    key, found = private_name("digest"), private_name("found")
+    table = findings.select("digest", F.struct(*findings.drop("digest").columns)).toDF(key, found)
+    joined = lookup(documents.withColumn(key, text_digest()), table, key, "left")
+    added = {name: result(F.col(found)) for name, result in results.items()}
+    return joined.withColumns(added).drop(key, found)
