@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import quality_rules
 from tillhouse.llm.bpe import Tokenizer
+from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.html_content import extract_main_text
 from tillhouse.llm.language import UNDETERMINED, fit_dictionaries, identify_language
+from tillhouse.llm.near_duplicates import label_near_duplicates
 from tillhouse.llm.pii import PLAIN_KINDS, find_personal_data
 from tillhouse.llm.quality_classifier import fit_quality_model, score_quality
 from tillhouse.llm.sampling import in_fold
+from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillhouse.llm.urls import UrlRule, judge_urls
 from tillhouse.sources.inputs import read_input
 
@@ -64,6 +67,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that the class keeps."""
+    labelled = label_near_duplicates(read_input(spark, data_dir, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+    return labelled.select("doc_id", "class_id", "class_size", kept)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four plain kinds."""
 
@@ -115,6 +125,20 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that has not seen a quarter of the labels."""
+    documents, held_out = read_input(spark, data_dir, "documents"), in_fold(4, 2)
+    model = fit_toxicity_model(documents, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _predictions(score_toxicity(documents, model), held_out)
+
+
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which of them most closely."""
+    tables = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = flag_contamination(*tables)
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
