@@ -9,13 +9,16 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.operators.joins import lookup
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 
 def text_of(column: str) -> Column:
     """A column as text that is never null. Bytes that aren't UTF-8 become U+FFFD."""
@@ -28,7 +31,14 @@ def text_digest() -> Column:
 
 
 def per_batch(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that gives whole Arrow batches of its arguments to `function`."""
+    """A column function that gives whole Arrow batches of its arguments to `function`.
+
+    Spark's default batch suits narrow rows. Of documents it would take hundreds of megabytes in
+    each worker, so a session that has no limit of its own is given `BATCH_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)

@@ -28,7 +28,7 @@ from tillhouse.llm.columns import (
     with_findings,
 )
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import Lookup, lookup, tiled_join
+from tillhouse.operators.joins import Lookup, lookup, recorded_among, tiled_join
 from tillhouse.scratch import checkpoint, workspace
 from tillhouse.session import side_by_side
 
@@ -149,7 +149,10 @@ def _pairs_with_leaders(members: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, sequences: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of `node` and `other` that are linked."""
+    """The pairs of `node` and `other` that are linked.
+
+    They are stored before their components are sought, so that no task needs two Python workers.
+    """
 
     def are_linked(*sides: pa.ListScalar) -> bool:
         first, second = (side.values.to_numpy().view(np.uint64) for side in sides)
@@ -160,9 +163,9 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, matching: Matching) -> Data
     verify = per_batch(lambda *sides: pa.array(map(are_linked, *sides), pa.bool_()), "boolean")
     filled = pairs
     for end in pairs.columns:
-        table = Lookup(sequences.toDF(end, f"{end}_shingles"), end, stored=True, large=True)
-        filled = table.join(filled, skewed_as=pairs)
-    return filled.where(verify("node_shingles", "other_shingles")).select(*pairs.columns)
+        needed = recorded_among(sequences.toDF(end, f"{end}_shingles"), pairs, end)
+        filled = Lookup(needed, end, stored=True, large=True).join(filled, skewed_as=pairs)
+    return checkpoint(filled.where(verify("node_shingles", "other_shingles")).select(pairs.columns))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
