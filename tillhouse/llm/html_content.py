@@ -43,8 +43,10 @@ def main_text(html: str, kernel: np.ndarray) -> str:
     if not prose.any():
         return ""
     ratios = prose / np.maximum([line.tags for line in lines], 1)
-    smoothed = np.convolve(ratios, kernel)[len(kernel) // 2 :][: len(lines)]
-    is_content = smoothed >= two_means_threshold(smoothed)
+    smoothed = np.convolve(ratios, kernel / kernel.sum())[len(kernel) // 2 :][: len(lines)]
+    # Smoothing may sink a lone long line, but not lift the scraps that border on an article.
+    density = np.minimum(smoothed, ratios)
+    is_content = density >= two_means_threshold(density)
     kept = eligible & _content_region(page, prose * is_content) & ~_in_link_lists(lines)
     kept[_headline(lines, eligible, kept)] = True
     return "\n".join(lines[index].text for index in np.flatnonzero(kept))
