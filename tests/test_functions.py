@@ -79,6 +79,13 @@ def test_sums_lose_nothing_to_floating_point(spark):
     assert evaluate(spark, money.money_sum("x"), [], "x double") == [0.0]
 
 
+@pytest.mark.parametrize("amount", ["double('inf')", "1e29", "-1e40"])
+def test_an_amount_out_of_range_is_a_clear_error(spark, amount):
+    rows = spark.sql(f"SELECT explode(array(1D, {amount})) AS x")
+    with pytest.raises(Exception, match="too large to be summed exactly"):
+        rows.agg(money.money_sum("x")).collect()
+
+
 def test_elapsed_days_count_whole_periods_across_clock_changes(spark):
     spans = [
         (at("2024-01-01 23:00"), at("2024-01-02 01:00")),

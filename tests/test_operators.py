@@ -68,6 +68,19 @@ def test_stored_rows_keep_their_numbers_however_files_are_split(spark, tmp_path,
     assert sorted(whole.values()) == list(range(1, 20_001))
 
 
+def test_filtered_rows_are_numbered_however_files_are_split(spark, tmp_path, configure):
+    path = str(tmp_path / "rows")
+    spark.range(0, 30_000, 1, 3).write.option("parquet.block.size", 4_096).parquet(path)
+    scan = spark.read.parquet(path).where("id % 3 = 0 AND id > 1000")
+    for split_bytes in (10_000, 10**8):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        numbered = ordering.number_scanned_rows(scan, "number")
+        assert sorted(row.number for row in numbered.collect()) == list(range(1, 9_667))
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    with pytest.raises(Exception, match="changed while rows were numbered"):
+        numbered.select("number").collect()
+
+
 def test_ranks_and_running_sums_within_groups(spark, skewed):
     expected = []
     for kind in {row[0] for row in skewed}:

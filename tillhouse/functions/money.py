@@ -12,6 +12,8 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(38,4)"
 BILLION = 1_000_000_000
+# The largest amount whose billions fit a long.
+MAX_AMOUNT = 9e27
 
 
 def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price") -> Column:
@@ -19,9 +21,9 @@ def line_total(quantity: ColumnOrName = "quantity", price: ColumnOrName = "price
     return as_column(quantity) * as_column(price)
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """A double as a decimal, rounded half up to four places."""
-    return as_column(amount).cast(MONEY)
+def exact(amount: str) -> Column:
+    """A double as a decimal, rounded half up to four places. Beyond `MAX_AMOUNT` the job fails."""
+    return F.expr(_as_decimal(amount))
 
 
 def exact_sum(amount: str) -> Column:
@@ -31,7 +33,7 @@ def exact_sum(amount: str) -> Column:
     as integers instead: its billions, and the ten-thousandths that remain, in two parts that leave
     room for trillions of rows. Only huge amounts and near ties go through the cast.
     """
-    scaled, decimal = f"{amount} * 10000", f"CAST({amount} AS {MONEY})"
+    scaled, decimal = f"{amount} * 10000", _as_decimal(amount)
     rest = f"mod({decimal}, {BILLION})"
     is_clear_cut = f"abs({amount}) < {BILLION} AND abs({scaled} - rint({scaled})) < 0.25"
     ticks = f"if({is_clear_cut}, bigint(rint({scaled})), bigint({rest} * 10000))"
@@ -56,3 +58,9 @@ def money_sum(amount: str) -> Column:
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` over `whole` in floating point; null when the whole is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def _as_decimal(amount: str) -> str:
+    """A bare cast would turn infinity into null, which a sum then skips."""
+    error = f"raise_error(concat('the amount ', {amount}, ' is too large to be summed exactly'))"
+    return f"CAST(if(abs({amount}) > {MAX_AMOUNT}D, {error}, {amount}) AS {MONEY})"

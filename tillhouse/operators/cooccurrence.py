@@ -53,9 +53,11 @@ def frequent_pairs(
         items = items.withColumn("spared", F.array())
     else:
         in_long = lookup(long_sizes.join(members), items, "item", "left_semi")
-        in_long = _mark_spared(in_long, min(min_count - 1, MAX_SPARED_BASKETS))
-        spared = in_long.where("spares").groupBy("item").agg(F.collect_list("basket"))
-        items = items.join(spared.toDF("item", "spared"), "item", "left")
+        in_long = checkpoint(in_long)
+        spared = Lookup(_longest_baskets(in_long, min(min_count - 1, MAX_SPARED_BASKETS)), "item")
+        spares = F.coalesce(F.array_contains("spared", F.col("basket")), F.lit(False))
+        in_long = spared.join(in_long, "left").withColumn("spares", spares).drop("spared")
+        items = items.join(spared.table, "item", "left")
         items = items.withColumn("spared", F.coalesce("spared", F.array()))
 
     # A partner is let out once seen `needed` times. One part of several must let out all.
@@ -69,10 +71,11 @@ def frequent_pairs(
     return _named_pairs(_count_stripes(stripes), items).where(F.col("together") >= min_count)
 
 
-def _mark_spared(members: DataFrame, per_item: int) -> DataFrame:
-    """Add `spares`. An item is in few long baskets: at most one per `LONG_BASKET` input rows."""
-    longest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    return checkpoint(members.withColumn("spares", F.row_number().over(longest_first) <= per_item))
+def _longest_baskets(members: DataFrame, per_item: int) -> DataFrame:
+    """Each item's `spared` baskets. Spark cuts to the rank before the shuffle, too."""
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    longest = members.withColumn("rank", rank).where(F.col("rank") <= per_item)
+    return longest.groupBy("item").agg(F.collect_list("basket").alias("spared"))
 
 
 def _short_stripes(entries: DataFrame) -> DataFrame:

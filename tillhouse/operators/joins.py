@@ -74,6 +74,12 @@ def lookup(
     return Lookup(table, on).join(rows, how, skewed_as)
 
 
+def recorded_among(history: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The part of a long `history` with the keys of `rows`. For few rows it is only scanned."""
+    keys = [on] if isinstance(on, str) else on
+    return lookup(history, rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, sizes: DataFrame, on: Sequence[str], tile_size: int = 1_024
 ) -> DataFrame:

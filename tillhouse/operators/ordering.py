@@ -6,19 +6,22 @@ and let every block learn from the summaries how much comes before it. Range bou
 so the blocks are checkpointed: the summaries and the rows must see the same cut.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint_with
+from tillhouse.session import small_table
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 SLOT_BITS = 33
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class Neighbours(NamedTuple):
@@ -32,7 +35,37 @@ def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), after: int = 0
 ) -> DataFrame:
     """Add `name`, counting from `after` + 1 without gaps. Without an order nothing is shuffled."""
-    return _numbered(rows, name, order_by, after)[0]
+    placed, blocks = _place_and_count(rows, order_by)
+    shifts = [(block, start - (block << SLOT_BITS)) for block, start in blocks.starts.items()]
+    number = F.col("_slot") + after + 1
+    if any(shift for _, shift in shifts):
+        # One row per partition bounds the broadcast.
+        table = small_table(rows.sparkSession, shifts, "_block int, _shift bigint")
+        placed, number = placed.join(F.broadcast(table), "_block"), number + F.col("_shift")
+    return placed.withColumn(name, number).drop("_block", "_slot", "_shift")
+
+
+def number_scanned_rows(scan: DataFrame, name: str) -> DataFrame:
+    """Add `name`, counting from 1 without gaps, to a Parquet scan with any filters on it.
+
+    A narrow first scan counts the rows that each task keeps, so no row is shuffled or copied.
+    Both scans must cut the files alike: the number of splits, which would follow the number of
+    executors, is pinned for the session, and a split that wasn't counted fails the job.
+    """
+    spark, split = scan.sparkSession, ["_block", "_file", "_start", "_length"]
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    fields = (F.col(f"_metadata.file_{field}") for field in ("path", "block_start", "block_length"))
+    placed = scan.withColumns(dict(zip(split, [F.spark_partition_id(), *fields], strict=True)))
+    earlier_blocks = Window.orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0)) + 1
+    firsts = placed.groupBy(*split).count().select(*split, first.alias("_first"))
+
+    slot = F.monotonically_increasing_id().bitwiseAND((1 << SLOT_BITS) - 1)
+    joined = lookup(placed.withColumn("_slot", slot), firsts, split, "left")
+    uncounted = F.raise_error("the settings that split files changed while rows were numbered")
+    number = F.coalesce("_first", uncounted) + F.col("_slot")
+    return joined.withColumn(name, number).drop(*split, "_slot", "_first")
 
 
 def number_stored_rows(table: DataFrame, name: str) -> DataFrame:
@@ -62,7 +95,7 @@ def rank_rows(
 
     With `summing`, also add that column's `running` sum, the row included, and the group's `total`.
     """
-    placed = _place(rows, [*within, *order_by])
+    placed, _ = _place(rows, [*within, *order_by])
     added = {
         "rank": F.col("_rows_before") + F.col("_slot") - F.col("_first_slot") + 1,
         "group_size": F.col("_rows_total"),
@@ -75,27 +108,39 @@ def rank_rows(
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], key: str, parts: int
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    parts: int,
+    discrete: Sequence[str] = (),
+    keyless: Sequence[str] = (),
 ) -> dict[str, list[Neighbours]]:
     """For each numeric column, the rows on either side of the quantiles 0, 1/`parts`, … 1.
 
     Among n sorted rows, quantile k lies at zero-based position k·(n-1)/parts. Equal values are
     ordered by the unique `key`. All columns share one sort, and only the wanted rows are fetched.
+
+    `discrete` columns have few values, which a histogram finds, so only the rows tied at a
+    quantile are sorted. Those that are also `keyless` aren't sorted at all, and get a null key.
     """
     values = rows.unpivot([key], list(columns), "column", "value")
-    numbered, total = _numbered(values, "position", ["column", "value", key], after=-1)
-    count = total // len(columns)
-    steps = range(parts + 1) if count else ()
-    spots = [divmod(step * (count - 1), parts) for step in steps]
-    wanted = {
-        column: [(index * count + at, index * count + at + bool(rest)) for at, rest in spots]
-        for index, column in enumerate(sorted(columns))
-    }
-    listed = ", ".join(f"{low}, {high}" for pairs in wanted.values() for low, high in pairs)
-    picked = numbered.where(f"position IN ({listed or 'NULL'})")
-    found = dict(picked.select("position", F.struct("value", key)).collect())
+    values = values.withColumn("bin", F.when(F.col("column").isin(*discrete), F.col("value")))
+    tallies = sorted(values.groupBy("column", "bin").count().collect())
+    wanted = {}
+    for column in columns:
+        bins = _Stretches({row.bin: row["count"] for row in tallies if row.column == column})
+        spots = (divmod(step * (bins.total - 1), parts) for step in range(parts + 1) if bins.total)
+        wanted[column] = [(bins.locate(at), bins.locate(at + bool(rest))) for at, rest in spots]
+
+    keyed = set(columns) - set(keyless)
+    sought = {(column, *spot) for column in keyed for pair in wanted[column] for spot in pair}
+    found = _rows_in_bins(values, tallies, sought, key) if sought else {}
+
+    def row_at(column: str, value: Any, index: int) -> Row:
+        return found.get((column, value, index), Row("value", key)(value, None))
+
     return {
-        column: [Neighbours(found[low], found[high]) for low, high in pairs]
+        column: [Neighbours(row_at(column, *low), row_at(column, *high)) for low, high in pairs]
         for column, pairs in wanted.items()
     }
 
@@ -113,7 +158,7 @@ def quantile_neighbours(
     as structs `low` and `high`, and the `fraction` of the way between them. End `order_by` with a
     nearly unique column, so that a run of equal values can be cut across blocks.
     """
-    placed = _place(rows.select(*within, *order_by), [*within, *order_by])
+    placed, _ = _place(rows.select(*within, *order_by), [*within, *order_by])
     wanted = (
         _block_summaries(placed, within)
         .withColumn("step", F.explode(F.lit(list(steps))))
@@ -140,24 +185,56 @@ def interpolated(field: str) -> Column:
     return low + (high - low) * F.col("fraction")
 
 
-def _numbered(
-    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], after: int
-) -> tuple[DataFrame, int]:
-    """The numbered rows and their count. One size per partition is collected."""
-    placed = _place(rows, order_by)
-    sizes = dict(placed.groupBy("_block").count().collect())
-    blocks = range(max(sizes, default=0))
-    firsts = accumulate((sizes.get(block, 0) for block in blocks), initial=after + 1)
-    first_of_block = f"array({', '.join(f'{first}L' for first in firsts)})[_block]"
-    number = F.expr(f"{first_of_block} + (_slot & {(1 << SLOT_BITS) - 1})")
-    return placed.withColumn(name, number).drop("_block", "_slot"), sum(sizes.values())
+class _Stretches:
+    """Named stretches of rows that lie end to end, in the order given."""
 
+    def __init__(self, sizes: Mapping[Any, int]):
+        *starts, self.total = accumulate(sizes.values(), initial=0)
+        self.starts = dict(zip(sizes, starts, strict=True))
 
-def _place(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Fix every row's `_block`, and its `_slot`: unique, in order, and gap-free within a block."""
+    def locate(self, position: int) -> tuple[Any, int]:
+        """The stretch that holds a position, and the index within it."""
+        name = list(self.starts)[bisect_right(list(self.starts.values()), position) - 1]
+        return name, position - self.starts[name]
+
+
+def _rows_in_bins(
+    values: DataFrame, tallies: Iterable[Row], sought: set[tuple], key: str
+) -> dict[tuple, Row]:
+    """The `value` and key at each sought (column, bin, index), from a sort of only those bins."""
+    chosen = {(column, value) for column, value, _ in sought}
+    bins = _Stretches({row[:2]: row["count"] for row in tallies if row[:2] in chosen})
+    tests = (f"column = '{c}'" + ("" if v is None else f" AND bin = {v}") for c, v in chosen)
+    values = values.where(" OR ".join(tests)).drop("bin")
+    placed, blocks = _place_and_count(values, ["column", "value", key])
+    slots = {}
+    for spot in sought:
+        block, index = blocks.locate(bins.starts[spot[:2]] + spot[2])
+        slots[(block << SLOT_BITS) + index] = spot
+    picked = placed.where(f"_slot IN ({', '.join(map(str, slots))})")
+    return {slots[at]: row for at, row in picked.select("_slot", F.struct("value", key)).collect()}
+
+
+def _place_and_count(
+    rows: DataFrame, order_by: Sequence[ColumnOrName]
+) -> tuple[DataFrame, _Stretches]:
+    """The placed rows and their blocks. One size per partition is collected."""
+    placed, last_slot = _place(rows, order_by)
+    if not last_slot >> SLOT_BITS:
+        return placed, _Stretches({0: last_slot + 1})
+    return placed, _Stretches(dict(sorted(placed.groupBy("_block").count().collect())))
+
+
+def _place(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """Fix every row's `_block`, and its `_slot`: unique, in order, and gap-free within a block.
+
+    Also returns the last slot.
+    """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    placed = checkpoint(ordered.withColumn("_slot", F.monotonically_increasing_id()))
-    return placed.withColumn("_block", F.shiftright("_slot", SLOT_BITS).cast("int"))
+    slotted = ordered.withColumn("_slot", F.monotonically_increasing_id())
+    placed, seen = checkpoint_with(slotted, last=F.max("_slot"))
+    block = F.shiftright("_slot", SLOT_BITS).cast("int")
+    return placed.withColumn("_block", block), seen["last"] or 0
 
 
 def _block_summaries(

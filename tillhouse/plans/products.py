@@ -19,7 +19,8 @@ WORDING_ONE_IN = 10
 
 def coded(sales: DataFrame) -> DataFrame:
     """The lines that have a stock code, with that column named `stock_code`."""
-    return sales.where("stockcode IS NOT NULL").withColumnRenamed("stockcode", "stock_code")
+    lines = sales.where("stockcode IS NOT NULL").drop("stock_code")
+    return lines.withColumnRenamed("stockcode", "stock_code")
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:

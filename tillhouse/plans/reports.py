@@ -83,7 +83,7 @@ def sales_by_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
         exact_sum("line_total").alias("value")
     )
     return (
-        lookup(invoices, customers, "customer_id")
+        lookup(invoices, customers, "customer_id", skewed_as=lines)
         .groupBy("country")
         .agg(
             to_money(F.sum("value")).alias("revenue"),

@@ -62,14 +62,15 @@ def rfm_measures(sales: DataFrame) -> DataFrame:
     return measures_from_totals(customer_totals(invoice_totals(sales)))
 
 
-def score_customers(measures: DataFrame) -> DataFrame:
+def score_customers(measures: DataFrame, allow_ties: bool = False) -> DataFrame:
     """Add the three scores, `rfm_score` and `segment`, by exact quintiles of all customers.
 
     Frequency ties are broken by customer id. Raises `TiedQuintilesError` if two edges of recency
-    or of monetary value coincide, since five groups cannot be formed then.
+    or of monetary value coincide, since five groups cannot be formed then, unless `allow_ties`.
     """
-    edges = exact_quantiles(measures, MEASURES, "customer_id", PARTS)
-    for measure in ("recency", "monetary"):
+    discrete = ("recency", "frequency")
+    edges = exact_quantiles(measures, MEASURES, "customer_id", PARTS, discrete, keyless=["recency"])
+    for measure in () if allow_ties else ("recency", "monetary"):
         for step, (lower, upper) in enumerate(pairwise(edges[measure])):
             if lower.low.value == upper.high.value:
                 raise TiedQuintilesError(

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_date, calendar_parts
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.labels import most_frequent
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_rows, number_scanned_rows
 from tillhouse.plans.cleaning import dated
 from tillhouse.plans.rfm import MEASURES, SCORES
+from tillhouse.scratch import checkpoint
+from tillhouse.session import side_by_side
 
 # What the gold layer calls the silver columns that it renames.
 GOLD_NAMES = {
@@ -101,7 +103,8 @@ def dim_date(sales: DataFrame, run_date: date) -> DataFrame:
 
 def with_product_id(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the `product_id` of each line's `stock_code`; null if the dimension lacks it."""
-    return lookup(lines, products.select("stock_code", "product_id"), "stock_code", "left")
+    ids = Lookup(products.select("stock_code", "product_id"), "stock_code", stored=True)
+    return ids.join(lines, "left")
 
 
 def with_date_id(lines: DataFrame, dates: DataFrame) -> DataFrame:
@@ -116,10 +119,18 @@ def order_lines(sales: DataFrame, products: DataFrame, dates: DataFrame, *keep:
     return keyed.select(*keep, *ORDER_LINE_COLUMNS)
 
 
-def fact_order_line(sales: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per sale, with its dimension keys and an id from 1 in no particular order."""
-    numbered = number_rows(order_lines(sales, products, dates), "order_line_id")
-    return numbered.select("order_line_id", *ORDER_LINE_COLUMNS)
+def fact_order_line(sales: DataFrame, run_date: date) -> DataFrame:
+    """One row per sale, with its dimension keys and an id from 1 in no particular order.
+
+    `sales` must come straight from a Parquet scan.
+    """
+    products, dates, numbered = side_by_side(
+        sales.sparkSession,
+        lambda: dim_product(sales),
+        lambda: checkpoint(dim_date(sales, run_date)),
+        lambda: number_scanned_rows(sales, "order_line_id"),
+    )
+    return order_lines(numbered, products, dates, "order_line_id")
 
 
 def with_snapshot_id(rows: DataFrame, dates: DataFrame, run_date: date) -> DataFrame:

@@ -39,7 +39,7 @@ def sales_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("units"), exact_sum("total_price").alias("value"))
     )
     traits = customers.select("customer_id", "country", "segment")
-    orders = spill(lookup(orders, traits, "customer_id"))
+    orders = spill(lookup(orders, traits, "customer_id", skewed_as=sales))
 
     invoices = orders.where("invoice IS NOT NULL").select("invoice", *cell)
     straddling = Lookup(invoices.groupBy("invoice").count().where("count > 1"), "invoice")
@@ -107,8 +107,8 @@ def daily_sales_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def baskets(sales: DataFrame) -> DataFrame:
-    """One row per customer and non-null invoice, with its time, value, units and products."""
+def baskets(sales: DataFrame, *figures: Column) -> DataFrame:
+    """Per customer and non-null invoice: its time, value, units, products and other `figures`."""
     return (
         sales.where("invoice IS NOT NULL")
         .groupBy("customer_id", "invoice")
@@ -117,6 +117,7 @@ def baskets(sales: DataFrame) -> DataFrame:
             money_sum("total_price").alias("value"),
             F.sum("quantity").alias("units"),
             F.count_distinct("stockcode").alias("products"),
+            *figures,
         )
     )
 
@@ -158,7 +159,7 @@ def buyer_sketches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     # The sketch would skip an empty text, which is an invoice number like any other.
     invoice = F.concat(F.lit("#"), "invoice")
     return (
-        lookup(orders, customers, "customer_id")
+        lookup(orders, customers, "customer_id", skewed_as=sales)
         .groupBy("country", "month")
         .agg(
             F.sum("count").alias("lines"),

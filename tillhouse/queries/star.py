@@ -26,8 +26,7 @@ def dim_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> D
 
 def fact_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its own id and its product and date keys."""
-    sales = read_sales(spark, data_dir)
-    return star.fact_order_line(sales, star.dim_product(sales), star.dim_date(sales, RUN_DATE))
+    return star.fact_order_line(read_sales(spark, data_dir), RUN_DATE)
 
 
 def rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
