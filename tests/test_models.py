@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import Line, at, lines_frame
+from tillhouse.errors import NotConvergedError
 from tillhouse.functions.dates import time_literal
 from tillhouse.models import alive, churn, clusters, forecast, recommend, spend
 from tillhouse.models.anomalies import unusual_invoices
@@ -19,6 +21,7 @@ from tillhouse.models.store import load_figures
 from tillhouse.plans import rfm
 from tillhouse.plans.cleaning import clean_transactions, dated
 from tillhouse.queries.common import read_sales, scores_of
+from tillhouse.session import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +88,29 @@ def test_spend_ranks_customers_better_than_their_past_does(warehouse, sales, led
     assert by_customer(spend.predict_spend(warehouse, sales)).predicted_spend.min() >= 0
 
 
+@pytest.mark.parametrize("start", ["2025-06-01", "2025-04-15", "2025-03-28", "2025-03-10", "2023"])
+def test_both_models_beat_their_baselines_at_any_age(spark, warehouse, data_root, start):
+    sales = read_sales(spark, str(data_root / "sf0.1"))
+    sales = sales.where(F.col("invoicedate") >= time_literal(start))
+    trainers = (churn.train_churn, spend.train_spend)
+    side_by_side(spark, *(partial(train, warehouse, sales) for train in trainers))
+    quality = load_figures(warehouse, churn.QUALITY) | load_figures(warehouse, spend.QUALITY)
+    assert quality["auc"] > quality["baseline_auc"]
+    assert quality["squared_error"] < quality["baseline_squared_error"]
+    assert quality["rank_correlation"] > quality["baseline_rank_correlation"]
+    assert 0.5 < quality["predicted_total"] / quality["actual_total"] < 2
+
+
+@pytest.mark.parametrize(
+    ("model", "train"), [(alive, alive.train_alive), (clusters, clusters.train_clusters)]
+)
+def test_an_unconverged_fit_is_not_stored(warehouse, sales, monkeypatch, model, train):
+    monkeypatch.setattr(model, "MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError):
+        train(warehouse, sales)
+    assert not (warehouse.root / "models").exists()
+
+
 @pytest.mark.parametrize(
     ("train", "column"),
     [(churn.train_churn, "churn_probability"), (spend.train_spend, "predicted_spend")],
@@ -206,6 +232,17 @@ def test_an_invoice_is_unusual_for_its_customer_not_in_general(spark, as_if_larg
     assert found[0].usual_value == pytest.approx(27.5, rel=0.2)
 
 
+def test_a_tenfold_slip_shows_in_a_long_invoice(spark):
+    lines = [
+        Line(str(invoice), str(code), quantity=1 + (invoice + code) % 9, price=1.0 + code % 7 * 3)
+        for invoice in range(60)
+        for code in range(invoice % 10, invoice % 10 + 30)
+    ]
+    lines[14] = lines[14]._replace(price=10 * lines[14].price)
+    first = unusual_invoices(clean_transactions(lines_frame(spark, lines))).orderBy("rank").first()
+    assert (first.invoice, first.reason) == ("0", "high_line_price")
+
+
 def test_hidden_customers_are_recovered_as_by_brute_force(spark, data_root):
     sales = read_sales(spark, str(data_root / "sf0.1")).dropna(subset=["invoice", "stockcode"])
     sales = sales.fillna("").withColumn("hidden", F.pmod(F.hash("invoice"), 100) == 0)

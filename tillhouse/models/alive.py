@@ -4,7 +4,6 @@ The four parameters are fitted by Newton's method. Each step is one pass in whic
 log-likelihood at a small stencil of points; only those sums leave the executors.
 """
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import combinations
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import NotConvergedError
 from tillhouse.functions.dates import calendar_date
 from tillhouse.models.store import load_figures, save_figures
 from tillhouse.plans.cleaning import dated
@@ -21,7 +21,6 @@ from tillhouse.scratch import checkpoint_with
 from tillhouse.session import send_with_tasks
 from tillhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 send_with_tasks(__name__)
 
 MODEL = "alive"
@@ -36,7 +35,7 @@ STENCIL_WIDTH = 1e-3
 LONGEST_STEP = 1.5
 SMALLEST_CURVATURE = 1e-6
 SMALLEST_GAIN = 1e-8
-MAX_PASSES = 100
+MAX_PASSES = 1_000
 
 
 def train_alive(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -73,16 +72,18 @@ def purchase_histories(sales: DataFrame) -> DataFrame:
 
 
 def fit_parameters(customers: DataFrame) -> dict[str, float]:
-    """The maximum-likelihood parameters for `purchase_histories`."""
+    """The maximum-likelihood parameters for `purchase_histories`, or a `NotConvergedError`."""
     histories, totals = checkpoint_with(
         customers.groupBy(*HISTORY).count(),
         customers=F.sum("count"),
         repeats=F.sum(F.col("repeats") * F.col("count")),
         days=F.sum(F.col("last_day") * F.col("count")),
+        days_seen=F.coalesce(F.sum(F.col("age_days") * F.col("count")), F.lit(0)),
     )
     if not totals["repeats"]:
-        # Nobody has bought twice, so everyone is alive whatever the parameters are.
-        return dict.fromkeys(PARAMETERS, 1.0)
+        # Nobody has bought twice, so the likelihood has no maximum and says nothing of dropping
+        # out. The rate is put at half a purchase in all the days that customers were seen.
+        return dict.fromkeys(PARAMETERS, 1.0) | {"alpha": 2.0 * (totals["days_seen"] + 1)}
 
     def mean_likelihoods(points: np.ndarray) -> np.ndarray:
         sums = histories.mapInArrow(partial(_sum_likelihoods, points), "point bigint, value double")
@@ -138,8 +139,7 @@ def _maximise(evaluate: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -
         step /= max(1.0, np.linalg.norm(step) / LONGEST_STEP)
         if slope @ step < SMALLEST_GAIN:
             return best
-    log.warning("the likelihood was still rising after %d passes", MAX_PASSES)
-    return best
+    raise NotConvergedError(f"the likelihood was still rising after {MAX_PASSES} passes")
 
 
 def _derivatives(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,14 @@
 """Invoices that depart from their customer's usual orders, such as a slipped decimal point."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import share
-from tillhouse.operators.joins import Lookup
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.plans.products import usual_prices
 from tillhouse.plans.trends import baskets
 from tillhouse.scratch import checkpoint, spill
 
@@ -14,6 +17,8 @@ TRAITS = ("value", "units", "products", "unit_price")
 MEAN_PRIOR_ORDERS = 1
 VARIANCE_PRIOR_ORDERS = 10
 MIN_VARIANCE = 1e-4
+# On this scale, a line at three times its usual price lies three deviations out.
+PRICE_DEVIATION = math.log(3) / 3
 
 
 def unusual_invoices(sales: DataFrame, min_score: float = 3.0) -> DataFrame:
@@ -21,10 +26,15 @@ def unusual_invoices(sales: DataFrame, min_score: float = 3.0) -> DataFrame:
 
     An invoice is described by the logarithms of its value, units, number of products and mean unit
     price. Each is compared with the customer's other invoices, so that an outlier cannot hide by
-    inflating its own norm, and customers with few invoices borrow from the population. `score` is
-    the largest departure and `reason` names it. `usual_value` is what such a customer orders for.
+    inflating its own norm, and customers with few invoices borrow from the population. Its dearest
+    line is also compared with that product's usual price, which a long invoice cannot dilute.
+
+    `score` is the largest departure and `reason` names it. `usual_value` is what such a customer
+    orders for.
     """
-    orders = spill(baskets(sales).withColumn("unit_price", share("value", "units")))
+    priced = lookup(sales, usual_prices(sales), "stockcode", "left")
+    markup = F.max(F.log("price") - F.log("usual_price")).alias("markup")
+    orders = spill(baskets(priced, markup).withColumn("unit_price", share("value", "units")))
     customers = Lookup(
         orders.groupBy("customer_id").agg(
             F.count("*").alias("orders"),
@@ -35,7 +45,8 @@ def unusual_invoices(sales: DataFrame, min_score: float = 3.0) -> DataFrame:
     )
     population = customers.table.agg(*map(_population, TRAITS)).first()
     norms = {trait: _norm(trait, *population[trait]) for trait in TRAITS}
-    departures = (_departure(trait, *norm) for trait, norm in norms.items())
+    departures = [_departure(trait, *norm) for trait, norm in norms.items()]
+    departures.append(_scored(F.col("markup") / PRICE_DEVIATION, F.lit("high_line_price")))
     scored = customers.join(orders).select(
         "customer_id",
         "invoice",
@@ -75,4 +86,8 @@ def _norm(trait: str, mean: float, within: float, between: float) -> tuple[Colum
 def _departure(trait: str, expected: Column, variance: Column) -> Column:
     deviations = (F.log1p(trait) - expected) / F.sqrt(variance)
     reason = F.when(deviations > 0, f"high_{trait}").otherwise(f"low_{trait}")
-    return F.struct(F.round(F.abs(deviations), 4).alias("score"), reason.alias("reason"))
+    return _scored(F.abs(deviations), reason)
+
+
+def _scored(deviations: Column, reason: Column) -> Column:
+    return F.struct(F.round(deviations, 4).alias("score"), reason.alias("reason"))

@@ -1,21 +1,22 @@
-"""The chance that a customer buys nothing in the next ninety days, by logistic regression."""
+"""The chance that a customer buys nothing in the next ninety days.
+
+Under the fitted BG/NBD model they have either dropped out already, or stay and happen not to buy.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.habits import INTERCEPT, VisitHistory, fit_weights, linear_score
+from tillhouse.models.alive import chance_alive, fit_parameters
+from tillhouse.models.habits import HORIZON_DAYS, habits
 from tillhouse.models.metrics import area_under_roc, with_mean_ranks
 from tillhouse.models.store import Figures, load_figures, save_figures
-from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "churn"
 QUALITY = "churn_quality"
-# For a history too short to learn from: even odds after about a month of silence.
-UNTRAINED = {INTERCEPT: -3.5, "log_silence": 1.0}
 
 
 def train_churn(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -23,15 +24,12 @@ def train_churn(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
     Stores the model, and its quality beside that of ranking by silence and of the best constant.
     """
-    history = VisitHistory(sales)
-    churned = F.col("next_visits") == 0
-    weights = fit_weights(history.at(2), churned, "binomial") or UNTRAINED
-    tested = checkpoint(
-        history.at(1).select("customer_id", _chance(weights), churned.alias("churned"), "silence")
-    )
+    customers = habits(sales, HORIZON_DAYS)
+    model, churned = fit_parameters(customers), F.col("next_visits") == 0
+    tested = customers.select("customer_id", _chance(model), churned.alias("churned"), "silence")
     side_by_side(
         warehouse.spark,
-        lambda: save_figures(warehouse, MODEL, weights),
+        lambda: save_figures(warehouse, MODEL, model),
         lambda: save_figures(warehouse, QUALITY, _quality(tested)),
     )
     return tested.drop("silence")
@@ -39,12 +37,14 @@ def train_churn(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 def predict_churn(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Each customer's `churn_probability` for the ninety days after the latest sale."""
-    weights = load_figures(warehouse, MODEL)
-    return VisitHistory(sales).at(0).select("customer_id", _chance(weights))
+    model = load_figures(warehouse, MODEL)
+    return habits(sales).select("customer_id", _chance(model))
 
 
-def _chance(weights: Mapping[str, float]) -> Column:
-    return (1 / (1 + F.exp(-linear_score(weights)))).alias("churn_probability")
+def _chance(model: Mapping[str, float]) -> Column:
+    shape, days_seen = F.col("repeats") + model["r"], F.col("age_days") + model["alpha"]
+    buys_if_alive = -F.expm1(-shape * F.log1p(HORIZON_DAYS / days_seen))
+    return (1 - chance_alive(model) * buys_if_alive).alias("churn_probability")
 
 
 def _quality(tested: DataFrame) -> Figures:

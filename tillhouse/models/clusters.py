@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import NotConvergedError
 from tillhouse.models.store import load_figures, save_figures
 from tillhouse.plans.rfm import MEASURES, rfm_measures
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "clusters"
+MAX_PASSES = 1_000
 
 
 def train_clusters(
@@ -27,7 +29,10 @@ def train_clusters(
     model, centres = scaling.first().asDict(), []
     if model["customers"]:
         points = measures.select(array_to_vector(F.array(*_point(model))).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(points).clusterCenters()
+        fitted = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=MAX_PASSES).fit(points)
+        if fitted.summary.numIter >= MAX_PASSES:
+            raise NotConvergedError(f"the centres were still moving after {MAX_PASSES} passes")
+        centres = fitted.clusterCenters()
     model["clusters"] = len(centres)
     # Sorted by spend, so that cluster 0 is always the least valuable.
     for number, centre in enumerate(sorted(centres, key=lambda centre: centre[-1])):

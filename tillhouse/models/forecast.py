@@ -5,6 +5,7 @@ from all countries together and only the level from each.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +16,43 @@ from tillhouse.functions.money import exact_sum, to_money
 from tillhouse.models.store import save_figures
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import dated
-from tillhouse.plans.trends import YEAR_DAYS
 from tillhouse.plans.star import dim_customer
+from tillhouse.plans.trends import YEAR_DAYS
 from tillhouse.scratch import checkpoint_with
 from tillhouse.sources.warehouse import Warehouse
 
 QUALITY = "revenue_forecast_quality"
 FORECAST_DAYS = 28
-LEVEL_DAYS = 56
 WEEK = 7
-# Last year's change is one noisy observation: it is held within this factor and taken by half.
-MAX_SEASONAL_CHANGE = 4.0
 
 
-def forecast_revenue(sales: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Smoothing:
+    """A country's level comes from its last `level_days`, and the season from a year before them.
+
+    Last year's change is one noisy observation: it is held within `max_seasonal_change` and taken
+    by half. A factor of 1 turns the season off, as does a ledger that doesn't reach back so far.
+    """
+
+    level_days: int = 56
+    max_seasonal_change: float = 4.0
+
+
+def forecast_revenue(sales: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """`predicted_revenue` per country for the 28 days after the latest sale."""
     daily, last_day = _daily_revenue(sales)
-    return _forecast(daily, last_day + timedelta(1)).drop("last_week")
+    return _forecast(daily, last_day + timedelta(1), smoothing).drop("last_week")
 
 
-def backtest_revenue(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def backtest_revenue(
+    warehouse: Warehouse, sales: DataFrame, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Forecast the last 28 days from those before, and return it beside the `actual_revenue`.
 
     Stores the total absolute error beside that of repeating the last week.
     """
     daily, last_day = _daily_revenue(sales)
-    predicted = _forecast(daily, last_day - timedelta(FORECAST_DAYS - 1))
+    predicted = _forecast(daily, last_day - timedelta(FORECAST_DAYS - 1), smoothing)
     actual = daily.withColumnRenamed("country", "sold_in")
     same_cell = F.col("country").eqNullSafe(F.col("sold_in")) & (F.col("sale_date") == F.col("day"))
     tested, errors = checkpoint_with(
@@ -61,7 +73,7 @@ def _daily_revenue(sales: DataFrame) -> tuple[DataFrame, date]:
         .agg(exact_sum("total_price").alias("spend"))
     )
     daily, seen = checkpoint_with(
-        lookup(visits, dim_customer(sales), "customer_id")
+        lookup(visits, dim_customer(sales), "customer_id", skewed_as=sales)
         .groupBy("country", "day")
         .agg(F.sum("spend").alias("revenue")),
         last_day=F.max("day").cast("string"),
@@ -69,17 +81,17 @@ def _daily_revenue(sales: DataFrame) -> tuple[DataFrame, date]:
     return daily, date.fromisoformat(seen["last_day"]) if seen["last_day"] else today_utc()
 
 
-def _forecast(daily: DataFrame, start: date) -> DataFrame:
+def _forecast(daily: DataFrame, start: date, smoothing: Smoothing) -> DataFrame:
     """The 28 days from `start`, with the revenue of the same weekday in the `last_week` before."""
     back = F.datediff(F.lit(start), "day")
     past = daily.where(back > 0).withColumns({"back": back, "weekday": F.pmod(-back, WEEK)})
-    weekdays, season = _shared_pattern(past)
+    weekdays, season = _shared_pattern(past, smoothing)
     weekday_factor = F.lit(weekdays)[F.col("weekday")]
 
-    recent = F.when(F.col("back") <= LEVEL_DAYS, F.col("revenue"))
+    recent = F.when(F.col("back") <= smoothing.level_days, F.col("revenue"))
     last_week = F.when(F.col("back") <= WEEK, F.struct("weekday", "revenue"))
     countries = past.groupBy("country").agg(
-        F.least(F.greatest(F.max("back"), F.lit(WEEK)), F.lit(LEVEL_DAYS)).alias("days"),
+        F.least(F.greatest(F.max("back"), F.lit(WEEK)), F.lit(smoothing.level_days)).alias("days"),
         to_money(F.sum(recent)).alias("total"),
         F.collect_list(F.try_divide(recent.cast("double"), weekday_factor)).alias("adjusted"),
         F.map_from_entries(F.collect_list(last_week)).alias("last_week"),
@@ -99,20 +111,20 @@ def _forecast(daily: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _shared_pattern(past: DataFrame) -> tuple[list[float], float]:
+def _shared_pattern(past: DataFrame, smoothing: Smoothing) -> tuple[list[float], float]:
     """Each weekday's revenue relative to the mean, and the change to expect from the season."""
 
     def revenue(days: Column) -> Column:
         return to_money(F.sum(F.when(days, F.col("revenue"))))
 
-    back = F.col("back")
+    back, level_days, limit = F.col("back"), smoothing.level_days, smoothing.max_seasonal_change
     *by_weekday, before, after, history = past.agg(
         *(revenue(F.col("weekday") == weekday) for weekday in range(WEEK)),
-        revenue(back.between(YEAR_DAYS + 1, YEAR_DAYS + LEVEL_DAYS)) / LEVEL_DAYS,
+        revenue(back.between(YEAR_DAYS + 1, YEAR_DAYS + level_days)) / level_days,
         revenue(back.between(YEAR_DAYS - FORECAST_DAYS + 1, YEAR_DAYS)) / FORECAST_DAYS,
         F.max(back),
     ).first()
     mean = sum(by_weekday) / WEEK
     weekdays = [total / mean for total in by_weekday] if mean else [1.0] * WEEK
-    change = after / before if before and history >= YEAR_DAYS + LEVEL_DAYS else 1.0
-    return weekdays, math.sqrt(min(max(change, 1 / MAX_SEASONAL_CHANGE), MAX_SEASONAL_CHANGE))
+    change = after / before if before and history >= YEAR_DAYS + level_days else 1.0
+    return weekdays, math.sqrt(min(max(change, 1 / limit), limit))

@@ -1,36 +1,20 @@
-"""Customers' buying habits at a moment in time, and linear models of what they do next.
+"""Customers' buying habits up to a cutoff, beside what they did in the ninety days after it.
 
-The churn and spend models share these features. Both learn from examples that lie wholly before
-the moment they predict from: habits as they were 90 days earlier, with what followed.
+The churn and spend models both rest on the BG/NBD fit of these habits. It learns from the gaps
+between purchases and needs no labelled window, so it serves a ledger of any age.
 """
 
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_date, days, time_literal
 from tillhouse.functions.money import exact_sum, to_money
 from tillhouse.plans.cleaning import dated
-from tillhouse.scratch import checkpoint_with, spill
+from tillhouse.scratch import checkpoint
 
 HORIZON_DAYS = 90
-HALF_LIFE_DAYS = 45
-# Added to a customer's active span, so that one or two visits don't imply a furious pace.
-PACE_PRIOR_DAYS = 60
-REGULARISATION = 0.003
-INTERCEPT = "intercept"
-FEATURES = (
-    "log_silence",
-    "silent_years",
-    "log_visits",
-    "log_age",
-    "visits_missed",
-    "recent_visits",
-)
 
 
 def latest_sale(sales: DataFrame) -> datetime | None:
@@ -38,74 +22,29 @@ def latest_sale(sales: DataFrame) -> datetime | None:
     return sales.agg(F.max("invoicedate")).first()[0]
 
 
-class VisitHistory:
-    """Sales reduced to one row per customer and day, from which any 90-day cutoff can be taken."""
-
-    def __init__(self, sales: DataFrame):
-        self._latest = time_literal(latest_sale(sales))
-        # A day that a cutoff runs through is split in two, so that no later sale leaks across it.
-        horizons_ago = F.floor(_days_between(F.col("invoicedate"), self._latest) / HORIZON_DAYS)
-        self._visits = spill(
-            dated(sales)
-            .groupBy("customer_id", calendar_date().alias("day"), horizons_ago.alias("ago"))
-            .agg(F.max("invoicedate").alias("time"), exact_sum("total_price").alias("spend"))
-        )
-
-    def at(self, horizons_ago: int) -> DataFrame:
-        """The customers known that many times 90 days before the latest sale.
-
-        Each has the `FEATURES`, `visits` and `past_spend` up to then, and the `next_visits` and
-        `next_spend` of the 90 days after.
-        """
-        cutoff = self._latest - days(horizons_ago * HORIZON_DAYS)
-        is_past = F.col("ago") >= horizons_ago
-        days_ago = F.when(is_past, _days_between(F.col("time"), cutoff))
-        customers = (
-            self._visits.where(F.col("ago") >= horizons_ago - 1)
-            .withColumn("faded", F.pow(0.5, days_ago / HALF_LIFE_DAYS))
-            .groupBy("customer_id")
-            .agg(
-                F.count_if(is_past).alias("visits"),
-                F.min(days_ago).alias("silence"),
-                F.max(days_ago).alias("age"),
-                exact_sum("faded").alias("faded_visits"),
-                to_money(F.sum(F.when(is_past, F.col("spend")))).alias("past_spend"),
-                F.count_if(~is_past).alias("next_visits"),
-                to_money(F.sum(F.when(~is_past, F.col("spend")))).alias("next_spend"),
-            )
-            .where("visits > 0")
-        )
-        silence, visits, age = F.col("silence"), F.col("visits"), F.col("age")
-        return customers.withColumns(
-            {
-                "log_silence": F.log1p(silence),
-                "silent_years": silence / 365,
-                "log_visits": F.log(visits),
-                "log_age": F.log1p(age),
-                "visits_missed": F.log1p(silence * visits / (age - silence + PACE_PRIOR_DAYS)),
-                "recent_visits": F.log1p("faded_visits"),
-            }
+def habits(sales: DataFrame, held_out_days: int = 0) -> DataFrame:
+    """The customers known `held_out_days` before the latest sale, checkpointed.
+
+    Each has their `repeats`, `last_day`, `age_days`, `silence` in seconds and `past_spend` up to
+    that cutoff, and the `next_visits` and `next_spend` after it.
+    """
+    cutoff = time_literal(latest_sale(sales)) - days(held_out_days)
+    is_past = F.col("is_past")
+    first, last = (pick(F.when(is_past, F.col("time"))) for pick in (F.min, F.max))
+    # The day that the cutoff runs through is split in two, so that no later sale leaks across it.
+    return checkpoint(
+        dated(sales)
+        .groupBy("customer_id", calendar_date(), (F.col("invoicedate") <= cutoff).alias("is_past"))
+        .agg(F.max("invoicedate").alias("time"), exact_sum("total_price").alias("spend"))
+        .groupBy("customer_id")
+        .agg(
+            (F.count_if(is_past) - 1).alias("repeats"),
+            F.datediff(last, first).alias("last_day"),
+            F.datediff(cutoff, first).alias("age_days"),
+            (cutoff - last).cast("decimal(20,6)").cast("double").alias("silence"),
+            to_money(F.sum(F.when(is_past, F.col("spend")))).alias("past_spend"),
+            F.count_if(~is_past).alias("next_visits"),
+            to_money(F.sum(F.when(~is_past, F.col("spend")))).alias("next_spend"),
         )
-
-
-def fit_weights(examples: DataFrame, label: Column, family: str) -> dict[str, float] | None:
-    """Weights of a generalised linear model of `label`; None if the label never varies."""
-    rows, seen = checkpoint_with(
-        examples.select(*FEATURES, label.cast("double").alias("label")),
-        varies=F.min("label") < F.max("label"),
+        .where("repeats >= 0")
     )
-    if not seen["varies"]:
-        return None
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION).fit(vectors)
-    return dict(zip(FEATURES, model.coefficients.tolist(), strict=True), intercept=model.intercept)
-
-
-def linear_score(weights: Mapping[str, float]) -> Column:
-    """The weighted sum of a customer's features."""
-    terms = (F.col(name) * weights.get(name, 0.0) for name in FEATURES)
-    return sum(terms, F.lit(weights[INTERCEPT]))
-
-
-def _days_between(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(20,6)").cast("double") / 86_400

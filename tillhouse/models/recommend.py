@@ -29,19 +29,26 @@ RUN_LENGTH = 1_000
 class Recommender:
     """Learns from some sales which `count` new products to offer each of their customers.
 
-    Inside, a product goes by its `popularity`: its rank by number of buyers.
+    Inside, a product goes by its `popularity`: its rank by number of buyers. Two products count as
+    similar from `min_shared_invoices` and a cosine of `min_cosine` up; lower ones cost more time.
     """
 
-    def __init__(self, sales: DataFrame, count: int = 10):
+    def __init__(
+        self,
+        sales: DataFrame,
+        count: int = 10,
+        min_shared_invoices: int = MIN_SHARED_INVOICES,
+        min_cosine: float = MIN_COSINE,
+    ):
         self._count = count
         _, pairs = side_by_side(
             sales.sparkSession,
             lambda: self._learn_popularity(sales),
-            lambda: frequent_pairs(invoice_contents(sales), MIN_SHARED_INVOICES),
+            lambda: frequent_pairs(invoice_contents(sales), min_shared_invoices),
         )
         cosine = F.col("together") / F.sqrt(F.col("count_a").cast("double") * F.col("count_b"))
         # Whole millionths add up to the same vote in any order.
-        similar = pairs.where(cosine >= MIN_COSINE).withColumn("weight", F.floor(cosine * 1e6))
+        similar = pairs.where(cosine >= min_cosine).withColumn("weight", F.floor(cosine * 1e6))
         for side in ("a", "b"):
             similar = self._ranks.join(similar.withColumnRenamed(f"item_{side}", "stockcode"))
             similar = similar.drop("stockcode").withColumnRenamed("popularity", side)
@@ -65,7 +72,8 @@ class Recommender:
         purchases = spill(purchases.agg(F.count("*").alias("lines")))
         buyers = purchases.groupBy("stockcode").count()
         ranked = number_rows(buyers, "popularity", [F.desc("count"), "stockcode"]).drop("count")
-        self._ranks, self._codes = Lookup(ranked, "stockcode"), Lookup(ranked, "popularity")
+        self._ranks = Lookup(ranked, "stockcode", stored=True)
+        self._codes = Lookup(ranked, "popularity", stored=True)
         self._bought = self._ranks.join(purchases).drop("stockcode")
 
         # Whoever bought n products still lacks `count` of the n + `count` most popular.

@@ -1,7 +1,7 @@
 """What a customer will spend in the next ninety days: expected visits times spend per visit.
 
-Visits come from a Poisson regression. Keeping money out of the regression stops a few huge accounts
-from dominating the fit.
+Visits come from the fitted BG/NBD model. Keeping money out of the fit stops a few huge accounts
+from dominating it.
 """
 
 from collections.abc import Mapping
@@ -9,18 +9,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.habits import INTERCEPT, VisitHistory, fit_weights, linear_score
+from tillhouse.models.alive import chance_alive, fit_parameters
+from tillhouse.models.habits import HORIZON_DAYS, habits
 from tillhouse.models.metrics import rank_correlation, with_mean_ranks
 from tillhouse.models.store import Figures, load_figures, save_figures
-from tillhouse.scratch import checkpoint_with
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL = "spend"
 QUALITY = "spend_quality"
 TYPICAL_VISIT = "typical_visit"
-# For a history too short to learn from: customers go on visiting as they lately have.
-UNTRAINED = {INTERCEPT: 0.0, "recent_visits": 1.0}
 
 
 def train_spend(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -28,15 +26,10 @@ def train_spend(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
     Stores the model, and its quality beside that of ranking customers by past spend.
     """
-    history = VisitHistory(sales)
+    customers = habits(sales, HORIZON_DAYS)
     # A geometric mean, which one wholesale account cannot drag up.
-    typical = F.expm1(F.avg(F.log1p(F.col("past_spend") / F.col("visits"))))
-    weights, (customers, figures) = side_by_side(
-        warehouse.spark,
-        lambda: fit_weights(history.at(2), F.col("next_visits"), "poisson") or UNTRAINED,
-        lambda: checkpoint_with(history.at(1), typical=F.coalesce(typical, F.lit(0.0))),
-    )
-    model = weights | {TYPICAL_VISIT: figures["typical"]}
+    typical = F.expm1(F.avg(F.log1p(F.col("past_spend") / (F.col("repeats") + 1))))
+    model = fit_parameters(customers) | {TYPICAL_VISIT: customers.agg(typical).first()[0] or 0.0}
     tested = customers.select(
         "customer_id", "past_spend", _forecast(model), F.col("next_spend").alias("actual_spend")
     )
@@ -51,13 +44,14 @@ def train_spend(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 def predict_spend(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Each customer's `predicted_spend` for the ninety days after the latest sale."""
     model = load_figures(warehouse, MODEL)
-    return VisitHistory(sales).at(0).select("customer_id", "past_spend", _forecast(model))
+    return habits(sales).select("customer_id", "past_spend", _forecast(model))
 
 
 def _forecast(model: Mapping[str, float]) -> Column:
+    visits_a_day = (F.col("repeats") + model["r"]) / (F.col("age_days") + model["alpha"])
     # One typical visit is mixed in, which steadies the mean of customers who have few.
-    per_visit = (F.col("past_spend") + model[TYPICAL_VISIT]) / (F.col("visits") + 1)
-    return (F.exp(linear_score(model)) * per_visit).alias("predicted_spend")
+    per_visit = (F.col("past_spend") + model[TYPICAL_VISIT]) / (F.col("repeats") + 2)
+    return (chance_alive(model) * visits_a_day * HORIZON_DAYS * per_visit).alias("predicted_spend")
 
 
 def _quality(tested: DataFrame) -> Figures:
