@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
+from string import ascii_uppercase
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
@@ -203,7 +204,8 @@ def write_ledger_workbook(folder: Path) -> str:
 
 def _row(number: int, values: Sequence[object], origin: datetime) -> str:
     cells = []
-    for letter, value in zip("ABCDEFGHIJKLMNOP", values, strict=False):
+    for index, value in enumerate(values):
+        letter = ["", *ascii_uppercase][index // 26] + ascii_uppercase[index % 26]
         if isinstance(value, datetime):
             value = round((value - origin) / timedelta(days=1), 10)
         if isinstance(value, int | float):

@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
+import re
+
 import pytest
 
+from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.operators.joins import BROADCAST_SETTING, lookup
 from tillhouse.operators.ordering import number_stored_rows
 from tillhouse.plans import star
@@ -9,6 +12,7 @@ from tillhouse.queries import dashboard
 from tillhouse.queries.common import RUN_DATE, read_sales, silver_warehouse
 from tillhouse.queries.sales import top_products_per_segment
 from tillhouse.scratch import checkpoint
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS
 
 
@@ -53,6 +57,22 @@ def test_sales_become_the_line_fact_without_a_shuffle(spark, data_dir, plan_of):
     assert ") Exchange" not in plan_of(fact)
 
 
+def test_the_line_fact_is_numbered_without_a_copy_of_the_lines(spark, data_dir, plan_of):
+    plan = plan_of(star.fact_order_line(read_sales(spark, data_dir), RUN_DATE))
+    assert "invoice_lines.parquet" in plan and ") Exchange" not in plan
+
+
+@pytest.mark.usefixtures("with_checkpointed_plans")
+def test_a_small_load_does_not_shuffle_the_invoice_history(spark, warehouse, data_dir, capsys):
+    state = CustomerState(warehouse)
+    state.start(read_sales(spark, data_dir))
+    capsys.readouterr()
+    state.apply(read_input(spark, data_dir, "line_feed"))
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    (plan,) = (plan for plan in plans if "scored_invoices" in plan)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(?:.*Filter.*\n)?.*Scan parquet", plan)
+
+
 @pytest.mark.usefixtures("with_checkpointed_plans")
 def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(dashboard.top_products(spark, data_dir))

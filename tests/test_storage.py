@@ -1,6 +1,8 @@
 """Tables, databases and files: nothing is lost, doubled or changed, also after a crash."""
 
 import csv
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from tillhouse.jobs import publish, silver
 from tillhouse.operators.joins import Lookup
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.session import small_table
-from tillhouse.sources.changelog import KeyedTable
+from tillhouse.sources.changelog import AppendLog, KeyedTable, periods_around
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, Table
@@ -62,8 +64,8 @@ def test_unfinished_changes_do_not_outlive_a_replacement(spark, warehouse):
     assert_same_rows(warehouse.read(NUMBERS), spark.range(2))
 
 
-def test_keyed_table_over_several_cycles_with_repeated_batches(spark, warehouse):
-    table, expected = KeyedTable(warehouse, VALUES, cycle=2), {}
+def test_keyed_table_over_several_merges_with_repeated_batches(spark, warehouse):
+    table, expected = KeyedTable(warehouse, VALUES, fan_in=2), {}
     for batch in range(7):
         changes = {None if batch == 1 else batch % 3: batch, 10 + batch: batch}
         for _ in range(2):
@@ -73,11 +75,43 @@ def test_keyed_table_over_several_cycles_with_repeated_batches(spark, warehouse)
     assert_same_rows(table.read(), expected.items())
     one_key = Lookup(small_table(spark, [(0,)], "key int"), "key")
     assert table.read(only=one_key).collect() == [(0, 6)]
-    assert len(table.folder.names()) == 4
+    assert len(table.folder.names()) == 3
     with pytest.raises(TillhouseError, match="expects batch 7"):
         table.upsert(table.read(), 0)
 
 
+def test_a_log_is_merged_and_read_by_period(spark, warehouse, capsys):
+    table = Table("state", "events", "time timestamp_ntz", time="time")
+    log, times = AppendLog(warehouse, table, fan_in=3), [datetime(2024, m, 5) for m in range(1, 11)]
+    for batch, time in enumerate(times):
+        log.write(small_table(spark, [(time,)], table.schema), batch, note=batch)
+    assert len({file.rsplit("/", 2)[1] for file in log.read(10).inputFiles()}) == 2
+    assert log.note(before=10) == 9
+    assert_same_rows(log.read(10), zip(times))
+
+    chosen = log.read(10, during=periods_around([date(2024, 3, 6), date(2024, 10, 5)], before=30))
+    assert_same_rows(chosen, zip([times[1], times[2], times[8], times[9]]))
+    chosen.explain("formatted")
+    assert "GreaterThanOrEqual(day,2024-02-05)" in capsys.readouterr().out
+
+
+def test_a_job_releases_its_scratch(spark):
+    with scratch.job_scratch(spark):
+        (file,) = scratch.spill(spark.range(0, 5, 1, 1)).inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()
+
+
+def test_columns_come_from_a_note_that_appends_widen(spark, warehouse):
+    table = Table("bronze", "open_schema")
+    warehouse.replace(table, spark.range(1))
+    warehouse.append(table, spark.range(1, 2).selectExpr("'x' AS added", "id"))
+    assert_same_rows(warehouse.read(table), [(0, None), (1, "x")])
+    # A damaged file, made up for the test, would fail any look at the footers.
+    Path(warehouse.folder(table).path, "damaged.parquet").write_text("no footer")
+    assert warehouse.read(table).columns == ["id", "added"]
+
+
 def test_scratch_space_on_a_cluster_must_be_named(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -100,6 +134,8 @@ def test_database_settings_come_from_the_environment():
 
 def test_a_layer_copied_twice_comes_back_once_and_unchanged(spark, warehouse):
     odd = [Line(**{name: value}) for name, values in ODD_VALUES.items() for value in values]
+    # As instants, these two share a reading on New York's clocks.
+    odd += [Line(invoicedate=datetime(2024, 11, 3, hour, 30)) for hour in (5, 6)]
     silver.build_silver(warehouse, lines_frame(spark, odd + LEDGER))
     database = Database.embedded(spark)
     for _ in range(2):
@@ -107,6 +143,15 @@ def test_a_layer_copied_twice_comes_back_once_and_unchanged(spark, warehouse):
     assert_same_rows(database.read_table(spark, name), warehouse.read(CLEANED_TRANSACTIONS))
 
 
+@pytest.mark.parametrize("lines", [[], [Line(quantity=None, invoicedate=None), *LEDGER * 2]])
+def test_a_table_without_ids_is_read_whole_in_ranges(spark, lines):
+    database, rows = Database.embedded(spark), lines_frame(spark, lines)
+    database = replace(database, times_as_seconds=False)
+    database.replace_table("bronze.raw_lines", rows, with_ids=False)
+    for column in ("quantity", "price", "invoicedate"):
+        assert_same_rows(database.read_foreign_table(spark, "bronze.raw_lines", column), rows)
+
+
 def test_rows_that_a_repeated_task_inserts_again_count_once(spark, monkeypatch):
     save = DataFrameWriter.save
 

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import HEADERS, LEDGER, SHEET_SCHEMA, Line, Xml, at, lines_frame, workbook
+from tillhouse.errors import ConfigurationError
 from tillhouse.jobs import bronze, silver
+from tillhouse.plans.products import abc_classes
 from tillhouse.plans.workbooks import workbook_lines, workbook_manifest
 from tillhouse.queries import quality, streams
 from tillhouse.queries.warehouse import ingest_bronze
@@ -18,6 +21,7 @@ from tillhouse.sources.workbooks import unpack_workbooks
 TWO_SHEETS = {"First": [HEADERS, *LEDGER[:8]], "Second": [HEADERS, *LEDGER[8:]]}
 DAMAGED = {
     "empty.xlsx": b"",
+    "100% + é.xlsx": b"",
     "text.xlsx": b"no workbook at all",
     "cut off.xlsx": workbook(TWO_SHEETS)[:-40],
     "lost sheet.xlsx": workbook(TWO_SHEETS, damage={"xl/sheets/1.xml": None}),
@@ -77,6 +81,7 @@ def test_cells_in_a_text_column(spark):
         Xml('t="e"><v>#N/A</v>'): None,
         Xml("><f>A1</f>"): None,
         "": None,
+        "one_x000D_\ntwo _x005F_x0041_ _xD83C__xDF81_": "one\r\ntwo _x0041_ 🎁",
     }
     assert column_of(spark, "Invoice", list(cells), shared=shared) == list(cells.values())
 
@@ -126,16 +131,30 @@ def test_damaged_files_are_listed_and_give_no_rows(warehouse, tmp_path):
 
 
 def test_further_columns_reach_silver_and_go_with_the_next_load(warehouse, tmp_path):
-    sheet = [[*HEADERS, "Packing No.", "Total Price"], [*Line(), 7, "as printed"]]
+    sheet = [[*HEADERS, "Packing No.", "Total Price", "Stock Code"], [*Line(), 7, "printed", "x"]]
     source = folder_of(tmp_path / "a", {"a.xlsx": workbook({"Sheet": sheet})})
-    bronze.ingest_workbooks(warehouse, source)
+    with pytest.raises(ConfigurationError, match="total_price"):
+        bronze.ingest_workbooks(warehouse, source, further_columns=["total_price"])
+    bronze.ingest_workbooks(warehouse, source, further_columns=["packing_no.", "stock_code"])
     silver.build_silver(warehouse)
     sale = warehouse.read(CLEANED_TRANSACTIONS).first()
     assert (sale["packing_no."], sale.total_price) == ("7", 1.0)
-    assert sale.other_cells == {"total_price": "as printed"}
+    assert sale.other_cells == {"packing_no.": "7", "total_price": "printed", "stock_code": "x"}
+    assert abc_classes(warehouse.read(CLEANED_TRANSACTIONS)).first().stock_code == "A1"
 
     bronze.ingest_workbooks(warehouse, folder_of(tmp_path / "b", {"b.xlsx": workbook(TWO_SHEETS)}))
-    assert_same_rows(warehouse.read(RAW_LINES), lines_frame(warehouse.spark, LEDGER))
+    stored = warehouse.read(RAW_LINES)
+    assert stored.columns == [*LINE_COLUMNS, "other_cells"]
+    assert_same_rows(stored.drop("other_cells"), lines_frame(warehouse.spark, LEDGER))
+
+
+@pytest.mark.parametrize("count", [5, 150])
+def test_any_number_of_further_columns_is_stored_alike(warehouse, tmp_path, count):
+    further = {f"note_{number}": f"cell {number}" for number in range(count)}
+    sheet = [[*HEADERS, *further], [*Line(), *further.values()]]
+    source = folder_of(tmp_path / "a", {"a.xlsx": workbook({"Sheet": sheet})})
+    bronze.ingest_workbooks(warehouse, source)
+    assert warehouse.read(RAW_LINES).collect() == [(*Line(), further)]
 
 
 def test_malformed_sheet_rows_are_quarantined_with_their_text(spark, warehouse):

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConfigurationError
 from tillhouse.plans import sheets, workbooks
 from tillhouse.plans.workbooks import OTHER_CELLS
+from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.scratch import spilled
-from tillhouse.session import side_by_side, small_table
+from tillhouse.session import side_by_side
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import RAW_LINES, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workbooks import SUFFIX, read_workbook_files, unpack_workbooks
+from tillhouse.sources.workbooks import empty_workbooks, read_workbook_files, unpack_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -22,30 +23,36 @@ UNREADABLE_FILES = Table("bronze", "unreadable_files", "file string, error strin
 TYPED_SHEET_ROWS = Table("bronze", "typed_sheet_rows")
 QUARANTINED_SHEET_ROWS = Table("bronze", "quarantined_sheet_rows")
 
-# Sheets without a proper header bring any number of names; only so many become columns.
-MAX_FURTHER_COLUMNS = 100
 # Names that later stages give to columns of their own.
-RESERVED_NAMES = ("total_price", "reason", "sale_month", "workbook_id", "message_id", OTHER_CELLS)
+RESERVED_NAMES = (*SALE_COLUMNS, "reason", "sale_month", "workbook_id", "message_id", OTHER_CELLS)
 
 
-def ingest_workbooks(warehouse: Warehouse, source: str) -> dict[str, int]:
+def ingest_workbooks(
+    warehouse: Warehouse, source: str, further_columns: Sequence[str] = ()
+) -> dict[str, int]:
     """Replace the bronze table by the rows of all `.xlsx` files in the folder `source`.
 
-    Files that are no complete workbook are listed in `bronze.unreadable_files`.
+    Every cell outside the standard columns is kept in the map `other_cells`, under its normalised
+    header. Those named in `further_columns` also become text columns. Files that are no complete
+    workbook are listed in `bronze.unreadable_files`.
     """
     spark = warehouse.spark
     if not Folder(spark, source).exists():
         raise ConfigurationError(f"there is no folder of workbooks at {source}")
+    if taken := [name for name in further_columns if name in RESERVED_NAMES or name[:1] == "_"]:
+        raise ConfigurationError(f"these names can't become columns: {', '.join(taken)}")
+    promoted = {name: F.try_element_at(OTHER_CELLS, F.lit(name)) for name in further_columns}
     warehouse.create_layers()
-    with spilled(unpack_workbooks(read_workbook_files(spark, source))) as rows:
+    files = read_workbook_files(spark, source)
+    with spilled(unpack_workbooks(files)) as rows:
 
         def store_lines() -> int:
             lines = workbooks.workbook_lines(rows).drop("file")
-            return warehouse.replace(RAW_LINES, _with_further_columns(lines, _further_names(rows)))
+            return warehouse.replace(RAW_LINES, lines.withColumns(promoted))
 
         def store_unreadable() -> int:
-            files = workbooks.unreadable_files(rows).union(empty_workbooks(Folder(spark, source)))
-            return warehouse.replace(UNREADABLE_FILES, files.hint("rebalance"))
+            listed = workbooks.unreadable_files(rows).union(empty_workbooks(files))
+            return warehouse.replace(UNREADABLE_FILES, listed.hint("rebalance"))
 
         read, unreadable = side_by_side(spark, store_lines, store_unreadable)
     if unreadable:
@@ -53,13 +60,6 @@ def ingest_workbooks(warehouse: Warehouse, source: str) -> dict[str, int]:
     return {RAW_LINES.name: read, UNREADABLE_FILES.name: unreadable}
 
 
-def empty_workbooks(source: Folder) -> DataFrame:
-    """Rows of `bronze.unreadable_files` for the workbooks of length zero in a folder."""
-    names = [name for name in source.empty_files() if name.lower().endswith(SUFFIX)]
-    rows = [(name, "the file is empty") for name in names]
-    return small_table(source.spark, rows, UNREADABLE_FILES.schema)
-
-
 def load_sheet_rows(warehouse: Warehouse, rows: DataFrame) -> dict[str, int]:
     """Stack and type sheets of text cells. Malformed rows go to a quarantine with their text."""
     with spilled(sheets.cast_sheet_rows(sheets.union_sheets(rows))) as typed:
@@ -71,23 +71,3 @@ def load_sheet_rows(warehouse: Warehouse, rows: DataFrame) -> dict[str, int]:
             lambda: warehouse.replace(QUARANTINED_SHEET_ROWS, malformed),
         )
     return {TYPED_SHEET_ROWS.name: kept, QUARANTINED_SHEET_ROWS.name: quarantined}
-
-
-def _further_names(rows: DataFrame) -> list[str]:
-    """The most common further column names, and one more if there are more."""
-    common_first = workbooks.further_columns(rows).orderBy(F.desc("count"), "name")
-    return [column.name for column in common_first.take(MAX_FURTHER_COLUMNS + 1)]
-
-
-def _with_further_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn entries of `other_cells` into text columns. The map stays for those that cannot be."""
-    promoted = sorted(
-        name
-        for name in names[:MAX_FURTHER_COLUMNS]
-        if name not in RESERVED_NAMES and not name.startswith("_")
-    )
-    columns = [F.try_element_at(OTHER_CELLS, F.lit(name)).alias(name) for name in promoted]
-    if len(promoted) < len(names):
-        rest = F.map_filter(OTHER_CELLS, lambda name, _: ~name.isin(promoted))
-        columns.append(rest.alias(OTHER_CELLS))
-    return lines.select(*(name for name in lines.columns if name != OTHER_CELLS), *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableUnavailableError, TillhouseError
-from tillhouse.operators.joins import Lookup
+from tillhouse.operators.joins import Lookup, recorded_among
 from tillhouse.plans import cleaning, rfm
 from tillhouse.scratch import checkpoint, checkpoint_with
 from tillhouse.session import side_by_side, small_table
@@ -24,11 +24,14 @@ CUSTOMER_TOTALS = Table(
     "customer_id bigint, last_purchase timestamp_ntz, frequency bigint, spend decimal(38,4)",
     keys=("customer_id",),
 )
+STARTING_SEGMENTS = Table(
+    "state", "starting_segments", "customer_id bigint, previous_segment string"
+)
 CUSTOMER_SCORES = Table(
     "gold",
     "customer_scores",
     "customer_id bigint, recency bigint, frequency bigint, monetary double, rfm_score string, "
-    "segment string, previous_segment string, loads int",
+    "segment string, previous_segment string",
 )
 
 
@@ -47,20 +50,23 @@ class CustomerState:
 
     def is_started(self) -> bool:
         """Whether `start` has been run to its end."""
-        return self._totals.next_batch() > 0
+        return self.warehouse.has(STARTING_SEGMENTS)
 
     def start(self, sales: DataFrame) -> None:
-        """Store the state of all sales so far. It can be started only once."""
+        """Store the state and the segments of all sales so far. It can be started only once."""
         if self.is_started():
             raise TillhouseError("the customer state is already started; apply loads to it")
         self._add(sales, small_table(sales.sparkSession, [], SEEN_MESSAGES.schema), load=0)
+        segments = self._score(loads=1).selectExpr("customer_id", "segment AS previous_segment")
+        self.warehouse.replace(STARTING_SEGMENTS, segments)
 
     def apply(self, feed: DataFrame) -> int:
         """Add the feed's sales that no earlier load had, and return their number."""
         load = self._next_load()
         sales = cleaning.clean_transactions(feed)
         sales = sales.select("message_id", "customer_id", "invoice", "invoicedate", "total_price")
-        unseen = sales.distinct().join(self._messages.read(load), "message_id", "left_anti")
+        repeats = recorded_among(self._messages.read(load), sales, "message_id")
+        unseen = sales.distinct().join(repeats, "message_id", "left_anti")
         unseen, seen = checkpoint_with(unseen, sales=F.count("*"))
         if seen["sales"]:
             self._add(unseen, unseen.select("message_id"), load)
@@ -68,38 +74,28 @@ class CustomerState:
         return seen["sales"]
 
     def rescore(self) -> None:
-        """Replace `gold.customer_scores`, unless it already reflects every load.
-
-        `previous_segment` is each customer's segment in the table that is replaced.
-        """
-        warehouse, loads = self.warehouse, self._next_load()
-        warehouse.recover(CUSTOMER_SCORES)
-        before = warehouse.read(CUSTOMER_SCORES) if warehouse.has(CUSTOMER_SCORES) else None
-        if before is not None and before.select("loads").first() == (loads,):
-            return
-        scores = rfm.score_customers(rfm.measures_from_totals(self._totals.read(loads))).select(
-            "customer_id", *rfm.MEASURES, "rfm_score", "segment", F.lit(loads).alias("loads")
-        )
-        if before is None:
-            unknown = F.lit(None).cast("string")
-            warehouse.replace(CUSTOMER_SCORES, scores.withColumn("previous_segment", unknown))
-        else:
-            before = before.select("customer_id", F.col("segment").alias("previous_segment"))
-            warehouse.rewrite(CUSTOMER_SCORES, scores.join(before, "customer_id", "left"))
+        """Replace `gold.customer_scores`. `previous_segment` is the one from before any load."""
+        scores, before = self._score(self._next_load()), self.warehouse.read(STARTING_SEGMENTS)
+        self.warehouse.replace(CUSTOMER_SCORES, scores.join(before, "customer_id", "left"))
 
     def scores(self) -> DataFrame:
         """The scores that `rescore` stored."""
-        return self.warehouse.read(CUSTOMER_SCORES).drop("loads")
+        return self.warehouse.read(CUSTOMER_SCORES)
+
+    def _score(self, loads: int) -> DataFrame:
+        scores = rfm.score_customers(rfm.measures_from_totals(self._totals.read(loads)))
+        return scores.select("customer_id", *rfm.MEASURES, "rfm_score", "segment")
 
     def _next_load(self) -> int:
-        loads = self._totals.next_batch()
-        if not loads:
+        if not self.is_started():
             raise TableUnavailableError("the customer state has not been started")
-        return loads
+        return self._totals.next_batch()
 
     def _add(self, sales: DataFrame, messages: DataFrame, load: int) -> None:
         key = ["customer_id", "invoice"]
-        counted = self._invoices.read(load).withColumn("counted", F.lit(True))
+        history = self._invoices.read(load)
+        counted = recorded_among(history, sales, key) if load else history
+        counted = counted.withColumn("counted", F.lit(True))
         invoices = rfm.invoice_totals(sales).join(counted, key, "left")
         # Without its number, an invoice counted before still adds its spend but no frequency.
         invoices = checkpoint(

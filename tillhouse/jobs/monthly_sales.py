@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, period_label
 from tillhouse.functions.money import exact, exact_sum, to_money
+from tillhouse.operators.joins import recorded_among
 from tillhouse.plans import cleaning
 from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side, small_table
@@ -63,7 +64,7 @@ def restate_months(warehouse: Warehouse, feed: DataFrame) -> list[str]:
     messages = sales.select("message_id", "invoice", "total_price", month_start().alias("month"))
     unseen = checkpoint(
         messages.distinct()
-        .join(recorded, "message_id", "left_anti")
+        .join(recorded_among(recorded, messages, "message_id"), "message_id", "left_anti")
         .select(
             "message_id",
             "invoice",

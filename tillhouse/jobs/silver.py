@@ -12,7 +12,7 @@ from tillhouse.schemas import LINE_COLUMNS, SALE_COLUMNS, require_columns
 from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES, Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, lies_in, source_file
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def build_silver(
 ) -> dict[str, int]:
     """Replace the silver table by the sales among `lines`, by default the bronze table.
 
-    Storing it `by_month` costs a shuffle now and lets `merge_revisions` rewrite single months.
+    Storing it `by_month` costs a shuffle now, and keeps an invoice's lines in few files.
     """
     lines = warehouse.read(RAW_LINES) if lines is None else lines
     sales = cleaning.clean_transactions(lines)
@@ -56,7 +56,8 @@ def quarantine_rejects(warehouse: Warehouse, lines: DataFrame | None = None) ->
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> dict[str, int]:
     """Swap the silver rows of every revised invoice for the valid lines of its latest revision.
 
-    Returns how many invoices were replaced, inserted and removed.
+    Only files that hold a revised invoice are written again. Returns how many invoices were
+    replaced, inserted and removed.
     """
     require_columns(revisions, ("revision_id", "revised_at", *LINE_COLUMNS), "the revisions")
     warehouse.recover(CLEANED_TRANSACTIONS)
@@ -67,35 +68,38 @@ def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> dict[str, int
     revised = Lookup(revisions.groupBy("invoice").agg(F.max(version).alias("latest")), "invoice")
     current = revised.join(revisions).where(version == F.col("latest"))
     incoming = checkpoint(cleaning.clean_transactions(current).select(*SALE_COLUMNS))
-    report, months = _effect(revised.join(silver, "left_semi"), incoming)
+    outgoing = revised.join(silver.select("invoice", source_file()), "left_semi")
+    report, files = _effect(outgoing, incoming)
 
-    if months:
-        column = SALE_MONTH if SALE_MONTH in silver.columns else None
+    if any(report.values()):
+        column = partition_column(warehouse)
         if column:
-            silver = silver.where(F.col(column).isin(months))
-            incoming = incoming.withColumn(column, sale_month())
-        merged = revised.join(silver, "left_anti").unionByName(incoming, allowMissingColumns=True)
-        warehouse.rewrite(CLEANED_TRANSACTIONS, merged, column, months if column else ())
+            incoming = incoming.withColumn(column, sale_month()).hint("rebalance", column)
+        staying = revised.join(silver.where(lies_in(files)), "left_anti")
+        merged = staying.unionByName(incoming, allowMissingColumns=True)
+        warehouse.swap(CLEANED_TRANSACTIONS, files, merged, column)
     log.info("revised invoices: %s", report)
     return report
 
 
-def _effect(outgoing: DataFrame, incoming: DataFrame) -> tuple[dict[str, int], list[int]]:
-    """Invoice counts by what a merge does to them, and the months that it touches."""
-    old, new = (
-        rows.select("invoice", sale_month().alias("month"), F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((outgoing, False), (incoming, True))
-    )
-    touched = checkpoint(old.union(new).distinct())
+def partition_column(warehouse: Warehouse) -> str | None:
+    """The column by which the silver table is stored, if any."""
+    return SALE_MONTH if SALE_MONTH in warehouse.columns(CLEANED_TRANSACTIONS) else None
+
+
+def _effect(outgoing: DataFrame, incoming: DataFrame) -> tuple[dict[str, int], list[str]]:
+    """Invoice counts by what a merge does to them, and the files that it touches."""
+    new = incoming.select("invoice", F.lit(None))
+    touched = checkpoint(outgoing.toDF("invoice", "file").union(new).distinct())
     had, has = F.col("had"), F.col("has")
     counts = (
         touched.groupBy("invoice")
-        .agg(F.bool_or(~F.col("is_new")).alias("had"), F.bool_or("is_new").alias("has"))
+        .agg(F.bool_or(F.isnotnull("file")).alias("had"), F.bool_or(F.isnull("file")).alias("has"))
         .agg(
             F.count_if(had & has).alias("replaced"),
             F.count_if(~had).alias("inserted"),
             F.count_if(~has).alias("removed"),
         )
     )
-    months = sorted(row.month for row in touched.select("month").distinct().collect())
-    return counts.first().asDict(), months
+    files = [row.file for row in touched.select("file").dropna().distinct().collect()]
+    return counts.first().asDict(), files

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import recorded_among
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import cleaning, star
 from tillhouse.scratch import checkpoint_with
@@ -54,7 +55,7 @@ def append_order_lines(warehouse: Warehouse, feed: DataFrame) -> dict[str, int]:
     targets = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, LOADED_LINES)
     for table in targets:
         warehouse.recover(table)
-    loaded = appended_lines(warehouse).select("message_id")
+    loaded = recorded_among(appended_lines(warehouse).select("message_id"), feed, "message_id")
     sales = number_rows(
         cleaning.feed_sales(feed).join(loaded, "message_id", "left_anti"),
         "order_line_id",

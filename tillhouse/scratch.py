@@ -12,6 +12,7 @@ from tillhouse.errors import ConfigurationError
 from tillhouse.sources.files import Folder, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+JOB_FOLDER_SETTING = "spark.tillhouse.jobFolder"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -36,7 +37,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(JOB_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed at the end of the block."""
+    folder = WorkFolder(Folder(spark, shared_folder(spark)), label)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all that the session put at a `scratch_path` within it.
+
+    Results that are still needed must have been written elsewhere by then.
+    """
+    with work_folder(spark, "job") as folder:
+        spark.conf.set(JOB_FOLDER_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.unset(JOB_FOLDER_SETTING)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,11 +96,8 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like `spill`, whose tables are all removed at the end of the block."""
-    folder = WorkFolder(Folder(spark, shared_folder(spark)), "spill")
-    try:
+    with work_folder(spark, "spill") as folder:
         yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
-    finally:
-        folder.discard()
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

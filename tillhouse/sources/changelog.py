@@ -1,13 +1,24 @@
 """Tables that take a small change per batch, on plain Parquet.
 
-Batches are numbered from 0 without gaps. Each writes only its own folder, from the state before
-it, so running a batch again after a crash gives the same table.
+Batches are numbered from 0 without gaps. Each writes only one folder, from the state before it, so
+running a batch again after a crash gives the same table.
+
+The folders work like the digits of a counter in base `fan_in`: every `fan_in`-th batch merges the
+folders since the last such batch into one of the next level, and so on upward. Both the folders
+to read and the times that a row is copied grow only with the logarithm of the number of batches.
 """
 
+import operator
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import reduce
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TillhouseError
+from tillhouse.functions.dates import calendar_date
 from tillhouse.operators.joins import Lookup
 from tillhouse.session import small_table
 from tillhouse.sources.files import Folder
@@ -16,71 +27,108 @@ from tillhouse.sources.warehouse import Warehouse, write_parquet
 
 BATCH_NOTE = "_batch.json"
 
+Period = tuple[date, date]
 
-class AppendLog:
-    """Rows that are only ever added, such as the ids of the messages seen so far."""
-
-    def __init__(self, warehouse: Warehouse, table: Table):
-        self.folder, self.schema = warehouse.folder(table), table.schema
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Set the rows that `batch` adds."""
-        write_parquet(rows, self.folder / f"batch={batch}")
-
-    def read(self, before: int) -> DataFrame:
-        """The rows of all batches before that one."""
-        if before == 0:
-            return small_table(self.folder.spark, [], self.schema)
-        rows = self.folder.spark.read.schema(f"{self.schema}, batch int").parquet(self.folder.path)
-        return rows.where(F.col("batch") < before).drop("batch")
 
+class AppendLog:
+    """Rows that are only ever added, such as the ids of the messages seen so far.
 
-class KeyedTable:
-    """One row per key, upserted at the cost of the changed rows rather than of the whole table.
-
-    Every `cycle`-th batch stores all rows, the batches between store their changes, and reading
-    takes each key's newest row. Two cycles of folders are used in turn, which bounds both the
-    storage and the work of reading.
+    If the table names a `time`, rows are stored in its order, and reading some periods skips the
+    files and row groups of all others.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, cycle: int = 16):
-        self.folder, self.schema = warehouse.folder(table), table.schema
-        self.keys, self.cycle = table.keys, cycle
+    def __init__(self, warehouse: Warehouse, table: Table, fan_in: int = 16):
+        self.folder, self.table, self.fan_in = warehouse.folder(table), table, fan_in
 
     def next_batch(self) -> int:
         """The number of batches stored so far."""
-        slots = (self.folder / name for name in self.folder.names())
-        stored = [slot.read_note(BATCH_NOTE) for slot in slots if slot.has(BATCH_NOTE)]
+        runs = (self.folder / name for name in self.folder.names())
+        stored = [run.read_note(BATCH_NOTE)["batch"] for run in runs if run.has(BATCH_NOTE)]
         return max(stored, default=-1) + 1
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def write(self, rows: DataFrame, batch: int, note: Any = None) -> None:
+        """Set the rows that `batch` adds, and any small `note` for the batch after it."""
+        *untouched, target = self._runs(batch + 1)
+        day = calendar_date(self.table.time or F.lit(None))
+        rows = rows.withColumns({"batch": F.lit(batch).cast("bigint"), "day": day})
+        if merged := self._runs(batch)[len(untouched) :]:
+            rows = self._merge(self._scan(merged).unionByName(rows))
+            rows = rows.orderBy(self.table.time) if self.table.time else rows
+        elif self.table.time:
+            rows = rows.sortWithinPartitions("day")
+        write_parquet(rows, target)
+        target.write_note(BATCH_NOTE, {"batch": batch, "note": note})
+
+    def read(self, before: int, during: Sequence[Period] | None = None) -> DataFrame:
+        """The rows of all batches before that one, optionally only those `during` some periods."""
+        return self.versions(before, during).drop("batch")
+
+    def versions(self, before: int, during: Sequence[Period] | None = None) -> DataFrame:
+        """Like `read`, with each row's `batch`. Some may have been replaced by later ones."""
+        rows = self._scan(self._runs(before))
+        if during is not None:
+            within = (F.col("day").between(*period) for period in during)
+            rows = rows.where(reduce(operator.or_, within, F.lit(False)))
+        return rows.drop("day")
+
+    def note(self, before: int) -> Any:
+        """The note of the batch before that one; None before the first."""
+        return self._runs(before)[-1].read_note(BATCH_NOTE)["note"] if before else None
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions
+
+    def _runs(self, batches: int) -> list[Folder]:
+        """The folders that hold that many batches, the oldest first."""
+        runs, level = [], 0
+        while batches:
+            batches, digit = divmod(batches, self.fan_in)
+            runs[:0] = (self.folder / f"level-{level}-{slot:02d}" for slot in range(digit))
+            level += 1
+        return runs
+
+    def _scan(self, runs: Sequence[Folder]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.table.schema}, batch bigint, day date"
+        if not runs:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*(run.path for run in runs))
+
+
+class KeyedTable(AppendLog):
+    """One row per key, upserted at the cost of the changed rows rather than of the whole table."""
+
+    def upsert(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Store `rows`, at most one per key, as the changes of the next or the latest batch."""
         expected = self.next_batch()
         if batch not in (expected, expected - 1):
             raise TillhouseError(f"{self.folder.path} expects batch {expected}, not {batch}")
-        rows = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        if batch and batch % self.cycle == 0:
-            rows = self._newest(self.versions(batch).unionByName(rows))
-        write_parquet(rows, self._slot(batch))
-        self._slot(batch).write_note(BATCH_NOTE, batch)
-
-    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The table as it is now or was `before` a batch, and optionally `only` some keys of it."""
-        rows = self.versions(self.next_batch() if before is None else before)
+        self.write(rows, batch, note)
+
+    def read(
+        self,
+        before: int | None = None,
+        during: Sequence[Period] | None = None,
+        only: Lookup | None = None,
+    ) -> DataFrame:
+        """The table as it is now or was `before` a batch, and optionally `only` some keys of it.
+
+        With `during`, each key has its newest row among those of these periods.
+        """
+        rows = self.versions(self.next_batch() if before is None else before, during)
         columns = [name for name in rows.columns if name != "batch"]
-        return self._newest(only.join(rows, "left_semi") if only else rows).select(*columns)
+        return self._merge(only.join(rows, "left_semi") if only else rows).select(*columns)
 
-    def versions(self, before: int) -> DataFrame:
-        """Each key's newest row before a batch, and some older ones, with their `batch`."""
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
-        if before == 0:
-            return small_table(spark, [], schema)
-        batches = range((before - 1) // self.cycle * self.cycle, before)
-        return spark.read.schema(schema).parquet(*(self._slot(batch).path for batch in batches))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.table.keys).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _slot(self, batch: int) -> Folder:
-        return self.folder / f"slot-{batch % (2 * self.cycle):02d}"
+
+def periods_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[Period]:
+    """The fewest periods that hold each day with so many days `before` and `after` it."""
+    periods, lowest, highest = [], date.min.toordinal(), date.max.toordinal()
+    for day in sorted(map(date.toordinal, days)):
+        first, last = max(day - before, lowest), min(day + after, highest)
+        if periods and first <= periods[-1][1] + 1:
+            first, _ = periods.pop()
+        periods.append((first, last))
+    return [(date.fromordinal(first), date.fromordinal(last)) for first, last in periods]

@@ -4,9 +4,11 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE = "_SUCCESS"
+# No normalised path holds this.
+SEPARATOR = "/./"
 
 
 class Folder:
@@ -19,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def create(self) -> None:
         """Make the folder and its parents, if absent."""
         system, path = self._locate()
@@ -40,12 +47,13 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in the folder that match a glob, sorted; none if it doesn't exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
-
-    def empty_files(self) -> list[str]:
-        """The names of the files of length zero, which Spark's readers pass over in silence."""
-        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        return sorted(entry.getPath().getName() for entry in empty)
+        system, path = self._locate(pattern)
+        if not (entries := system.globStatus(path)):
+            return []
+        # Joined in the JVM, since fetching the entries one by one takes several calls for each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _as_sequence(self.spark, paths).mkString(SEPARATOR)
+        return sorted(entry.rpartition("/")[2] for entry in listing.split(SEPARATOR))
 
     def is_complete(self) -> bool:
         """Whether the write that filled the folder finished."""
@@ -83,10 +91,6 @@ class Folder:
         finally:
             stream.close()
 
-    def _entries(self, pattern: str = "*"):
-        system, path = self._locate(pattern)
-        return system.globStatus(path) or []
-
     def _locate(self, name: str = ""):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -102,3 +106,15 @@ class WorkFolder(Folder):
         """Remove the folder with all that was written to it."""
         system, path = self._locate()
         system.delete(path, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The escaped `path` of every file that Spark listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = _as_sequence(spark, scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)

@@ -9,13 +9,15 @@ LAYERS = ("bronze", "silver", "gold")
 class Table:
     """A table's place in the warehouse.
 
-    Without a `schema`, its files say what it holds. A table that takes upserts names its `keys`.
+    Without a `schema`, its files say what it holds. A table that takes upserts names its `keys`,
+    and one that streams read by period names its `time` column.
     """
 
     layer: str
     name: str
     schema: str | None = None
     keys: tuple[str, ...] = ()
+    time: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"

@@ -1,12 +1,16 @@
 """The warehouse: plain Parquet tables at `<root>/<layer>/<name>`, with one writer per table."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import TableUnavailableError
+from tillhouse.session import small_table
 from tillhouse.sources.files import Folder, WorkFolder
 from tillhouse.sources.tables import LAYERS, Table
 
@@ -14,14 +18,18 @@ log = logging.getLogger(__name__)
 
 PLAN = "_plan.json"
 APPLIED = "_applied.json"
+CLEARED = "_cleared"
+SCHEMA_NOTES = "_schema-*.json"
+SUPERSEDED = "_superseded"
+RENAMES_AT_ONCE = 32
 
 
 class Warehouse:
     """Reads and writes the tables under one root folder.
 
     Tables that can be derived again are simply overwritten (`replace`, `replace_partitions`).
-    Changes that build on a table's own rows (`append`, `rewrite`) are first written in full to a
-    staging folder, from which `recover` completes them if the job stops halfway.
+    Changes that build on a table's own rows (`append`, `swap`, `rewrite`) are written once, to a
+    staging folder, and moved in by renaming; `recover` completes that if the job stops halfway.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -49,9 +57,16 @@ class Warehouse:
             raise TableUnavailableError(
                 f"{table} is missing or incomplete in {self.root.path}; run the job that builds it"
             )
-        reader = self.spark.read
-        reader = reader.schema(table.schema) if table.schema else reader.option("mergeSchema", True)
-        return reader.parquet(self.folder(table).path)
+        folder, reader = self.folder(table), self.spark.read
+        schema = table.schema or _noted_schema(folder)
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
+        return reader.parquet(folder.path)
+
+    def columns(self, table: Table) -> list[str]:
+        """The table's column names, if possible without listing its files; none if it is absent."""
+        if not self.has(table):
+            return []
+        return _noted_schema(self.folder(table)).names or self.read(table).columns
 
     def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace the table's schema and rows, and return the number of rows written."""
@@ -59,9 +74,8 @@ class Warehouse:
         self.recover(table)
         folder = self.folder(table)
         written = write_parquet(rows, folder, partition_by)
-        if partition_by and not written and not table.schema:
-            # A partitioned write of no rows leaves no file to read the schema from.
-            write_parquet(rows.drop(partition_by).limit(0), folder)
+        if not table.schema:
+            _note_schema(folder, rows.schema)
         log.info("%s: %d rows written", table, written)
         return written
 
@@ -85,6 +99,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows to a table, creating it if need be, and return their number."""
         self.recover(table)
+        self._admit_columns(table, rows)
         staged = self._staging(table) / "append"
         written = write_parquet(rows, staged, partition_by)
         self._move_in(table, staged)
@@ -92,26 +107,43 @@ class Warehouse:
         return written
 
     def append_once(
-        self, table: Table, rows: DataFrame, staged: Folder, partition_by: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        staged: Folder,
+        ticket: str,
+        partition_by: str | None = None,
     ) -> None:
-        """Append through `staged`. Using that folder again finishes the append, adding nothing."""
-        if not staged.is_complete():
+        """Append through `staged`. With its latest `ticket` again, that append is only finished."""
+        if not staged.has(ticket):
+            self._admit_columns(table, rows)
             write_parquet(rows, staged, partition_by)
+            staged.mark(ticket)
         self._move_in(table, staged)
 
-    def rewrite(
-        self, table: Table, rows: DataFrame, column: str | None = None, values: Sequence[int] = ()
+    def swap(
+        self, table: Table, files: Sequence[str], rows: DataFrame, partition_by: str | None = None
     ) -> None:
-        """Replace the table, or its partitions `values` of `column`, by rows derived from it."""
-        staged = WorkFolder(self._staging(table), "rewrite")
-        write_parquet(rows, staged, column)
-        plan = {"schema": rows.schema.toDDL(), "column": column, "values": list(values)}
-        staged.write_note(PLAN, plan)
-        self._apply_rewrite(table, staged)
-        staged.discard()
+        """Put `rows` in place of some of the table's `files`, as `source_file` names them.
+
+        No other file is touched. The old ones are kept under `_superseded` until they expire.
+        """
+        depth = 2 if partition_by else 1
+        names = [unquote("/".join(file.split("/")[-depth:])) for file in files]
+        self._stage_and_apply(table, rows, partition_by, {"files": names})
+
+    def rewrite(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace the table by rows derived from it. None of its old files is kept."""
+        self._stage_and_apply(table, rows, partition_by, {"schema": rows.schema.jsonValue()})
+
+    def leftovers(self, table: Table) -> list[str]:
+        """Other folders that hold rows of the table: superseded files and stopped changes."""
+        parents = (self.root / SUPERSEDED / str(table), self._staging(table))
+        folders = (parent / name for parent in parents for name in parent.names())
+        return [folder.path for folder in folders if _data_files(folder)]
 
     def recover(self, table: Table) -> None:
-        """Complete an `append` or `rewrite` that was staged in full but then cut short."""
+        """Complete a change that was staged in full but then cut short."""
         for staged in self._unapplied_rewrites(table):
             log.warning("%s: completing an interrupted update", table)
             self._apply_rewrite(table, staged)
@@ -137,26 +169,55 @@ class Warehouse:
     def _staging(self, table: Table) -> Folder:
         return self.root / "_staging" / str(table)
 
-    def _move_in(self, table: Table, staged: Folder) -> None:
+    def _admit_columns(self, table: Table, rows: DataFrame) -> None:
+        """Create the table if need be, and add any new columns to the schema noted beside it."""
         folder = self.folder(table)
         if not folder.exists():
             folder.mark()
-        _move_data_files(staged, folder)
+        if not table.schema and (folder.names(SCHEMA_NOTES) or not _data_files(folder)):
+            _note_schema(folder, rows.schema)
+
+    def _move_in(self, table: Table, staged: Folder) -> None:
+        _move_files(_data_files(staged), staged, self.folder(table))
 
     def _unapplied_rewrites(self, table: Table) -> list[Folder]:
         staging = self._staging(table)
         return [staging / name for name in staging.names() if (staging / name).has(PLAN)]
 
+    def _stage_and_apply(
+        self, table: Table, rows: DataFrame, partition_by: str | None, plan: dict
+    ) -> None:
+        staged = WorkFolder(self._staging(table), "rewrite")
+        write_parquet(rows, staged, partition_by, gather=False)
+        staged.write_note(PLAN, plan)
+        self._apply_rewrite(table, staged)
+        staged.discard()
+
     def _apply_rewrite(self, table: Table, staged: Folder) -> None:
         plan, folder = staged.read_note(PLAN), self.folder(table)
-        rows, column = self.spark.read.schema(plan["schema"]).parquet(staged.path), plan["column"]
-        write_parquet(rows, folder, column, keep_other_partitions=bool(column), gather=False)
-        emptied = {f"{column}={value}" for value in plan["values"]} - set(staged.names())
-        for partition in emptied:
-            write_parquet(rows.drop(column).limit(0), folder / partition)
+        if "files" in plan:
+            remaining = set(plan["files"]).intersection(_data_files(folder))
+            _move_files(remaining, folder, self.root / SUPERSEDED / str(table) / staged.name)
+        elif not staged.has(CLEARED):
+            schema = StructType.fromJson(plan["schema"])
+            # Written by partitions, no rows leave no file, whatever the table's layout is to be.
+            write_parquet(small_table(self.spark, [], "part int, value int"), folder, "part")
+            _note_schema(folder, schema)
+            staged.mark(CLEARED)
+        self._move_in(table, staged)
         staged.move(PLAN, staged, APPLIED)
 
 
+def source_file() -> Column:
+    """The file that a row of `Warehouse.read` lies in."""
+    return F.col("_metadata.file_path")
+
+
+def lies_in(files: Sequence[str]) -> Column:
+    """A filter that makes a scan skip all other files."""
+    return source_file().isin(files)
+
+
 def write_parquet(
     rows: DataFrame,
     folder: Folder,
@@ -179,13 +240,32 @@ def write_parquet(
     return seen.get["rows"]
 
 
-def _move_data_files(source: Folder, target: Folder) -> None:
-    target.create()
-    for name in source.names():
-        if name.endswith(".parquet"):
-            source.move(name, target)
-        elif "=" in name:
-            _move_data_files(source / name, target / name)
+def _noted_schema(folder: Folder) -> StructType:
+    """The table's columns, which spares reading the footer of every file; none if not noted."""
+    notes = folder.names(SCHEMA_NOTES)
+    return StructType.fromJson(folder.read_note(notes[-1])) if notes else StructType()
+
+
+def _note_schema(folder: Folder, schema: StructType) -> None:
+    known = _noted_schema(folder)
+    if added := [field for field in schema if field.name not in known.names]:
+        widened = StructType([*known, *added])
+        folder.write_note(SCHEMA_NOTES.replace("*", f"{len(widened):06d}"), widened.jsonValue())
+
+
+def _data_files(folder: Folder) -> list[str]:
+    """The paths of the Parquet files in a folder and its partitions, relative to the folder."""
+    names = folder.names()
+    partitions = (name for name in names if "=" in name)
+    nested = (f"{name}/{file}" for name in partitions for file in _data_files(folder / name))
+    return [*(name for name in names if name.endswith(".parquet")), *nested]
+
+
+def _move_files(names: Collection[str], source: Folder, target: Folder) -> None:
+    for partition in {name.rpartition("/")[0] for name in names}:
+        (target / partition).create()
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda name: source.move(name, target), names))
 
 
 def _quoted(name: str) -> str:

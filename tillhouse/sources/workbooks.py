@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.session import send_with_tasks
 from tillhouse.sources import xlsx
+from tillhouse.sources.files import listed_files
 
 send_with_tasks(xlsx.__name__)
 send_with_tasks(__name__)
@@ -32,6 +33,16 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return named_files(spark.read.load(folder, format="binaryFile", **FILE_OPTIONS))
 
 
+def empty_workbooks(files: DataFrame) -> DataFrame:
+    """The `file` and `error` of each workbook of length zero behind `read_workbook_files`.
+
+    Spark lists such files but gives them to no task, so they are those that the scan lacks.
+    """
+    name = F.url_decode(F.expr("replace(substring_index(path, '/', -1), '+', '%2B')"))
+    unread = listed_files(files).select(name.alias("file")).exceptAll(files.select("file"))
+    return unread.withColumn("error", F.lit("the file is empty"))
+
+
 def named_files(binary_files: DataFrame) -> DataFrame:
     """Reduce rows of Spark's `binaryFile` source to `file` name, `length` and `content`."""
     return binary_files.selectExpr("substring_index(path, '/', -1) AS file", "length", "content")
@@ -67,7 +78,10 @@ def workbook_id(file: str = "file") -> Column:
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> int:
-    """Write a table of uploaded workbooks into an existing folder as files; returns how many."""
+    """Write a table of uploaded workbooks into an existing folder as files; returns how many.
+
+    Executors write the files, so on a cluster the folder must be one that they all share.
+    """
     saved = upload_files(uploads).mapInArrow(partial(_save_files, folder), "files bigint")
     return saved.agg(F.sum("files")).first()[0] or 0
 

@@ -33,6 +33,8 @@ ROW_SCHEMA = pa.schema(
 ROWS_PER_BATCH = 10_000
 RUN_BYTES = 32 * 1024
 COLUMN_LETTERS = 3
+# How a character that XML can't carry is written, as in `_x000D_` for a carriage return.
+ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 # What the zip, XML and number readers raise for a damaged, encrypted or foreign file.
 DAMAGE = (
@@ -194,7 +196,7 @@ def _cell_value(cell: ElementTree.Element, namespace: str, strings: list[str]) -
         return _number(stored)
     if cell_type == "b":
         return TEXT, "TRUE" if stored in ("1", "true") else "FALSE"
-    return ISO_TIME if cell_type == "d" else TEXT, stored
+    return ISO_TIME if cell_type == "d" else TEXT, _unescaped(stored)
 
 
 def _number(stored: str) -> tuple[str, str]:
@@ -212,4 +214,12 @@ def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without the phonetic hints that may follow it."""
     namespace = item.tag[: item.tag.index("}") + 1]
     runs = [item, *item.findall(f"{namespace}r")]
-    return "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    return _unescaped("".join(run.findtext(f"{namespace}t", "") for run in runs))
+
+
+def _unescaped(text: str) -> str:
+    """Escapes are UTF-16 units, so two of them can make one character."""
+    if "_x" not in text:
+        return text
+    units = ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
