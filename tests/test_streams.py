@@ -1,14 +1,17 @@
 """Streams across restarts and crashes, with lines that come late, twice or out of order."""
 
 import os
+import time
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.faults import crash_at
+from tests.faults import crash_at, data_files
 from tests.samples import HEADERS, LEDGER, Line, at, lines_frame, message, workbook, write_rows
 from tillhouse.jobs import bronze, silver
 from tillhouse.schemas import FEED_SCHEMA, LINE_COLUMNS
@@ -17,8 +20,8 @@ from tillhouse.sources.changelog import KeyedTable
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import lapses, loading, returns, totals, winback
-from tillhouse.streaming.feed import read_feed
+from tillhouse.streaming import lapses, loading, returns, runner, totals, winback
+from tillhouse.streaming.feed import read_feed, replay_feed
 
 
 def day(number: float):
@@ -50,6 +53,8 @@ def test_sales_join_the_silver_table_exactly_once(spark, warehouse, deliver, by_
     deliver(loading.clean_feed, {4: Line(invoicedate=None), 5: Line()})
     stored = warehouse.read(CLEANED_TRANSACTIONS).select("message_id")
     assert_same_rows(stored, zip([None, 1, 2, 4, 5]))
+    kept_reports = runner.read_reports(warehouse, CLEANED_TRANSACTIONS.name)
+    assert_same_rows(kept_reports, [(0, 3, 2, 1), (1, 2, 1, 1), (2, 2, 1, 1)])
 
 
 def test_each_workbook_is_loaded_once_however_old(spark, warehouse, tmp_path):
@@ -75,6 +80,37 @@ def test_each_workbook_is_loaded_once_however_old(spark, warehouse, tmp_path):
     assert_same_rows(unreadable, zip(["cut.xlsx", "empty.xlsx"]))
 
 
+def test_an_empty_file_is_listed_while_the_stream_runs(spark, warehouse, tmp_path):
+    source, listed = tmp_path / "in", warehouse.folder(bronze.UNREADABLE_FILES)
+    source.mkdir()
+    (source / "empty.xlsx").touch()
+    with ThreadPoolExecutor(1) as pool:
+        watch = pool.submit(loading.ingest_workbooks, warehouse, str(source), every="1 second")
+        deadline = time.monotonic() + 120
+        while not (data_files(listed) or watch.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        was_listed_live = bool(data_files(listed)) and not watch.done()
+        for query in spark.streams.active:
+            query.stop()
+    watch.result()
+    assert was_listed_live
+    assert warehouse.read(bronze.UNREADABLE_FILES).select("file").collect() == [("empty.xlsx",)]
+
+
+def test_a_replay_sends_some_copies_in_a_later_batch(spark, warehouse):
+    messages = [message(number // 2, Line()) for number in range(200)]
+    batches = defaultdict(list)
+
+    def note(_, rows, batch: int) -> None:
+        for row in rows.collect():
+            batches[row.message_id].append(batch)
+
+    feed = replay_feed(small_table(spark, messages, FEED_SCHEMA))
+    runner.run_stream(warehouse, "notes", feed, note)
+    assert {len(seen) for seen in batches.values()} == {2}
+    assert sum(first != second for first, second in batches.values()) > 5
+
+
 def test_customer_measures_count_a_split_invoice_once(warehouse, deliver):
     job, first = totals.keep_customer_measures, Line("A", invoicedate=day(3), country="Spain")
     deliver(job, {1: first, 2: Line(None, invoicedate=None, customer_id=2, country=None)})
@@ -86,9 +122,10 @@ def test_customer_measures_count_a_split_invoice_once(warehouse, deliver):
     assert_same_rows(KeyedTable(warehouse, totals.CUSTOMER_MEASURES).read(), expected)
 
 
-def test_a_batch_without_any_sale_changes_nothing(warehouse, deliver):
+def test_a_batch_without_any_new_sale_changes_nothing(warehouse, deliver):
     deliver(lapses.keep_lapse_alerts, {1: Line(invoicedate=day(0)), 2: Line(invoicedate=day(40))})
     deliver(lapses.keep_lapse_alerts, {3: Line(customer_id=None)})
+    deliver(lapses.keep_lapse_alerts, {1: Line(invoicedate=day(0))})
     assert lapses.read_lapse_alerts(warehouse).collect() == [(1, day(0), day(30), day(40))]
     assert deliver(loading.clean_feed)[1] == {"batch": 1, "read": 1, "kept": 0, "removed": 1}
 
@@ -98,7 +135,7 @@ def test_a_late_line_corrects_a_past_day(warehouse, deliver):
     deliver(job, {1: Line("A", invoicedate=day(0), country=None), 2: Line(invoicedate=day(4.5))})
     with crash_at(KeyedTable, "upsert"):
         deliver(job, {3: Line("A", invoicedate=day(0.5), country=None)})
-    deliver(job)
+    deliver(job, {2: Line(invoicedate=day(4.5))})
     expected = [(day(0).date(), None, 2, 2, 1, 2.0), (day(4).date(), "France", 1, 0, 1, 1.0)]
     assert_same_rows(KeyedTable(warehouse, totals.DAILY_COUNTRY_SALES).read(), expected)
 

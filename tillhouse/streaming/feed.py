@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.deduplication import first_sightings
 from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.schemas import FEED_SCHEMA
@@ -14,6 +13,7 @@ from tillhouse.streaming.runner import READ
 
 FILES_PER_BATCH = 1_000
 MIN_REPLAYED_ROWS_PER_FILE = 50_000
+HELD_BACK = 10
 
 
 def read_feed(
@@ -30,17 +30,22 @@ def pickup(files_per_batch: int) -> dict[str, object]:
 
 
 def replay_feed(messages: DataFrame, batches: int = 3) -> DataFrame:
-    """An archive of messages as a stream of several batches, to rebuild a table from."""
+    """An archive of messages as a stream of several batches, to rebuild a table from.
+
+    The archive doesn't say when a message came again, so every `HELD_BACK`-th row is sent last.
+    As on the live feed, copies of a message then fall into different batches.
+    """
     spark = messages.sparkSession
     folder = scratch_path(spark, "feed")
     wanted = math.ceil(messages.count() / batches / MIN_REPLAYED_ROWS_PER_FILE)
     files_per_batch = max(1, min(wanted, shuffle_partitions(messages)))
-    # The last key lets the copies of one message be cut across files.
-    order = ("arrived_at", "message_id", F.spark_partition_id())
-    messages.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
+    numbered = messages.withColumn("_row", F.monotonically_increasing_id())
+    order = (F.col("_row") % HELD_BACK == 0, "arrived_at", "_row")
+    in_files = numbered.repartitionByRange(batches * files_per_batch, *order)
+    in_files.drop("_row").write.parquet(folder)
     return read_feed(spark, folder, files_per_batch)
 
 
 def new_sales(feed: DataFrame, *columns: str) -> DataFrame:
     """`message_id` and `columns` of the stream's sales, each once however late it comes again."""
-    return first_sightings(clean_transactions(feed).select("message_id", *columns), ["message_id"])
+    return clean_transactions(feed).select("message_id", *columns).dropDuplicates(["message_id"])

@@ -1,11 +1,15 @@
 """Alerts for customers who go thirty days without buying."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_date, days, time_literal
 from tillhouse.operators.joins import Lookup
 from tillhouse.plans.cleaning import clean_transactions, dated
+from tillhouse.scratch import checkpoint, checkpoint_with
+from tillhouse.session import side_by_side
 from tillhouse.sources.changelog import KeyedTable
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -19,6 +23,7 @@ ACTIVE_SPELLS = Table(
     "customer_id bigint, spells array<struct<first: timestamp_ntz, last: timestamp_ntz>>, "
     "latest timestamp_ntz",
     keys=("customer_id",),
+    time="latest",
 )
 LAPSE_ALERTS = Table(
     "live",
@@ -52,18 +57,24 @@ def _store_lapses(warehouse: Warehouse, sales: DataFrame, batch: int) -> None:
     daily = sales.groupBy("customer_id", calendar_date().alias("day")).agg(
         F.min("invoicedate").alias("first"), F.max("invoicedate").alias("last")
     )
-    visits = Lookup(daily.drop("day"), "customer_id")
-    known = state.read(batch, only=visits).select("customer_id", F.inline("spells"))
-    state.upsert(_spells(visits.table.unionByName(known)), batch)
-
+    visits, seen = checkpoint_with(daily.drop("day"), latest=F.max("last").cast("string"))
     # The stream's clock is the latest time of any sale. Silent customers lapse as it passes them.
-    versions, is_changed = state.versions(batch + 1), F.col("batch") == batch
-    clocks = versions.agg(F.max(F.when(~is_changed, F.col("latest"))), F.max("latest")).first()
-    before, now = map(time_literal, clocks)
-    just_lapsed = (F.col("latest") + days(LAPSE_DAYS)).between(before, now)
-    due = Lookup(versions.where(is_changed | just_lapsed).select("customer_id"), "customer_id")
-    lapses = state.read(batch + 1, only=due).select("customer_id", _lapses(now).alias("lapses"))
-    KeyedTable(warehouse, LAPSE_ALERTS).upsert(lapses, batch)
+    before = state.note(batch)
+    now = max(filter(None, (before, seen["latest"])), default=None)
+    due = visits.select("customer_id")
+    if before and now > before:
+        last_bought = [date.fromisoformat(t[:10]) - timedelta(LAPSE_DAYS) for t in (before, now)]
+        due = due.union(state.versions(batch, during=[last_bought]).select("customer_id"))
+
+    known = state.read(batch, only=Lookup(due.distinct(), "customer_id"))
+    spans = visits.unionByName(known.select("customer_id", F.inline("spells")))
+    spells = checkpoint(_spells(spans))
+    lapses = spells.select("customer_id", _lapses(time_literal(now)).alias("lapses"))
+    side_by_side(
+        warehouse.spark,
+        lambda: state.upsert(spells, batch, note=now),
+        lambda: KeyedTable(warehouse, LAPSE_ALERTS).upsert(lapses, batch),
+    )
 
 
 def _spells(spans: DataFrame) -> DataFrame:

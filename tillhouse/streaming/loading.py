@@ -1,13 +1,15 @@
 """Streams that append to the bronze and silver tables, each row exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.bronze import UNREADABLE_FILES, empty_workbooks
-from tillhouse.jobs.silver import SALE_MONTH, sale_month
+from tillhouse.jobs.bronze import UNREADABLE_FILES
+from tillhouse.jobs.silver import partition_column, sale_month
 from tillhouse.plans.workbooks import unreadable_files, workbook_lines
 from tillhouse.schemas import LINE_SCHEMA, SALE_COLUMNS
-from tillhouse.scratch import checkpoint, spilled
+from tillhouse.scratch import checkpoint, checkpoint_with, spilled
 from tillhouse.session import side_by_side, small_table
 from tillhouse.sources import workbooks
 from tillhouse.sources.files import Folder
@@ -27,20 +29,16 @@ def ingest_workbooks(
 
     Further sheet columns are kept in the map `other_cells`, since a stream has one fixed schema.
     Damaged files go to `bronze.unreadable_files` with their batch. Files of length zero reach no
-    task, and are added there when the stream ends.
+    task, and are looked for separately while the stream runs.
     """
     reader = warehouse.spark.readStream.format("binaryFile").schema(workbooks.FILE_SCHEMA)
     files = reader.load(source, **workbooks.FILE_OPTIONS, **pickup(files_per_batch))
     files = workbooks.named_files(files).observe(READ, F.count("*"))
-    reports = run_stream(warehouse, RAW_LINES.name, files, _store_workbooks, every)
+    list_empty = partial(_list_empty_workbooks, warehouse, source)
+    reports = run_stream(warehouse, RAW_LINES.name, files, _store_workbooks, every, list_empty)
     if not warehouse.folder(RAW_LINES).exists():
         no_lines = small_table(warehouse.spark, [], f"{LINE_SCHEMA}, workbook_id bigint")
         warehouse.replace(RAW_LINES, no_lines)
-    empty = empty_workbooks(Folder(warehouse.spark, source))
-    warehouse.recover(UNREADABLE_FILES)
-    if warehouse.has(UNREADABLE_FILES):
-        empty = empty.join(warehouse.read(UNREADABLE_FILES), "file", "left_anti")
-    warehouse.append(UNREADABLE_FILES, empty)
     return reports
 
 
@@ -52,31 +50,42 @@ def clean_feed(
     return run_stream(warehouse, CLEANED_TRANSACTIONS.name, sales, _store_sales, every)
 
 
+def _list_empty_workbooks(warehouse: Warehouse, source: str) -> None:
+    empty = workbooks.empty_workbooks(workbooks.read_workbook_files(warehouse.spark, source))
+    warehouse.recover(UNREADABLE_FILES)
+    if warehouse.has(UNREADABLE_FILES):
+        unlisted = empty.join(warehouse.read(UNREADABLE_FILES), "file", "left_anti")
+        empty, found = checkpoint_with(unlisted, files=F.count("*"))
+        if not found["files"]:
+            return
+    warehouse.append(UNREADABLE_FILES, empty)
+
+
 def _store_workbooks(warehouse: Warehouse, files: DataFrame, batch: int) -> None:
-    staged = _staged(warehouse, RAW_LINES, batch)
+    staged, ticket = _staging(warehouse, RAW_LINES, batch)
     with spilled(workbooks.unpack_workbooks(checkpoint(files))) as rows:
 
         def store_lines() -> None:
             lines = workbook_lines(rows).withColumn("workbook_id", workbooks.workbook_id())
-            warehouse.append_once(RAW_LINES, lines.drop("file"), staged / "lines")
+            warehouse.append_once(RAW_LINES, lines.drop("file"), staged / "lines", ticket)
 
         def store_unreadable() -> None:
             damaged = unreadable_files(rows).hint("rebalance")
-            warehouse.append_once(UNREADABLE_FILES, damaged, staged / "unreadable")
+            warehouse.append_once(UNREADABLE_FILES, damaged, staged / "unreadable", ticket)
 
         side_by_side(warehouse.spark, store_lines, store_unreadable)
 
 
 def _store_sales(warehouse: Warehouse, sales: DataFrame, batch: int) -> None:
-    staged = _staged(warehouse, CLEANED_TRANSACTIONS, batch)
-    if staged.is_complete():
+    staged, ticket = _staging(warehouse, CLEANED_TRANSACTIONS, batch)
+    if staged.has(ticket):
         # The rows are staged already, but only running the batch records its ids in the state.
         sales.write.format("noop").mode("append").save()
-    partitions = warehouse.folder(CLEANED_TRANSACTIONS).names(f"{SALE_MONTH}=*")
-    if partitions:
-        sales = sales.withColumn(SALE_MONTH, sale_month())
-    warehouse.append_once(CLEANED_TRANSACTIONS, sales, staged, SALE_MONTH if partitions else None)
+    if column := partition_column(warehouse):
+        sales = sales.withColumn(column, sale_month())
+    warehouse.append_once(CLEANED_TRANSACTIONS, sales, staged, ticket, column)
 
 
-def _staged(warehouse: Warehouse, table: Table, batch: int) -> Folder:
-    return stream_folder(warehouse, table.name) / "batches" / str(batch)
+def _staging(warehouse: Warehouse, table: Table, batch: int) -> tuple[Folder, str]:
+    """The folder that every batch of the stream passes through, and this batch's ticket."""
+    return stream_folder(warehouse, table.name) / "staged", f"_batch-{batch}"

@@ -1,15 +1,17 @@
 """Matching returns in the live feed to the sales they reverse, whichever arrives first."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
-from tillhouse.functions.dates import days, time_literal
+from tillhouse.functions.dates import calendar_date, days
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import cast_types
-from tillhouse.scratch import checkpoint, checkpoint_with
-from tillhouse.sources.changelog import AppendLog, KeyedTable
+from tillhouse.scratch import checkpoint_with
+from tillhouse.sources.changelog import AppendLog, KeyedTable, periods_around
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import BatchReport, run_stream
@@ -21,6 +23,7 @@ RETURNABLE_SALES = Table(
     "state",
     "returnable_sales",
     "message_id bigint, customer_id bigint, stock_code string, invoicedate timestamp_ntz",
+    time="invoicedate",
 )
 RETURN_MATCHES = Table(
     "live",
@@ -28,6 +31,7 @@ RETURN_MATCHES = Table(
     "return_id bigint, customer_id bigint, stock_code string, returned_at timestamp_ntz, "
     "sale_id bigint, sold_at timestamp_ntz",
     keys=("return_id",),
+    time="returned_at",
 )
 
 
@@ -38,7 +42,8 @@ def keep_return_matches(
 
     A stream-to-stream join would pair every return with every such sale and could not take a match
     back. Each batch instead matches afresh its own returns and those that its sales could improve.
-    Matching a redelivered message again gives the same row.
+    Only stored rows within thirty days of the batch's lines are read. Matching a redelivered
+    message again gives the same row.
     """
     lines = cast_types(feed.where(rules.is_sale() | rules.is_return())).select(
         "message_id",
@@ -52,27 +57,24 @@ def keep_return_matches(
 
 def _store_matches(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
     history, matches = AppendLog(warehouse, RETURNABLE_SALES), KeyedTable(warehouse, RETURN_MATCHES)
-    lines = checkpoint(lines)
+    lines, sold = checkpoint_with(lines, days=_days_of(~F.col("is_return")))
     sales = lines.where("NOT is_return").drop("is_return").dropna()
-    history.write(sales.sortWithinPartitions("invoicedate"), batch)
+    history.write(sales, batch)
 
     spans = sales.groupBy(*PURCHASE).agg(
         F.min("invoicedate").alias("first"), F.max("invoicedate").alias("last")
     )
+    within_reach = periods_around(map(date.fromisoformat, sold["days"].split()), after=RETURN_DAYS)
     reopened = (
-        lookup(matches.versions(batch), spans, PURCHASE)
+        lookup(matches.versions(batch, during=within_reach), spans, PURCHASE)
         .where(F.col("returned_at").between(F.col("first"), F.col("last") + days(RETURN_DAYS)))
         .select("return_id", *PURCHASE, "returned_at")
     )
-    returns, times = checkpoint_with(
-        lines.where("is_return").drop("is_return").union(reopened).distinct(),
-        first=(F.min("invoicedate") - days(RETURN_DAYS)).cast("string"),
-        last=F.max("invoicedate").cast("string"),
-    )
+    returns = lines.where("is_return").drop("is_return").union(reopened).distinct()
+    returns, returned = checkpoint_with(returns, days=_days_of(F.lit(True)))
 
-    # The bounds reach the Parquet scan, which skips the sales of other times.
-    first, last = time_literal(times["first"]), time_literal(times["last"])
-    candidates = history.read(batch + 1).where(F.col("invoicedate").between(first, last))
+    return_days = map(date.fromisoformat, returned["days"].split())
+    candidates = history.read(batch + 1, during=periods_around(return_days, before=RETURN_DAYS))
     matched = asof_join(returns, candidates, PURCHASE, "invoicedate", F.col("message_id"))
     recent = F.when(F.col("match.time") + days(RETURN_DAYS) >= F.col("invoicedate"), F.col("match"))
     rows = matched.select(
@@ -83,3 +85,8 @@ def _store_matches(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
         recent["time"].alias("sold_at"),
     )
     matches.upsert(rows, batch)
+
+
+def _days_of(chosen: Column) -> Column:
+    """Aggregate: the dates of the chosen lines, as one text. The calendar bounds its length."""
+    return F.concat_ws(" ", F.collect_set(F.when(chosen, calendar_date())).cast("array<string>"))

@@ -1,11 +1,13 @@
 """Running a stream into the warehouse, with its progress kept beside the tables it fills."""
 
 import logging
-from collections import deque
+import math
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import is_single_process
@@ -23,13 +25,12 @@ STATE_SETTINGS = {
 }
 READ, KEPT = "read", "kept"
 REPORT_SECONDS = 5
-REPORTS_RETURNED = 1_000
 
 BatchReport = dict[str, int]
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> Folder:
-    """Where a stream keeps its offsets, its state and its staged batches."""
+    """Where a stream keeps its offsets, its state, its staged batch and its reports."""
     return warehouse.root / "_streams" / name
 
 
@@ -39,12 +40,15 @@ def run_stream(
     rows: DataFrame,
     store: Callable[[Warehouse, DataFrame, int], None],
     every: str | None = None,
+    chore: Callable[[], None] = lambda: None,
 ) -> list[BatchReport]:
     """Pass each batch's new or changed rows to `store`, continuing where the last run stopped.
 
     Ends when the files already there are done, or, given an interval such as '1 minute', looks for
     more `every` so often until it is stopped. A batch may be passed again after a crash, so `store`
-    must be safe to repeat. Logs the row counts of each batch and returns the latest of them.
+    must be safe to repeat. `chore` is done at the same interval, batch or no batch, and at the end.
+
+    Stores the row counts of every batch, and returns those of this run.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
@@ -54,18 +58,46 @@ def run_stream(
     writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
     with _defaults(warehouse.spark, _state_settings(warehouse.spark)):
         query = writer.start(checkpointLocation=(stream_folder(warehouse, name) / "progress").path)
-    reports: deque[BatchReport] = deque(maxlen=REPORTS_RETURNED)
+    reports: list[BatchReport] = []
+    pause = _seconds(warehouse.spark, every) if every else math.inf
     try:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(REPORT_SECONDS)
-            for report in _batch_reports(query):
-                if not reports or report["batch"] > reports[-1]["batch"]:
-                    log.info("%s: %s", name, report)
-                    reports.append(report)
+        chore_due = time.monotonic() + pause
+        while not query.awaitTermination(REPORT_SECONDS):
+            _record_reports(query, _reports_folder(warehouse, name), reports)
+            if time.monotonic() >= chore_due:
+                chore()
+                chore_due = time.monotonic() + pause
     finally:
         query.stop()
-    return list(reports)
+        _record_reports(query, _reports_folder(warehouse, name), reports)
+    chore()
+    return reports
+
+
+def read_reports(warehouse: Warehouse, name: str) -> DataFrame:
+    """The row counts of every batch that a stream has finished, in any run."""
+    folder = _reports_folder(warehouse, name)
+    folder.create()
+    schema = f"batch bigint, {READ} bigint, {KEPT} bigint, removed bigint"
+    return warehouse.spark.read.json(folder.path, schema, multiLine=True)
+
+
+def _reports_folder(warehouse: Warehouse, name: str) -> Folder:
+    return stream_folder(warehouse, name) / "reports"
+
+
+def _record_reports(query: StreamingQuery, folder: Folder, reports: list[BatchReport]) -> None:
+    for report in _batch_reports(query):
+        if not reports or report["batch"] > reports[-1]["batch"]:
+            log.info("%s: %s", folder.path, report)
+            reports.append(report)
+            if not folder.has(note := f"{report['batch']}.json"):
+                folder.write_note(note, report)
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(later.cast("double")).first()[0]
 
 
 def _batch_reports(query: StreamingQuery) -> Iterator[BatchReport]:
