@@ -57,3 +57,9 @@ def test_a_ready_made_query_runs_by_name(run, data_root):
 def test_an_expected_failure_is_one_clear_line(run):
     assert "silver.cleaned_transactions is missing" in run("gold", status=1)
     assert "no folder of workbooks" in run("refresh", "nowhere", status=1)
+
+
+def test_a_cluster_needs_a_named_warehouse(run, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "is_single_process", lambda spark: False)
+    assert cli.main(["gold"]) == 1
+    assert "give --warehouse" in capsys.readouterr().err

@@ -1,13 +1,25 @@
 """Incremental jobs: repeating one changes nothing, and a rerun after a crash completes it."""
 
 from datetime import date
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
 from tests.faults import crash_at, data_files
 from tests.samples import LEDGER, REVISION_SCHEMA, Line, at, lines_frame, message
-from tillhouse.jobs import gold, history, monthly_sales, silver, star_updates
+from tillhouse.jobs import (
+    gold,
+    gold_revisions,
+    history,
+    monthly_sales,
+    retention,
+    silver,
+    star_updates,
+)
 from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.plans import rfm
 from tillhouse.plans.cleaning import clean_transactions
@@ -72,6 +84,79 @@ def test_revisions_replace_insert_and_remove_invoices(spark, warehouse, by_month
     assert_same_rows(warehouse.read(tables.CLEANED_TRANSACTIONS).select(*SALE_COLUMNS), expected)
 
 
+def test_a_merge_writes_its_rows_once_and_leaves_other_files_alone(spark, warehouse, monkeypatch):
+    silver.build_silver(warehouse, lines_frame(spark, LEDGER).repartition(8, "invoice"))
+    folder, writes = warehouse.folder(tables.CLEANED_TRANSACTIONS), []
+    before, write = data_files(folder), DataFrameWriter.parquet
+
+    def counted_write(writer, path, **options):
+        writes.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    revision = message(1, LEDGER[0]._replace(quantity=7))
+    silver.merge_revisions(warehouse, small_table(spark, [revision], REVISION_SCHEMA))
+    assert len(writes) == 1
+    assert len(before.items() - data_files(folder).items()) == 1 < len(before)
+
+
+def test_revisions_reach_the_star_and_surviving_ids_stay(spark, warehouse):
+    def star() -> dict:
+        return {table: warehouse.read(table).collect() for table in tables.STAR_TABLES}
+
+    unnamed_pen = Line("1020", "2", None, 1, at("2020-10-01 12:00"), 2.5, 104, "Italy")
+    silver.build_silver(warehouse, lines_frame(spark, [*LEDGER, unnamed_pen]))
+    gold.build_gold(warehouse, date(2026, 1, 1))
+    before = star()
+    named_nine = Line("1021", "9", "Jug", 1, at("2020-12-20"), 70.0, 300, "Malta")
+    revisions = [message(1, LEDGER[12]._replace(quantity=0)), message(2, named_nine)]
+    revise = partial(
+        gold_revisions.apply_revisions,
+        warehouse,
+        small_table(spark, revisions, REVISION_SCHEMA),
+        date(2026, 1, 1),
+    )
+    with crash_at(Warehouse, "replace", lambda _, table, *rest: table == tables.DIM_DATE):
+        revise()
+    revise()
+
+    after = star()
+    old, new = ({row[0]: row for row in rows[tables.FACT_ORDER_LINE]} for rows in (before, after))
+    differing = [row for line_id, row in new.items() if row != old.get(line_id)]
+    changes = {row.invoice_no: (row.order_line_id in old, row.product_id) for row in differing}
+    assert changes == {"1008": (True, 5), "1020": (True, None), "1021": (False, 5)}
+    assert [old[line_id].invoice_no for line_id in old.keys() - new.keys()] == ["1012"]
+    assert len(new) == len(after[tables.FACT_ORDER_LINE])
+    products = set(before[tables.DIM_PRODUCT]) ^ set(after[tables.DIM_PRODUCT])
+    assert products == {(2, "2", "Pen"), (5, "9", "Jug")}
+    dates = {row[:2] for row in set(before[tables.DIM_DATE]) ^ set(after[tables.DIM_DATE])}
+    assert dates == {(10, date(2021, 1, 4)), (13, date(2020, 12, 20))}
+    rfm_ids = {row.customer_id: row.rfm_id for row in after[tables.FACT_RFM_CUSTOMER]}
+    assert rfm_ids == {101: 1, 103: 3, 104: 4, 105: 5, 106: 6, 107: 7, 300: 8}
+    listed = warehouse.read(gold_revisions.CHANGED_CUSTOMERS).where("change <> 'updated'")
+    assert_same_rows(listed.select("customer_id", "change"), [(102, "removed"), (300, "added")])
+
+
+def test_an_erasure_cut_short_is_completed_and_leaves_no_trace(spark, warehouse):
+    recent_return = Line("C9", quantity=-1, invoicedate=at("2020-12-30"), customer_id=106.5)
+    undated = Line(invoicedate=None, customer_id=103)
+    warehouse.replace(tables.RAW_LINES, lines_frame(spark, [*LEDGER, recent_return, undated]))
+    silver.build_silver(warehouse, by_month=True)
+    gold.build_gold(warehouse, date(2026, 1, 1))
+    scores = warehouse.read(tables.FACT_RFM_CUSTOMER).collect()
+
+    with crash_at(Warehouse, "_move_in", lambda _, table, staged: table.layer == "silver"):
+        retention.erase_dormant_customers(warehouse, retention_days=200)
+    assert retention.erase_dormant_customers(warehouse, retention_days=200)["raw_lines"] == 4
+    assert set(retention.erase_dormant_customers(warehouse, retention_days=200).values()) == {0}
+
+    kept = [row for row in scores if row.customer_id not in (103, 107)]
+    assert_same_rows(warehouse.read(tables.FACT_RFM_CUSTOMER), kept)
+    assert warehouse.read(tables.CLEANED_TRANSACTIONS).count() == 9
+    for file in Path(warehouse.root.path).rglob("*.parquet"):
+        assert {103, 107}.isdisjoint(pq.read_table(file).to_pydict().get("customer_id", []))
+
+
 def test_no_product_gets_a_second_id_after_a_crash(spark, warehouse, sales):
     known = small_table(spark, [(7, "B2", "Light"), (3, "X", "Gone")], tables.DIM_PRODUCT.schema)
     warehouse.replace(star_updates.PRODUCT_LIST, known)
@@ -123,6 +208,18 @@ def test_loads_give_the_scores_of_a_full_rebuild(spark, warehouse, sales, feed):
     assert (previous[103], previous[200]) == ("Lost", None)
 
 
+def test_the_previous_segment_is_the_one_before_any_load(spark, warehouse, sales, feed):
+    state = CustomerState(warehouse)
+    state.start(sales)
+    expected = rfm.score_customers(rfm.rfm_measures(sales)).select("customer_id", "segment")
+    expected = expected.collect()
+    for load in ("false", "quantity = 0", "message_id < 2", "true"):
+        state.apply(feed.where(load))
+        state.rescore()
+        previous = state.scores().select("customer_id", "previous_segment")
+        assert_same_rows(previous.dropna(), expected)
+
+
 def test_only_touched_months_are_restated(warehouse, sales, feed):
     folder = warehouse.folder(monthly_sales.MONTHLY_SALES)
     monthly_sales.summarise_months(warehouse, sales)

@@ -8,16 +8,28 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from tillhouse.errors import TillhouseError
-from tillhouse.jobs import bronze, gold, history, monthly_sales, publish, silver, star_updates
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.errors import ConfigurationError, TillhouseError
+from tillhouse.jobs import (
+    bronze,
+    gold,
+    history,
+    monthly_sales,
+    publish,
+    retention,
+    silver,
+    star_updates,
+)
+from tillhouse.jobs.database_refresh import refresh_in_database
+from tillhouse.jobs.gold_revisions import apply_revisions
 from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.jobs.integrity import check_star
 from tillhouse.jobs.refresh import refresh, resume
 from tillhouse.models import alive, churn, clusters, forecast, recommend, spend
 from tillhouse.plans import rfm
 from tillhouse.queries.catalogue import all_queries
+from tillhouse.scratch import is_single_process, job_scratch
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS, LAYERS
@@ -31,6 +43,9 @@ Handler = Callable[[Warehouse, Namespace], object]
 SOURCE: Option = ("source", {"help": "folder of .xlsx files"})
 FEED: Option = ("feed", {"help": "Parquet file or folder of feed messages"})
 LINES: Option = ("--lines", {"help": "Parquet invoice lines to read instead of the bronze table"})
+COLUMNS: Option = ("--columns", {"nargs": "*", "default": (), "help": "further columns to unpack"})
+REVISIONS: Option = ("revisions", {"help": "Parquet rows of revised invoices"})
+SPLIT_BY: Option = ("--split-by", {"default": "invoicedate", "help": "column to read in ranges of"})
 RUN_DATE: Option = ("--run-date", {"type": date.fromisoformat, "help": "default: today in UTC"})
 OUTPUT: Option = ("--output", {"help": "new folder for the whole result, as Parquet"})
 EVERY: Option = ("--every", {"help": "keep running and look for files this often: '1 minute'"})
@@ -69,23 +84,35 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.handler(Warehouse(build_session(), args.warehouse), args)
+        with job_scratch(spark):
+            _deliver(args.handler(_warehouse(spark, args), args), args)
     except TillhouseError as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    needs_one = args.handler not in (_query, _refresh_database)
+    if needs_one and not args.warehouse and not is_single_process(spark):
+        raise ConfigurationError("on a cluster, give --warehouse a folder all executors share")
+    return Warehouse(spark, args.warehouse or "warehouse")
+
+
+def _deliver(result: object, args: Namespace) -> None:
     if not isinstance(result, DataFrame):
         print(json.dumps(result, default=str))
     elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    parser.add_argument("--warehouse", default="warehouse", help="root folder of the warehouse")
+    parser.add_argument("--warehouse", help="root folder; on one machine, by default ./warehouse")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -123,10 +150,10 @@ def _resume(warehouse, args):
     return resume(warehouse)
 
 
-@_command("bronze", SOURCE)
+@_command("bronze", SOURCE, COLUMNS)
 def _bronze(warehouse, args):
     """Load a folder of workbooks into the bronze table."""
-    return bronze.ingest_workbooks(warehouse, args.source)
+    return bronze.ingest_workbooks(warehouse, args.source, args.columns)
 
 
 @_command("silver", LINES, ("--by-month", {"action": "store_true", "help": "partition by month"}))
@@ -183,7 +210,26 @@ def _to_database(warehouse, args):
     return publish.copy_to_database(warehouse, Database.from_environment(), args.layers)
 
 
-@_command("merge-revisions", ("revisions", {"help": "Parquet rows of revised invoices"}))
+@_command("refresh-database", RUN_DATE, SPLIT_BY)
+def _refresh_database(warehouse, args):
+    """Rebuild silver and gold in that database from its own bronze.raw_lines."""
+    database = Database.from_environment()
+    return refresh_in_database(warehouse.spark, database, args.run_date, args.split_by)
+
+
+@_command("erase-dormant", ("--days", {"type": int, "default": retention.RETENTION_DAYS}))
+def _erase_dormant(warehouse, args):
+    """Erase the customers inactive for that many days from bronze, silver and the star schema."""
+    return retention.erase_dormant_customers(warehouse, args.days)
+
+
+@_command("revise-gold", REVISIONS, RUN_DATE)
+def _revise_gold(warehouse, args):
+    """Merge revised invoices into silver and carry them through to the star schema."""
+    return apply_revisions(warehouse, _parquet(warehouse, args.revisions), args.run_date)
+
+
+@_command("merge-revisions", REVISIONS)
 def _merge_revisions(warehouse, args):
     """Merge corrected, voided and missed invoices into the silver table."""
     return silver.merge_revisions(warehouse, _parquet(warehouse, args.revisions))
@@ -209,7 +255,6 @@ def _update_scores(warehouse, args):
     state = CustomerState(warehouse)
     if not state.is_started():
         state.start(_sales(warehouse))
-        state.rescore()
     added = state.apply(_parquet(warehouse, args.feed))
     state.rescore()
     return {"new_sales": added}

@@ -13,6 +13,7 @@ from tillhouse.plans import (
     snapshots,
     star,
 )
+from tillhouse.plans.response import response_by_score
 from tillhouse.queries.common import (
     new_warehouse,
     read_lines,
@@ -50,6 +51,11 @@ def segment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.segment_projection(segment_migration(spark, data_dir))
 
 
+def rfm_response_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score as of ninety days ago, how many customers have bought since, and for how much."""
+    return response_by_score(read_sales(spark, data_dir))
+
+
 def rfm_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers scored against the others in their own country."""
     sales = read_sales(spark, data_dir)

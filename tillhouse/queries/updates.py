@@ -1,23 +1,67 @@
 """Changing stored tables. Each query stores a starting state, updates it and returns the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.jobs import gold, history, monthly_sales, silver, star_updates
+from tillhouse.jobs import (
+    gold,
+    gold_revisions,
+    history,
+    monthly_sales,
+    retention,
+    silver,
+    star_updates,
+)
 from tillhouse.jobs.incremental_scores import CustomerState
-from tillhouse.queries.common import RUN_DATE, new_warehouse, read_sales, silver_warehouse
+from tillhouse.queries.common import (
+    RUN_DATE,
+    gold_warehouse,
+    new_warehouse,
+    read_lines,
+    read_sales,
+    silver_warehouse,
+    stacked,
+)
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.tables import CLEANED_TRANSACTIONS
+from tillhouse.sources.tables import CLEANED_TRANSACTIONS, RAW_LINES
 
 
 def merge_invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after merging corrected, voided and missed invoices into it."""
     warehouse = silver_warehouse(spark, data_dir, by_month=True)
-    silver.merge_revisions(warehouse, read_input(spark, data_dir, "invoice_revisions"))
+    silver.merge_revisions(warehouse, _revisions(spark, data_dir))
     return warehouse.read(CLEANED_TRANSACTIONS).select(*SALE_COLUMNS)
 
 
+def apply_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who change when revised invoices are carried through to the star schema."""
+    warehouse, revisions = gold_warehouse(spark, data_dir), _revisions(spark, data_dir)
+    gold_revisions.apply_revisions(warehouse, revisions, RUN_DATE)
+    return warehouse.read(gold_revisions.CHANGED_CUSTOMERS)
+
+
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, retention_days: int = retention.RETENTION_DAYS
+) -> DataFrame:
+    """What each table loses and keeps when long inactive customers are erased from all layers."""
+    warehouse = new_warehouse(spark)
+    warehouse.replace(RAW_LINES, read_lines(spark, data_dir))
+    silver.build_silver(warehouse)
+    gold.build_gold(warehouse, RUN_DATE)
+    removed = retention.erase_dormant_customers(warehouse, retention_days)
+    return stacked(
+        retention.with_customer(warehouse.read(table)).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(removed[table.name]).cast("bigint").alias("rows_removed"),
+            F.count("*").alias("rows_kept"),
+            F.count_distinct(retention.CUSTOMER).alias("customers_kept"),
+        )
+        for table in retention.CUSTOMER_TABLES
+    )
+
+
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known products updated from current sales, with every earlier id kept."""
     warehouse = new_warehouse(spark)
@@ -38,7 +82,6 @@ def incremental_rfm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer scores after applying the feed to stored state, one month of arrivals at a time."""
     state = CustomerState(new_warehouse(spark))
     state.start(read_sales(spark, data_dir))
-    state.rescore()
     feed, arrival = read_input(spark, data_dir, "line_feed"), month_start("arrived_at")
     for (month,) in sorted(feed.select(arrival).distinct().collect()):
         state.apply(feed.where(arrival == month))
@@ -59,3 +102,7 @@ def rfm_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     history.backfill_snapshots(warehouse, read_sales(spark, data_dir))
     return history.read_snapshots(warehouse)
+
+
+def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "invoice_revisions")
