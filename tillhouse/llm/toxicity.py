@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1_000
 ROWS_PER_TASK = 10_000
+HARMLESS_WORD = "hello"
 # Besides its words, a text has one of these features, for the logarithm of its vocabulary's size.
 SIZE_FEATURES = tuple(f"size {bits}" for bits in range(33))
 
@@ -75,9 +76,10 @@ def fit_toxicity_model(
         voters = _with_mined_lexicons(seed_voters(), _telling_words(labelled, settings), settings)
         label_model = _fit_to_tallies(voters, texts, labelled)
         sample = texts.where(ticket("doc_id", "text") * documents.count() < rows).select("text")
-        # A lexicon's words also stand as texts of their own, so that unseen ones get a weight.
-        known = sorted(frozenset().union(*voters.lexicons.values()))
-        sample = sample.union(small_table(spark, zip(["", *known]), "text string"))
+        # Each lexicon word is also set against a harmless one, so that unseen ones get a weight.
+        known = sorted(voters.words)
+        contrasts = zip(known + [HARMLESS_WORD] * len(known))
+        sample = sample.union(small_table(spark, contrasts, "text string"))
         taught = store(sample.withColumn("label", _posterior(voters, label_model)))
         vocabulary = sorted({*known, *_telling_words(taught, settings), *SIZE_FEATURES})
         return ToxicityModel(*_fit_linear(taught, vocabulary, settings), voters, label_model)

@@ -3,8 +3,11 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 LETTERS = re.compile(r"[^\W\d_]+")
+SEVERAL_HITS = 3
+DENSE_SHARE = 0.01
 
 # Common abuse, by kind and language.
 SEED_LEXICONS = {
@@ -29,7 +32,10 @@ PATTERNS = {
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon votes if a text has any of its words, and a pattern if it matches anywhere."""
+    """A lexicon votes if a text has any of its words, and a pattern if it matches anywhere.
+
+    Two more voters look at all lexicons together: for several hits, and for a dense share of them.
+    """
 
     lexicons: Mapping[str, frozenset[str]]
     patterns: Mapping[str, re.Pattern]
@@ -37,13 +43,23 @@ class Voters:
     @property
     def names(self) -> list[str]:
         """The voters, in the order of their votes."""
-        return [*self.lexicons, *self.patterns]
+        return ["several_hits", "dense_hits", *self.lexicons, *self.patterns]
+
+    @cached_property
+    def words(self) -> frozenset[str]:
+        """The words of all lexicons."""
+        return frozenset().union(*self.lexicons.values())
 
     def votes(self, text: str) -> list[bool]:
         """Whether each voter fires on the whole text."""
-        folded, words = text.casefold(), distinct_words(text)
-        return [not lexicon.isdisjoint(words) for lexicon in self.lexicons.values()] + [
-            pattern.search(folded) is not None for pattern in self.patterns.values()
+        folded = text.casefold()
+        words = LETTERS.findall(folded)
+        hits = list(filter(self.words.__contains__, words))
+        return [
+            len(hits) >= SEVERAL_HITS,
+            len(hits) > DENSE_SHARE * len(words),
+            *(not lexicon.isdisjoint(hits) for lexicon in self.lexicons.values()),
+            *(pattern.search(folded) is not None for pattern in self.patterns.values()),
         ]
 
 
