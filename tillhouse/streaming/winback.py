@@ -51,7 +51,8 @@ def keep_winback_alerts(
         )
         alerts = KeyedTable(batch_warehouse, WINBACK_ALERTS)
         added = Lookup(_one_alert_each(found), "customer_id")
-        alerts.upsert(_one_alert_each(added.table.unionByName(alerts.read(batch, added))), batch)
+        earlier = alerts.read(batch, only=added)
+        alerts.upsert(_one_alert_each(added.table.unionByName(earlier)), batch)
 
     sales = new_sales(dated(feed), "customer_id", "invoicedate", "total_price")
     return run_stream(warehouse, WINBACK_ALERTS.name, sales, store, every)
