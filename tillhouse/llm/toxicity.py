@@ -67,15 +67,16 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `documents` and any `labels` (`doc_id`, and `label` 1 for toxic) that they have.
 
-    Null labels are ignored. Without labels, or even documents, the seed voters alone teach it.
+    Null labels are ignored, and copies of a text count once in the samples. Without labels, or even
+    documents, the seed voters alone teach it.
     """
     spark, rows = documents.sparkSession, settings.training_rows
-    texts = documents.select("doc_id", text_of("text").alias("text"))
+    texts = documents.select(text_of("text").alias("text"))
     with workspace(spark) as store:
-        labelled = store(labelled_texts(documents, labels, rows))
+        labelled = store(labelled_texts(documents, labels, rows).drop("doc_id").distinct())
         voters = _with_mined_lexicons(seed_voters(), _telling_words(labelled, settings), settings)
         label_model = _fit_to_tallies(voters, texts, labelled)
-        sample = texts.where(ticket("doc_id", "text") * documents.count() < rows).select("text")
+        sample = texts.where(ticket("text") * documents.count() < rows).distinct()
         # Each lexicon word is also set against a harmless one, so that unseen ones get a weight.
         known = sorted(voters.words)
         contrasts = zip(known + [HARMLESS_WORD] * len(known))
