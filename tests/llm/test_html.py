@@ -27,6 +27,8 @@ PAGES = {
     f"<main><div class=part><h1>Title</h1>{BODY}</div><div class=part>{BODY}</div></main>": (
         ARTICLE + ARTICLE.removeprefix("Title")
     ),
+    f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>{f'<p>{LONG}' * 5}</div>": ARTICLE,
+    f"<article class='post has-comments'><h1>Title</h1>{BODY}</article>": ARTICLE,
     f"<div>{LONG}</div><article>Tiny.</article>": "Tiny.",
     "<div>" * 20_000 + "deep": "deep",
     "<p>again" * 20_000: "\n".join(["again"] * 20_000),

@@ -63,6 +63,7 @@ def test_plain_kinds_equal_a_scan_of_the_whole_text():
         ("ftp://jo:made-up@localhost/", "ftp://<SECRET>@localhost/"),
         ("4111111111111111 4111111111111111", "<ACCOUNT> <ACCOUNT>"),
         ("jo@192.0.2.1 and +1 555 010 0100", "<EMAIL> and <PHONE>"),
+        ("+1 (555) 010-0100 192.0.2.1", "<TELEPHONE> <IP>"),
         ("IBAN: GB83 WEST 1234 5698 7654 32", None),
         ("hotel 5550100; the secret: patience; 1.2.3.400", None),
     ],

@@ -16,6 +16,8 @@ from tillhouse.llm.html_lines import CONTAINERS, Element, Line, LineParser
 
 SMOOTHING_LINES = 1.0
 MAX_LINK_SHARE = 0.8
+# How much more content counts under a headline, so that a long unmarked thread doesn't win.
+HEADLINE_WEIGHT = 10
 # Elements by which a page declares its content, the narrower first.
 DECLARED = ("article", "main")
 
@@ -69,7 +71,7 @@ def _eligible(page: LineParser) -> np.ndarray:
         """Such as a form around everything, or a `div` of the class `with-sidebar`."""
         has_headline = headlines[element.stop] > headlines[element.start]
         has_most_text = 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
-        return element.tag in ("div", "form") and has_headline and has_most_text
+        return element.tag in {*CONTAINERS, "form"} and has_headline and has_most_text
 
     furniture = [part for part in page.elements if part.is_furniture and not wraps_page(part)]
     headers = {part for part in furniture if "header" in part.tag + part.classes}
@@ -83,8 +85,10 @@ def _eligible(page: LineParser) -> np.ndarray:
 def _content_region(page: LineParser, content_chars: np.ndarray) -> np.ndarray:
     """The lines of the container with most content, and of its like siblings that have some."""
     homes, weights = _homes(page.elements), Counter()
+    headed = {homes[line.element] for line in page.lines if line.element.tag == "h1"}
     for line, chars in zip(page.lines, content_chars.tolist(), strict=True):
-        weights[homes[line.element]] += chars
+        home = homes[line.element]
+        weights[home] += chars * (HEADLINE_WEIGHT if home in headed else 1)
     best = max(weights, key=weights.get)
     kind = (best.parent, best.tag, best.classes)
     alike = (home for home in +weights if (home.parent, home.tag, home.classes) == kind)

@@ -25,6 +25,8 @@ CARD_LAYOUT = re.compile(
     r"(?a)(?<!\d)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
 )
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+PHONE_DIGITS = range(8, 16)
+PHONE_HEAD = re.compile(r"\+(?:[ ().-]*+[0-9]){8,15}(?=\.? )")
 URL_LOGIN = re.compile(r"([^\s/?#@:]*+:[^\s/?#@]++)@")
 HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?,?(?: [A-Z][\w.'-]*){1,4}\Z")
 STREET_REACH = 80
@@ -90,10 +92,16 @@ def card(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def phone(text: str, start: int, end: int, floor: int) -> Parsed:
-    """From a plus sign: an international number of 8 to 15 digits."""
+    """From a plus sign: an international number of 8 to 15 digits.
+
+    If it runs on into other numbers, it is cut back to the last space that leaves a valid one.
+    """
     if not (found := PHONE.match(text, start)):
         return end, []
-    return _checked("phone", found, 8 <= len(_digits(found[0])) <= 15)
+    if len(_digits(found[0])) in PHONE_DIGITS:
+        return found.end(), [("phone", *found.span())]
+    head = PHONE_HEAD.match(found[0])
+    return found.end(), [("telephone", start, start + head.end())] if head else []
 
 
 def url_login(text: str, start: int, end: int, floor: int) -> Parsed:
