@@ -18,7 +18,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.pii import mask_personal_data
 from tillhouse.llm.quality_classifier import fit_quality_model, score_quality
 from tillhouse.llm.queries import DECISION_SCORE, default_tokenizer, read_labels
-from tillhouse.scratch import spill, workspace
+from tillhouse.scratch import scratch_path, workspace
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_input
 
@@ -60,23 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each is stored as Parquet and read back by the next."""
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Apply all stages to the documents, and write the result to the new folder `output`.
+
+    Each stage is stored as Parquet and read back by the next. Those tables go at the end.
+    """
     docs = read_input(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
     with workspace(spark) as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return spill(last_stage(spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokenized corpus, written to the shared folder and read back."""
+    output = scratch_path(spark, "corpus")
+    write_corpus(spark, sf_dir, output)
+    return spark.read.parquet(output)
 
 
 def main() -> None:
-    """Write the tokenized corpus to a new folder."""
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("output", help="folder to create")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    write_corpus(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":
