@@ -65,12 +65,13 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.column_stack(list(map(np.searchsorted, edges, rows.T)))
     margins, random = np.full(len(labels), forest.base), np.random.default_rng(0)
+    features_per_tree = int(np.ceil(settings.feature_share * len(edges)))
     for tree in range(settings.trees):
-        offered = random.permutation(len(edges))[: int(np.ceil(settings.feature_share * len(edges)))]
+        offered = random.permutation(len(edges))[:features_per_tree]
         chances = sigmoid(margins)
         gradients, hessians = labels - chances, chances * (1 - chances)
         features, cuts, reached = _grow(bins[:, offered], gradients, hessians, settings)
-        pull, weight = (np.bincount(reached, part, inner_nodes + 1) for part in (gradients, hessians))
+        pull, weight = (np.bincount(reached, by, inner_nodes + 1) for by in (gradients, hessians))
         forest.features[tree] = offered[features]
         forest.thresholds[tree] = edges[offered[features], cuts]
         forest.leaves[tree] = settings.learning_rate * pull / (weight + settings.ridge)
