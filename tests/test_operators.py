@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.samples import at
-from tillhouse.operators import ordering
+from tillhouse.operators import components, ordering
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
@@ -154,7 +154,9 @@ def test_asof_join_finds_the_latest_event(spark, chance):
     assert_same_rows(matched.select("key", "time", "match.payload"), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chance):
+@pytest.mark.parametrize("links_per_task", [1, components.LINKS_PER_TASK])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chance, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = chance.sample(range(100), 100)
     links = [*pairwise(chain), *((300, leaf) for leaf in range(200, 300))]
     links += [(401, 402), (402, 403), (403, 401), (402, 401), (500, 500)]

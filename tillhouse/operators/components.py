@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, checkpoint_with
 from tillhouse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+LINKS_PER_TASK = 500_000
 BATCHES_PER_BLOCK = 100
 
 
@@ -28,7 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row, and neither have nodes linked only to themselves.
     """
     edges = links.toDF("node", "root").where("node <> root")
-    edges = checkpoint(edges.mapInArrow(_contract_blocks, edges.schema))
+    edges, seen = checkpoint_with(edges, links=F.count("*"))
+    # Links are often a sliver of the rows they came from. Full tasks contract more of them.
+    packed = edges.coalesce(seen["links"] // LINKS_PER_TASK + 1)
+    edges = checkpoint(packed.mapInArrow(_contract_blocks, edges.schema))
     while not _forms_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges

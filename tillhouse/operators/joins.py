@@ -11,6 +11,8 @@ from tillhouse.scratch import checkpoint, checkpoint_with
 
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 BROADCAST_BYTES = 256 * 1024 * 1024
+# A small table may lie in thousands of slivers; it is read in tasks of about this size.
+TASK_BYTES = 8 * 1024 * 1024
 FIELD_BYTES = 16
 
 HOT_KEY_SAMPLE = 0.01
@@ -39,8 +41,9 @@ class Lookup:
             self.table, measured = table, table.agg(size.alias("size")).first()
         else:
             self.table, measured = checkpoint_with(table, size=size)
-        self.is_empty = not measured["size"]
-        self.is_small = self.is_empty or measured["size"] <= _broadcast_limit(table.sparkSession)
+        self.size = measured["size"] or 0
+        self.is_empty = not self.size
+        self.is_small = self.size <= _broadcast_limit(table.sparkSession)
 
     def join(
         self, rows: DataFrame, how: str = "inner", skewed_as: DataFrame | None = None
@@ -50,7 +53,8 @@ class Lookup:
         Where `rows` are costly to compute, `skewed_as` is a scan to sample for busy keys instead.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            packed = self.table.coalesce(self.size // TASK_BYTES + 1)
+            return rows.join(F.broadcast(packed), self.keys, how)
         hot = F.broadcast(_hot_keys(rows if skewed_as is None else skewed_as, self.keys))
         salts = F.coalesce("_salts", F.lit(1))
         # Unlike a random number, a row's partition is the same when its task is run again.
