@@ -34,6 +34,7 @@ from tillhouse.session import side_by_side
 
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 TOLERANCE = 1e-9
+TILE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -149,10 +150,7 @@ def _pairs_with_leaders(members: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, sequences: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of `node` and `other` that are linked.
-
-    They are stored before their components are sought, so that no task needs two Python workers.
-    """
+    """The pairs of `node` and `other` that are linked."""
 
     def are_linked(*sides: pa.ListScalar) -> bool:
         first, second = (side.values.to_numpy().view(np.uint64) for side in sides)
@@ -165,7 +163,7 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, matching: Matching) -> Data
     for end in pairs.columns:
         needed = recorded_among(sequences.toDF(end, f"{end}_shingles"), pairs, end)
         filled = Lookup(needed, end, stored=True, large=True).join(filled, skewed_as=pairs)
-    return checkpoint(filled.where(verify("node_shingles", "other_shingles")).select(pairs.columns))
+    return filled.where(verify("node_shingles", "other_shingles")).select(*pairs.columns)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -193,7 +191,7 @@ def _pairs_across_classes(texts: DataFrame, matching: Matching) -> DataFrame:
     outsiders = crowds.join(prefixes).where("class <> largest").drop("left_rows", "right_rows")
     others = prefixes.select("shingle", F.struct("node", "class", "length", "rest").alias("other"))
     return (
-        tiled_join(outsiders, others, crowds.table, ["shingle"])
+        tiled_join(outsiders, others, crowds.table, ["shingle"], TILE_ROWS)
         .where("other.class = largest OR other.class < class")
         .where(F.least("rest", "other.rest") >= _needed(matching, "length", "other.length"))
         .select("node", F.col("other.node").alias("other"))
