@@ -15,7 +15,7 @@ ITEMS = "item_id bigint, text string"
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     chance, widths = random.Random(10), (1, 9, 30)
     hashes = [chance.getrandbits(64) - 2**63 for _ in range(40)] + [-1] * 30
-    texts = small_table(spark, [(hashes,)], "words array<bigint>")
+    texts = small_table(spark, [(hashes,)], "hashes array<bigint>")
     for row in simhash.windows(texts, widths, stride=5).where("start <= 40").collect():
         for width, found in zip(widths, row.fingerprints, strict=True):
             window = hashes[row.start : row.start + width]

@@ -23,9 +23,12 @@ from tillhouse.scratch import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # An item gets the widest of these windows that fits into its shortest copy wherever that starts.
-WIDTHS = (1, 3, 5, 9, 15, 21, 30, 45, 60, 90)
+WIDTHS = (1, 3, 7, 15, 21, 30, 45, 60, 90)
 # Documents have a window at every fourth word, and items at every word.
 STRIDE = 4
+SHORT_WORD_BYTES = 3
+# Narrow windows lie close together by chance, and their items have no room for a changed word.
+WORDS_PER_RADIUS_BIT = 3
 INDEX_BYTES = 128 * 1024 * 1024
 BYTES_PER_ITEM_WORD = 128
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
@@ -38,6 +41,7 @@ class Overlap:
 
     Similarity is the share of the item's shingle weight that lies in one item-sized passage. A
     shingle weighs less the more items have it, so that a shared question template proves little.
+    `radius` is the Hamming radius of wide windows; narrow ones get one bit for every three words.
     A benchmark whose index exceeds `index_bytes` is searched in blocks, with one scan for each.
     """
 
@@ -77,7 +81,7 @@ def drop_contaminated(
 def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = checkpoint(_items(benchmark, overlap))
     blocks = items.groupBy("block").agg(F.sort_array(F.collect_set("width"))).collect()
-    texts = documents.select(text_digest().alias("digest"), _word_hashes().alias("words"))
+    texts = documents.select(text_digest().alias("digest"), _words())
     matches = [
         checkpoint(_matches(texts, items.where(F.col("block") == block), widths, overlap))
         for block, widths in blocks or [(0, WIDTHS[:1])]
@@ -91,15 +95,15 @@ def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, overlap: Ove
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each usable `item` with its `words`, weighted `shingles`, window `width` and `block`."""
+    """Each usable `item` with its `words`, `shingles`, `weights`, window `width` and `block`."""
     length = F.size("words")
     spare = F.floor((1 - overlap.threshold) * (length - overlap.shingle_words + 1) + TOLERANCE)
-    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= length - spare - STRIDE + 1)
+    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= length - spare - STRIDE)
     entries_per_window = simhash.BLOCKS * len(simhash.block_flips(overlap.radius))
     bytes_per_word = BYTES_PER_ITEM_WORD + 8 * entries_per_window
     usable = (
-        benchmark.select("item_id", _word_hashes().alias("words"))
-        .where(length >= max(overlap.shingle_words, STRIDE))
+        benchmark.select("item_id", _words())
+        .where(length >= max(overlap.shingle_words, STRIDE + 1))
         .distinct()
         .withColumns({"spare": spare.cast("int"), "bytes": length.cast("bigint") * bytes_per_word})
     )
@@ -117,8 +121,14 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     uses = items.select("item", "all_items", F.explode(distinct).alias("shingle"))
     weight = F.log1p(F.col("all_items") / F.col("count")).alias("weight")
     weighted = lookup(uses, uses.groupBy("shingle").count(), "shingle").groupBy("item")
-    shingles = F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("shingles")
-    return items.join(weighted.agg(shingles), "item")
+    listed = F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("listed")
+    total = F.aggregate("listed.weight", F.lit(0.0), lambda so_far, each: so_far + each)
+    return items.join(weighted.agg(listed), "item").select(
+        *items.columns,
+        F.col("listed.shingle").alias("shingles"),
+        F.col("listed.weight").alias("weights"),
+        total.alias("total"),
+    )
 
 
 def _matches(
@@ -127,21 +137,26 @@ def _matches(
     """Each `digest` and `item_id` that reach the threshold, for one block of `items`.
 
     The block's size bounds the broadcasts. A text stays in its task from the scan to the
-    verification, and only similarities are shuffled.
+    verification, and only matches are shuffled.
     """
-    details = items.select("item", "item_id", "shingles", "spare", F.size("words").alias("length"))
+    length = F.size("words").alias("length")
+    details = items.select("item", "item_id", "shingles", "weights", "total", "spare", length)
     placed = _candidates(texts, items, widths, overlap.radius).join(F.broadcast(details), "item")
     slack = F.col("spare") + STRIDE
     first = F.greatest(F.col("at") - slack, F.lit(0))
     passage = F.slice("words", first + 1, F.col("at") + F.col("length") + slack - first)
-    shared = F.filter("shingles", lambda each: F.array_contains("present", each["shingle"]))
+    shared_weight = F.aggregate(
+        F.array_intersect("shingles", _shingles(F.col("passage"), overlap)),
+        F.lit(0.0),
+        lambda so_far, each: so_far + F.col("weights")[F.array_position("shingles", each) - 1],
+    )
     return (
-        placed.select("digest", "item", "item_id", "shingles", passage.alias("passage"))
-        # As a generator's output, the passage's shingles are not worked out anew for each test.
-        .withColumn("present", F.explode(F.array(_shingles(F.col("passage"), overlap))))
-        .groupBy("digest", "item", "item_id")
-        .agg(F.max(_weight(shared) / _weight(F.col("shingles"))).alias("similarity"))
+        placed.withColumn("passage", passage)
+        # A generator's output keeps the filter out of the join, where it would end generated code.
+        .withColumn("similarity", F.explode(F.array(shared_weight / F.col("total"))))
         .where(F.col("similarity") >= overlap.threshold - TOLERANCE)
+        .groupBy("digest", "item", "item_id")
+        .agg(F.max("similarity").alias("similarity"))
     )
 
 
@@ -151,41 +166,50 @@ def _candidates(
     """Texts with each `item` that has a window near one of theirs, and where it would be `at`."""
     table = (F.array_position(F.lit(list(widths)), F.col("width")) - 1).cast("int")
     windows = checkpoint(
-        simhash.windows(items.select("item", "words", "width"), widths, stride=1)
+        _windows(items.select("item", "words", "width"), widths, stride=1)
         .where(F.col("start") + F.col("width") <= F.size("words"))
         .groupBy("item", table.alias("table"), F.get("fingerprints", table).alias("indexed"))
         .agg(F.min("start").alias("offset"))
     )
+    radii = [min(radius, width // WORDS_PER_RADIUS_BIT) for width in widths]
+    own_radius = F.lit(radii)[F.col("table")]
     own_keys = F.array(*simhash.block_keys("indexed", "table"))
     index = (
         windows.withColumn("own_key", F.explode(own_keys))
         .withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
+        .where(F.bit_count("flip") * simhash.BLOCKS <= own_radius)
         .groupBy(F.col("own_key").bitwiseXOR(F.col("flip")).alias("key"))
         .agg(F.collect_set("indexed").alias("nearby"))
     )
     distance = F.bit_count(F.get("fingerprints", "table").bitwiseXOR(F.col("indexed")))
     return (
-        simhash.windows(texts, widths, STRIDE)
+        _windows(texts, widths, STRIDE)
         .withColumn("key", F.explode_outer("keys"))
         .join(F.broadcast(index), "key")
         .withColumns({"table": simhash.table_of("key"), "indexed": F.explode("nearby")})
-        .where(distance <= radius)
+        .where(distance <= own_radius)
         .join(F.broadcast(windows), ["table", "indexed"])
         .select("digest", "words", "item", (F.col("start") - F.col("offset")).alias("at"))
     )
 
 
-def _word_hashes() -> Column:
+def _words() -> Column:
     """Words are compared in upper case, in which a text and its shouted copy always agree."""
-    words = F.regexp_extract_all(F.upper(text_of("text")), F.lit(WORD), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.regexp_extract_all(F.upper(text_of("text")), F.lit(WORD), 0).alias("words")
+
+
+def _windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
+    """A short word is hashed with the next, or a few common ones would decide every majority."""
+
+    def feature(word: Column, index: Column) -> Column:
+        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get("words", index + 1)))
+
+    hashed = texts.withColumn("hashes", F.transform("words", feature))
+    return simhash.windows(hashed, widths, stride)
 
 
 def _shingles(words: Column, overlap: Overlap) -> Column:
     size = overlap.shingle_words
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
     return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
-
-
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, each: total + each["weight"])

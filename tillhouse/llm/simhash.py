@@ -20,7 +20,7 @@ COUNTERS = {2: (0x5555555555555555, 1), 4: (0x3333333333333333, 3), 8: (0x0F0F0F
 
 
 def windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
-    """A row for every `stride`-th `start` in each text's `words`, which are 64-bit hashes.
+    """A row for every `stride`-th `start` in each text's `hashes`, one of 64 bits per word.
 
     It has the `fingerprints` of the windows that begin there, one for each width of up to 127
     words, and all their `keys`. A fingerprint is the bitwise majority of the window's hashes.
@@ -36,7 +36,7 @@ def windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
     }
     found = [_majority(runs[width], width) for width in widths]
     keys = [key for table, each in enumerate(found) for key in block_keys(each, str(table))]
-    last = F.greatest(F.size("words") - min(widths), F.lit(0))
+    last = F.greatest(F.size("hashes") - min(widths), F.lit(0))
     return (
         texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
         .withColumns(counts)
@@ -76,7 +76,7 @@ def block_flips(radius: int) -> list[int]:
 def _counters(run: range, bits: int) -> list[str]:
     """Longs of `bits`-bit counters for a run of words. Lane `i` counts bits `i`, `i + bits`, …"""
     if bits == 1:
-        return [f"coalesce(get(words, start + {run.start}), 0L)"]
+        return [f"coalesce(get(hashes, start + {run.start}), 0L)"]
     parts = [_counters(part, bits // 2) for part in _runs(run, bits)]
     return [
         _sum(_field(part[lane], shift, COUNTERS[bits][0] & FINGERPRINT) for part in parts)
