@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.columns import per_value, text_of
+from tillhouse.llm.columns import per_batch, per_value, text_of
 
 # The split pattern of the GPT-2 family of vocabularies. Bytes merge only within one match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,8 +51,12 @@ class Tokenizer:
 
         A list that was cut within a character gives bytes that aren't UTF-8. Unknown ids fail.
         """
-        decode = per_value(lambda ids: self._splitting.value.decode_bytes(ids or []), "binary")
-        return rows.withColumn("decoded", decode(token_ids))
+        return rows.withColumn("decoded", per_batch(self._decode_lists, "binary")(token_ids))
+
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
+        # Through numpy, the ids don't each become an Arrow scalar first.
+        ids = (each.values.to_numpy().tolist() if each.is_valid else [] for each in lists)
+        return pa.array(map(self._splitting.value.decode_bytes, ids), pa.binary())
 
     def _encode_text(self, text: str) -> np.ndarray:
         chunks = safe_chunks(text, self._chunk_chars)
