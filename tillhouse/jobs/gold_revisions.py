@@ -10,17 +10,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TillhouseError
 from tillhouse.functions.dates import calendar_parts, today_utc
 from tillhouse.jobs.silver import merge_revisions
-from tillhouse.jobs.star_updates import LOADED_LINES
+from tillhouse.jobs.star_updates import appended_lines
 from tillhouse.operators.joins import Lookup, lookup, recorded_among
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import reports, rfm, star
 from tillhouse.scratch import checkpoint
 from tillhouse.session import side_by_side
-from tillhouse.sources import tables
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_RFM_CUSTOMER, Table
+from tillhouse.sources.tables import (
+    CLEANED_TRANSACTIONS,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_ORDER_LINE,
+    FACT_RFM_CUSTOMER,
+    Table,
+)
 from tillhouse.sources.warehouse import Warehouse, lies_in, source_file
 
 CHANGED_CUSTOMERS = Table(
@@ -30,13 +38,13 @@ CHANGED_CUSTOMERS = Table(
     "monetary double, rfm_score string, segment string, previous_segment string",
 )
 # Rows to put into the line fact by their id, or to take out of it.
-LINE_CHANGES = Table("pending", "line_changes", f"{LOADED_LINES.schema}, is_removal boolean")
+LINE_CHANGES = Table("pending", "line_changes", f"{FACT_ORDER_LINE.schema}, is_removal boolean")
 REPLACED = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_RFM_CUSTOMER)
 NUMBERED = {
     "product_id": DIM_PRODUCT,
     "date_id": DIM_DATE,
     "rfm_id": FACT_RFM_CUSTOMER,
-    "order_line_id": LOADED_LINES,
+    "order_line_id": FACT_ORDER_LINE,
 }
 WATCHED = ("country", *rfm.MEASURES, "rfm_score")
 PREPARED, APPLIED = "prepared.json", "applied"
@@ -50,6 +58,9 @@ def apply_revisions(
     `gold.changed_customers` lists who was added, removed or updated by the latest revisions that
     had an effect. Returns the merge's counts of invoices.
     """
+    warehouse.recover(FACT_ORDER_LINE)
+    if not appended_lines(warehouse).isEmpty():
+        raise TillhouseError("the line fact holds lines from the feed; build the gold layer first")
     runs = warehouse.root / "_revisions"
     numbers = [name for name in runs.names() if (runs / name).has(PREPARED)]
     last_ids = dict.fromkeys(NUMBERED, 0)
@@ -76,7 +87,7 @@ def _prepare(
         new = number_rows(matched.where(F.isnull(name)).drop(name), name, [key], last_ids[name])
         return matched.where(F.isnotnull(name)).unionByName(new)
 
-    sales = warehouse.read(tables.CLEANED_TRANSACTIONS)
+    sales = warehouse.read(CLEANED_TRANSACTIONS)
     days = star.dim_date(sales, run_date).select("full_date")
     customers, products, dates, scores = side_by_side(
         warehouse.spark,
@@ -104,15 +115,14 @@ def _prepare(
 def _apply(warehouse: Warehouse, run: Folder) -> None:
     if run.has(APPLIED):
         return
-    warehouse.recover(LOADED_LINES)
-    lines, changes = warehouse.read(LOADED_LINES), warehouse.read(LINE_CHANGES)
+    lines, changes = warehouse.read(FACT_ORDER_LINE), warehouse.read(LINE_CHANGES)
     touched = Lookup(changes.select("order_line_id"), "order_line_id", stored=True)
     if not touched.is_empty:
         found = touched.join(lines.select("order_line_id", source_file().alias("file")))
         files = [row.file for row in found.select("file").distinct().collect()]
         staying = touched.join(lines.where(lies_in(files)), "left_anti")
         incoming = changes.where("NOT is_removal").drop("is_removal")
-        warehouse.swap(LOADED_LINES, files, staying.unionByName(incoming))
+        warehouse.swap(FACT_ORDER_LINE, files, staying.unionByName(incoming))
 
     had_effect = not (touched.is_empty and warehouse.read(_pending(CHANGED_CUSTOMERS)).isEmpty())
     listed = (CHANGED_CUSTOMERS,) if had_effect or not warehouse.has(CHANGED_CUSTOMERS) else ()
@@ -144,7 +154,7 @@ def _line_changes(
     warehouse: Warehouse, revisions: DataFrame, products: DataFrame, dates: DataFrame, last_id: int
 ) -> DataFrame:
     """Invoices whose lines differ from silver's get new lines; others at most a new product key."""
-    lines, sales = warehouse.read(LOADED_LINES), warehouse.read(tables.CLEANED_TRANSACTIONS)
+    lines, sales = warehouse.read(FACT_ORDER_LINE), warehouse.read(CLEANED_TRANSACTIONS)
     revised = revisions.selectExpr("invoice", "invoice AS invoice_no")
     old = checkpoint(recorded_among(lines, revised, "invoice_no"))
     new = checkpoint(star.order_lines(recorded_among(sales, revised, "invoice"), products, dates))
@@ -159,7 +169,7 @@ def _line_changes(
         warehouse.read(DIM_PRODUCT),
         products,
     )
-    kept = added.unionByName(relinked, allowMissingColumns=True)
+    kept = added.unionByName(relinked)
     removed = changed.join(old, "left_semi").withColumn("is_removal", F.lit(True))
     return removed.unionByName(kept.withColumn("is_removal", F.lit(False)))
 
