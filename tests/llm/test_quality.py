@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -89,7 +90,7 @@ def test_each_fault_is_named_and_the_order_never_changes_who_is_kept(spark):
         "word_length": " ".join(word * 4 for word in words),
         "few_letters": " ".join(map(str, range(1_000, 1_060))),
         "shouting": " ".join(words).upper(),
-        "bullet_lines": "\n".join(f"• {word}" for word in words),
+        "bullet_lines": "\n".join(" ".join(["•", *line]) for line in batched(words, 5)),
         "ellipsis_lines": "...\n".join(words),
     }
     rows = documents(spark, faults.values())
