@@ -1,16 +1,20 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from tests.samples import Line, at, write_rows
 from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.operators.joins import BROADCAST_SETTING, lookup
-from tillhouse.operators.ordering import number_stored_rows
+from tillhouse.operators.ordering import TOP_LIST_ROWS, number_stored_rows
 from tillhouse.plans import star
 from tillhouse.queries import dashboard
 from tillhouse.queries.common import RUN_DATE, read_sales, silver_warehouse
 from tillhouse.queries.sales import top_products_per_segment
+from tillhouse.queries.warehouse import gold_sql_report
+from tillhouse.schemas import LINE_SCHEMA
 from tillhouse.scratch import checkpoint
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.tables import CLEANED_TRANSACTIONS
@@ -80,13 +84,26 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir, plan_of):
 
 
 @pytest.mark.usefixtures("with_checkpointed_plans")
-def test_scoring_never_gathers_the_customers_in_one_task(spark, data_dir, plan_of):
-    plans = plan_of(dashboard.segment_counts(spark, data_dir))
+def test_scoring_never_gathers_the_customers_in_one_task(spark, tmp_path, plan_of):
+    times = (at("2024-01-01") + timedelta(hours=hours) for hours in range(2 * TOP_LIST_ROWS))
+    lines = [Line(invoicedate=time, price=n + 1.0, customer_id=n) for n, time in enumerate(times)]
+    write_rows(tmp_path / "invoice_lines.parquet", lines, LINE_SCHEMA)
+    plans = plan_of(dashboard.segment_counts(spark, str(tmp_path)))
     assert "rangepartitioning(column" in plans
     for step in ("SinglePartition", "Window", "Cartesian", "NestedLoop", "Python"):
         assert step not in plans
 
 
+def test_the_quarterly_report_shuffles_no_line(spark, data_dir, configure, capsys):
+    report = gold_sql_report(spark, data_dir)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    report.explain()
+    stages = capsys.readouterr().out.split(" Exchange ")
+    scanning_lines = [stage for stage in stages if re.search("Scan.*invoice_date_id", stage)]
+    assert scanning_lines
+    assert all("HashAggregate" in stage.splitlines()[1] for stage in scanning_lines)
+
+
 def test_a_table_is_broadcast_only_while_it_is_measured_to_be_small(spark, configure, plan_of):
     configure(BROADCAST_SETTING, 100_000)
     configure("spark.sql.autoBroadcastJoinThreshold", 1)

@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import LEDGER, lines_frame
 from tillhouse.errors import TiedQuintilesError
+from tillhouse.operators import ordering
 from tillhouse.plans import rfm, star
 from tillhouse.plans.cleaning import clean_transactions
 from tillhouse.session import small_table
@@ -22,7 +23,9 @@ def scored(spark, values: list[int]) -> list:
 
 
 @pytest.mark.parametrize("customers", [52, 53, 54, 55, 56])
-def test_scores_equal_pandas_quantile_cuts(spark, as_if_large, customers):
+@pytest.mark.parametrize("top_list", [0, ordering.TOP_LIST_ROWS])
+def test_scores_equal_pandas_quantile_cuts(spark, as_if_large, monkeypatch, customers, top_list):
+    monkeypatch.setattr(ordering, "TOP_LIST_ROWS", top_list)
     chance = random.Random(customers)
     rows = [
         (customer, chance.randrange(40), chance.randrange(3), chance.randrange(90) / 4)

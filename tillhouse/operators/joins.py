@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillhouse.scratch import checkpoint, checkpoint_with
+from tillhouse.scratch import checkpoint, checkpoint_with, measure
 
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 BROADCAST_BYTES = 256 * 1024 * 1024
@@ -38,7 +38,7 @@ class Lookup:
         if large:
             self.table, measured = table if stored else checkpoint(table), {"size": math.inf}
         elif stored:
-            self.table, measured = table, table.agg(size.alias("size")).first()
+            self.table, measured = table, measure(table, size=size)
         else:
             self.table, measured = checkpoint_with(table, size=size)
         self.size = measured["size"] or 0

@@ -21,6 +21,9 @@ from tillhouse.session import small_table
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 SLOT_BITS = 33
+BINS_PER_E_FOLD = 256
+# So few rows are sorted as a top list, which takes one job instead of four.
+TOP_LIST_ROWS = 5_000
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -118,13 +121,16 @@ def exact_quantiles(
     """For each numeric column, the rows on either side of the quantiles 0, 1/`parts`, … 1.
 
     Among n sorted rows, quantile k lies at zero-based position k·(n-1)/parts. Equal values are
-    ordered by the unique `key`. All columns share one sort, and only the wanted rows are fetched.
+    ordered by the unique `key`. A histogram shows which bins hold a quantile, and only the rows
+    of those bins are sorted.
 
-    `discrete` columns have few values, which a histogram finds, so only the rows tied at a
-    quantile are sorted. Those that are also `keyless` aren't sorted at all, and get a null key.
+    `discrete` columns have few values, and a bin for each. Those that are also `keyless` aren't
+    sorted at all, and get a null key.
     """
     values = rows.unpivot([key], list(columns), "column", "value")
-    values = values.withColumn("bin", F.when(F.col("column").isin(*discrete), F.col("value")))
+    by_magnitude = F.expr(f"floor(signum(value) * log1p(abs(value)) * {BINS_PER_E_FOLD})")
+    own_bin = F.when(F.col("column").isin(*discrete), F.col("value")).otherwise(by_magnitude)
+    values = values.withColumn("bin", own_bin)
     tallies = sorted(values.groupBy("column", "bin").count().collect())
     wanted = {}
     for column in columns:
@@ -204,13 +210,16 @@ def _rows_in_bins(
     """The `value` and key at each sought (column, bin, index), from a sort of only those bins."""
     chosen = {(column, value) for column, value, _ in sought}
     bins = _Stretches({row[:2]: row["count"] for row in tallies if row[:2] in chosen})
-    tests = (f"column = '{c}'" + ("" if v is None else f" AND bin = {v}") for c, v in chosen)
-    values = values.where(" OR ".join(tests)).drop("bin")
-    placed, blocks = _place_and_count(values, ["column", "value", key])
-    slots = {}
-    for spot in sought:
-        block, index = blocks.locate(bins.starts[spot[:2]] + spot[2])
-        slots[(block << SLOT_BITS) + index] = spot
+    positions = {spot: bins.starts[spot[:2]] + spot[2] for spot in sought}
+    tests = (f"column = '{column}' AND bin = {value}" for column, value in chosen)
+    values, order = values.where(" OR ".join(tests)).drop("bin"), ["column", "value", key]
+    if bins.total <= TOP_LIST_ROWS:
+        ranked = values.orderBy(*order).select("value", key).take(bins.total)
+        return {spot: ranked[position] for spot, position in positions.items()}
+
+    placed, blocks = _place_and_count(values, order)
+    places = {spot: blocks.locate(position) for spot, position in positions.items()}
+    slots = {(block << SLOT_BITS) + index: spot for spot, (block, index) in places.items()}
     picked = placed.where(f"_slot IN ({', '.join(map(str, slots))})")
     return {slots[at]: row for at, row in picked.select("_slot", F.struct("value", key)).collect()}
 

@@ -78,6 +78,14 @@ def checkpoint_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, d
     return kept, seen.get
 
 
+def measure(rows: DataFrame, /, **figures: Column) -> dict[str, Any]:
+    """Work out aggregate `figures` over `rows` in one stage, without a shuffle."""
+    seen = Observation()
+    observed = rows.observe(seen, *(value.alias(name) for name, value in figures.items()))
+    observed.write.format("noop").mode("append").save()
+    return seen.get
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table; for bulky rows that are read several times.
 

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams take checkpoints in every batch; drop them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh or a stream batch has more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs several JVM calls for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
