@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 from tillhouse.llm import simhash
-from tillhouse.llm.decontamination import Overlap, flag_contamination
+from tillhouse.llm.decontamination import SEGMENT_WORDS, Overlap, flag_contamination
 from tillhouse.session import small_table
 
 ITEMS = "item_id bigint, text string"
@@ -59,6 +59,17 @@ def test_planted_items_are_found_by_built_in_functions_alone(spark, monkeypatch,
     assert not any(step in plans for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_long_items_and_copies_across_segments_are_found(spark):
+    chance = random.Random(14)
+    short, long, filler = prose(chance, 12), prose(chance, 600), prose(chance, SEGMENT_WORDS)
+    texts = [filler[lead:] + short + filler for lead in range(1, 12, 3)]
+    texts += [filler[300:] + long[cut : cut + 481] + filler for cut in (0, 57, 118, 119)]
+    texts.append(long * 100)
+    benchmark = small_table(spark, enumerate(map(" ".join, [short, long])), ITEMS)
+    found = flag_contamination(documents(spark, map(" ".join, texts)), benchmark).drop("text")
+    assert [row.item_id for row in in_order(found)] == [0] * 4 + [1] * 5
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
     chance = random.Random(13)
     first, second = (" ".join(prose(chance, 7)) for _ in range(2))

@@ -8,7 +8,7 @@ A whole or shortened copy always has a window at distance zero, so it is always
 words changed inside is found if one of its windows stays within the radius.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,13 +24,16 @@ from tillhouse.scratch import checkpoint
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # An item gets the widest of these windows that fits into its shortest copy wherever that starts.
 WIDTHS = (1, 3, 7, 15, 21, 30, 45, 60, 90)
-# Documents have a window at every fourth word, and items at every word.
+# Documents have a window at every fourth word. Items have runs of four neighbouring windows, one
+# of which must line up with those; a long item has some `RUNS_PER_ITEM` such runs.
 STRIDE = 4
+RUNS_PER_ITEM = 8
+SEGMENT_WORDS = 4_096
 SHORT_WORD_BYTES = 3
 # Narrow windows lie close together by chance, and their items have no room for a changed word.
 WORDS_PER_RADIUS_BIT = 3
 INDEX_BYTES = 128 * 1024 * 1024
-BYTES_PER_ITEM_WORD = 128
+BYTES_PER_WINDOW = 128
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 TOLERANCE = 1e-9
 
@@ -80,12 +83,12 @@ def drop_contaminated(
 
 def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = checkpoint(_items(benchmark, overlap))
-    blocks = items.groupBy("block").agg(F.sort_array(F.collect_set("width"))).collect()
-    texts = documents.select(text_digest().alias("digest"), _words())
-    matches = [
-        checkpoint(_matches(texts, items.where(F.col("block") == block), widths, overlap))
-        for block, widths in blocks or [(0, WIDTHS[:1])]
-    ]
+    longest_passage = F.max(F.size("words") + 2 * F.col("slack"))
+    blocks = items.groupBy("block").agg(F.sort_array(F.collect_set("width")), longest_passage)
+    matches = []
+    for block, widths, passage_words in blocks.collect() or [(0, WIDTHS[:1], 0)]:
+        texts, own_items = _segments(documents, passage_words), items.where(F.col("block") == block)
+        matches.append(checkpoint(_matches(texts, own_items, widths, overlap)))
     closest = F.min(F.struct(-F.col("similarity"), "item_id"))["item_id"].alias("item_id")
     return (
         reduce(DataFrame.union, matches)
@@ -94,41 +97,62 @@ def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, overlap: Ove
     )
 
 
-def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each usable `item` with its `words`, `shingles`, `weights`, window `width` and `block`."""
-    length = F.size("words")
+def _segments(documents: DataFrame, passage_words: int) -> DataFrame:
+    """Texts in pieces of `words` that overlap by a passage, which bounds the work on one row."""
+    step = max(SEGMENT_WORDS, 4 * passage_words)
+    last = F.greatest(F.size("words") - passage_words, F.lit(1))
+    return (
+        documents.select(text_digest().alias("digest"), _words())
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+        .select("digest", F.slice("words", "first", step + passage_words).alias("words"))
+    )
+
+
+def _laid_out(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each usable `item` with its `words`, its `block`, and the `width` and `step` of its windows.
+
+    `slack` is how far a copy can reach beyond where one of its windows places the item.
+    """
+    length, width, step = F.size("words"), F.col("width"), F.col("step")
     spare = F.floor((1 - overlap.threshold) * (length - overlap.shingle_words + 1) + TOLERANCE)
-    fitting = F.filter(F.lit(list(WIDTHS)), lambda width: width <= length - spare - STRIDE)
+    shortest_copy = length - spare
+    fitting = F.filter(F.lit(list(WIDTHS)), lambda each: each <= shortest_copy - STRIDE)
+    widest_step = F.least(shortest_copy - width, length / RUNS_PER_ITEM)
     entries_per_window = simhash.BLOCKS * len(simhash.block_flips(overlap.radius))
-    bytes_per_word = BYTES_PER_ITEM_WORD + 8 * entries_per_window
+    windows = STRIDE * F.ceil((length - width + 1) / step)
     usable = (
         benchmark.select("item_id", _words())
         .where(length >= max(overlap.shingle_words, STRIDE + 1))
         .distinct()
-        .withColumns({"spare": spare.cast("int"), "bytes": length.cast("bigint") * bytes_per_word})
+        .withColumn("width", F.coalesce(F.array_max(fitting), F.lit(WIDTHS[0])))
+        .withColumn("step", STRIDE * F.greatest(F.floor(widest_step / STRIDE), F.lit(1)))
+        .withColumn("bytes", 16 * length + windows * (BYTES_PER_WINDOW + 8 * entries_per_window))
     )
-    items = rank_rows(usable, ["item_id", "words"], summing="bytes").select(
+    return rank_rows(usable, ["item_id", "words"], summing="bytes").select(
         F.col("rank").alias("item"),
         "item_id",
         "words",
-        "spare",
-        F.array_max(fitting).alias("width"),
+        width,
+        step,
+        (spare + STRIDE).cast("int").alias("slack"),
         F.floor((F.col("running") - F.col("bytes")) / overlap.index_bytes).alias("block"),
         F.col("group_size").alias("all_items"),
     )
-    items = checkpoint(items)
-    distinct = F.array_distinct(_shingles(F.col("words"), overlap))
+
+
+def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items with their distinct shingles in `groups` of equal weight, and its `total`."""
+    items = checkpoint(_laid_out(benchmark, overlap))
+    distinct = F.array_distinct(_shingles("words", overlap))
     uses = items.select("item", "all_items", F.explode(distinct).alias("shingle"))
-    weight = F.log1p(F.col("all_items") / F.col("count")).alias("weight")
-    weighted = lookup(uses, uses.groupBy("shingle").count(), "shingle").groupBy("item")
-    listed = F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("listed")
-    total = F.aggregate("listed.weight", F.lit(0.0), lambda so_far, each: so_far + each)
-    return items.join(weighted.agg(listed), "item").select(
-        *items.columns,
-        F.col("listed.shingle").alias("shingles"),
-        F.col("listed.weight").alias("weights"),
-        total.alias("total"),
+    weighted = (
+        lookup(uses, uses.groupBy("shingle").count(), "shingle")
+        .groupBy("item", F.log1p(F.col("all_items") / F.col("count")).alias("weight"))
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("groups"))
     )
+    return items.join(weighted, "item").withColumn("total", _weight(F.size))
 
 
 def _matches(
@@ -140,18 +164,15 @@ def _matches(
     verification, and only matches are shuffled.
     """
     length = F.size("words").alias("length")
-    details = items.select("item", "item_id", "shingles", "weights", "total", "spare", length)
+    details = items.select("item", "item_id", "groups", "total", "slack", length)
     placed = _candidates(texts, items, widths, overlap.radius).join(F.broadcast(details), "item")
-    slack = F.col("spare") + STRIDE
+    slack = F.col("slack")
     first = F.greatest(F.col("at") - slack, F.lit(0))
     passage = F.slice("words", first + 1, F.col("at") + F.col("length") + slack - first)
-    shared_weight = F.aggregate(
-        F.array_intersect("shingles", _shingles(F.col("passage"), overlap)),
-        F.lit(0.0),
-        lambda so_far, each: so_far + F.col("weights")[F.array_position("shingles", each) - 1],
-    )
+    shared_weight = _weight(lambda shingles: F.size(F.array_intersect(shingles, "present")))
     return (
         placed.withColumn("passage", passage)
+        .withColumn("present", _shingles("passage", overlap))
         # A generator's output keeps the filter out of the join, where it would end generated code.
         .withColumn("similarity", F.explode(F.array(shared_weight / F.col("total"))))
         .where(F.col("similarity") >= overlap.threshold - TOLERANCE)
@@ -166,8 +187,8 @@ def _candidates(
     """Texts with each `item` that has a window near one of theirs, and where it would be `at`."""
     table = (F.array_position(F.lit(list(widths)), F.col("width")) - 1).cast("int")
     windows = checkpoint(
-        _windows(items.select("item", "words", "width"), widths, stride=1)
-        .where(F.col("start") + F.col("width") <= F.size("words"))
+        _windows(items.select("item", "words", "width", "step"), widths, stride=1)
+        .where(f"start + width <= size(words) AND start % step < {STRIDE}")
         .groupBy("item", table.alias("table"), F.get("fingerprints", table).alias("indexed"))
         .agg(F.min("start").alias("offset"))
     )
@@ -209,7 +230,16 @@ def _windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
     return simhash.windows(hashed, widths, stride)
 
 
-def _shingles(words: Column, overlap: Overlap) -> Column:
+def _shingles(words: str, overlap: Overlap) -> Column:
+    # Not `slice`, which copies the whole array each time that a higher-order function calls it.
     size = overlap.shingle_words
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
+    run = ", ".join(f"get({words}, first + {offset})" for offset in range(size))
+    starts = f"sequence(0, greatest(size({words}) - {size}, 0))"
+    return F.expr(f"transform({starts}, first -> xxhash64({run}))")
+
+
+def _weight(count: Callable[[Column], Column]) -> Column:
+    """The weight of an item's shingles, taking `count` of each of its `groups`."""
+    return F.aggregate(
+        "groups", F.lit(0.0), lambda total, each: total + each["weight"] * count(each["shingles"])
+    )
