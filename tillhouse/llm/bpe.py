@@ -10,7 +10,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.columns import per_batch, per_value, text_of
+from tillhouse.llm.columns import per_batch, per_value, text_of, with_fields
 
 # The split pattern of the GPT-2 family of vocabularies. Bytes merge only within one match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +53,16 @@ class Tokenizer:
         """
         return rows.withColumn("decoded", per_batch(self._decode_lists, "binary")(token_ids))
 
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+
+        def there_and_back(value: str) -> tuple[np.ndarray, bytes]:
+            ids = self._encode_text(value)
+            return ids, self._splitting.value.decode_bytes(ids.tolist())
+
+        both = per_value(there_and_back, "token_ids array<int>, decoded binary")
+        return with_fields(documents, both(text_of(text)))
+
     def _decode_lists(self, lists: pa.Array) -> pa.Array:
         # Through numpy, the ids don't each become an Arrow scalar first.
         ids = (each.values.to_numpy().tolist() if each.is_valid else [] for each in lists)

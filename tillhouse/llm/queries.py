@@ -43,8 +43,7 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    tokenizer = default_tokenizer(spark)
-    coded = tokenizer.decode(tokenizer.encode(read_input(spark, data_dir, "documents")))
+    coded = default_tokenizer(spark).round_trip(read_input(spark, data_dir, "documents"))
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",
