@@ -64,7 +64,7 @@ def test_long_items_and_copies_across_segments_are_found(spark):
     short, long, filler = prose(chance, 12), prose(chance, 600), prose(chance, SEGMENT_WORDS)
     texts = [filler[lead:] + short + filler for lead in range(1, 12, 3)]
     texts += [filler[300:] + long[cut : cut + 481] + filler for cut in (0, 57, 118, 119)]
-    texts.append(long * 100)
+    texts.append(long * 8)
     benchmark = small_table(spark, enumerate(map(" ".join, [short, long])), ITEMS)
     found = flag_contamination(documents(spark, map(" ".join, texts)), benchmark).drop("text")
     assert [row.item_id for row in in_order(found)] == [0] * 4 + [1] * 5
