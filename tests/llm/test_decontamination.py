@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tests.llm.overlaps import brute_force, edited_copy
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
 from tillhouse.llm import simhash
 from tillhouse.llm.decontamination import SEGMENT_WORDS, Overlap, flag_contamination
@@ -12,6 +13,16 @@ from tillhouse.session import small_table
 ITEMS = "item_id bigint, text string"
 
 
+def assert_as_brute_force(spark, texts, items, overlap=Overlap()) -> list:
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = in_order(flag_contamination(documents(spark, map(" ".join, texts)), benchmark, overlap))
+    expected = brute_force(texts, items, overlap)
+    assert [row.n_items for row in found] == list(map(len, expected))
+    best = [max(each.values(), default=0) for each in expected]
+    assert [row.similarity for row in found] == pytest.approx(best)
+    return found
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     chance, widths = random.Random(10), (1, 9, 30)
     hashes = [chance.getrandbits(64) - 2**63 for _ in range(40)] + [-1] * 30
@@ -79,3 +90,32 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, as_if_large):
     found = [(row.contaminated, row.n_items, row.item_id) for row in in_order(flagged)]
     assert found[:3] == [(True, 2, 2), (True, 1, None), (True, 2, 2)]
     assert found[3:] == [(False, 0, None)] * len(ODD_TEXTS)
+
+
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    chance = random.Random(15)
+    leads = [*range(40), *range(SEGMENT_WORDS - 20, SEGMENT_WORDS + 1, 5)]
+    items = [prose(chance, 29) for _ in leads]
+    # The damaged copies are made up for the test.
+    texts = [
+        prose(chance, lead) + item[:14] + ["of"] + item[15:] + prose(chance, lead // 8)
+        for lead, item in zip(leads, items, strict=True)
+    ]
+    others = [prose(chance, length) for length in (9, 29, 44, 60, 100, 300)]
+    texts += [edited_copy(chance, item, edits) for item in others * 10 for edits in range(1, 6)]
+    items += others
+    found = assert_as_brute_force(spark, texts, items)
+    assert all(row.contaminated for row in found[: len(leads)])
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(shingle_words=3, threshold=0.5, radius=0)])
+def test_reordered_and_repetitive_copies_get_their_best_passage(spark, overlap):
+    chance = random.Random(16)
+    few = prose(chance, 3)
+    items = [prose(chance, 3), prose(chance, 80), prose(chance, 9) * 6, chance.choices(few, k=40)]
+    # The jumbled copies are made up for the test.
+    texts = [chance.choices(few, k=400) for _ in range(10)] + items
+    for item in items * 30:
+        cut, gap = chance.randrange(len(item)), chance.choices(few, k=chance.randrange(70))
+        texts.append(edited_copy(chance, item[cut:] + gap + item[:cut], 1))
+    assert_as_brute_force(spark, texts, items, overlap)

@@ -1,18 +1,19 @@
 """Finding benchmark items in documents, with built-in Spark functions only.
 
 Windows about as long as the items slide over every text, and their SimHash fingerprints are
-looked up in a multi-index of the items' windows. Each hit within the Hamming radius places the
-item on a passage, whose weighted shingle similarity to the item is then worked out exactly.
+looked up in a multi-index of the items' windows. Edits can push all of those beyond the Hamming
+radius, so the index also has anchors: windows of one shingle, so many of an item's heaviest that
+the others together stay below the threshold. They are looked up at every word.
 
-A whole or shortened copy always has a window at distance zero, so it is always found. A copy with
-words changed inside is found if one of its windows stays within the radius.
+A passage that reaches the threshold must hold an anchor, however it was cut, edited or reordered.
+The weighted shingle similarity of every passage around a hit is worked out exactly.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import simhash
@@ -23,17 +24,22 @@ from tillhouse.scratch import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # An item gets the widest of these windows that fits into its shortest copy wherever that starts.
-WIDTHS = (1, 3, 7, 15, 21, 30, 45, 60, 90)
-# Documents have a window at every fourth word. Items have runs of four neighbouring windows, one
-# of which must line up with those; a long item has some `RUNS_PER_ITEM` such runs.
+# Copies too short for any of them are found by their anchors.
+WIDTHS = (7, 15, 21, 30, 45, 60, 90)
+# Documents have a window at every fourth word, and items at every word.
 STRIDE = 4
-RUNS_PER_ITEM = 8
+# Anchors are filed under negative numbers, apart from the fingerprints.
+ANCHOR_TABLE = -1
+SIGN_BIT = -(2**63)
 SEGMENT_WORDS = 4_096
 SHORT_WORD_BYTES = 3
-# Narrow windows lie close together by chance, and their items have no room for a changed word.
+# Narrow windows lie close together by chance. Anchors find the copies beyond their radius.
 WORDS_PER_RADIUS_BIT = 3
 INDEX_BYTES = 128 * 1024 * 1024
 BYTES_PER_WINDOW = 128
+BYTES_PER_SHINGLE = 128
+# Weights that are added and taken away again must leave no rounding error.
+EXACT_WEIGHT = "decimal(18,15)"
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 TOLERANCE = 1e-9
 
@@ -98,42 +104,39 @@ def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, overlap: Ove
 
 
 def _segments(documents: DataFrame, passage_words: int) -> DataFrame:
-    """Texts in pieces of `words` that overlap by a passage, which bounds the work on one row."""
+    """Texts in pieces of `words` from a `first` one, overlapping by a passage, to bound a row."""
     step = max(SEGMENT_WORDS, 4 * passage_words)
     last = F.greatest(F.size("words") - passage_words, F.lit(1))
     return (
         documents.select(text_digest().alias("digest"), _words())
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
-        .select("digest", F.slice("words", "first", step + passage_words).alias("words"))
+        .select("digest", "first", F.slice("words", "first", step + passage_words).alias("words"))
     )
 
 
 def _laid_out(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each usable `item` with its `words`, its `block`, and the `width` and `step` of its windows.
+    """Each usable `item` with its `words`, its `block`, and the `width` of its windows.
 
-    `slack` is how far a copy can reach beyond where one of its windows places the item.
+    A passage is longer than the item by `slack` words at either end.
     """
-    length, width, step = F.size("words"), F.col("width"), F.col("step")
+    length = F.size("words")
     spare = F.floor((1 - overlap.threshold) * (length - overlap.shingle_words + 1) + TOLERANCE)
     shortest_copy = length - spare
     fitting = F.filter(F.lit(list(WIDTHS)), lambda each: each <= shortest_copy - STRIDE)
-    widest_step = F.least(shortest_copy - width, length / RUNS_PER_ITEM)
     entries_per_window = simhash.BLOCKS * len(simhash.block_flips(overlap.radius))
-    windows = STRIDE * F.ceil((length - width + 1) / step)
+    bytes_per_word = BYTES_PER_SHINGLE + BYTES_PER_WINDOW + 8 * entries_per_window
     usable = (
         benchmark.select("item_id", _words())
-        .where(length >= max(overlap.shingle_words, STRIDE + 1))
+        .where(length >= overlap.shingle_words)
         .distinct()
         .withColumn("width", F.coalesce(F.array_max(fitting), F.lit(WIDTHS[0])))
-        .withColumn("step", STRIDE * F.greatest(F.floor(widest_step / STRIDE), F.lit(1)))
-        .withColumn("bytes", 16 * length + windows * (BYTES_PER_WINDOW + 8 * entries_per_window))
+        .withColumn("bytes", length.cast("bigint") * bytes_per_word)
     )
     return rank_rows(usable, ["item_id", "words"], summing="bytes").select(
         F.col("rank").alias("item"),
         "item_id",
         "words",
-        width,
-        step,
+        "width",
         (spare + STRIDE).cast("int").alias("slack"),
         F.floor((F.col("running") - F.col("bytes")) / overlap.index_bytes).alias("block"),
         F.col("group_size").alias("all_items"),
@@ -160,60 +163,119 @@ def _matches(
 ) -> DataFrame:
     """Each `digest` and `item_id` that reach the threshold, for one block of `items`.
 
-    The block's size bounds the broadcasts. A text stays in its task from the scan to the
-    verification, and only matches are shuffled.
+    The block's size bounds the broadcasts. A text stays in its task, and a stretch around a hit is
+    shuffled only if it reaches the threshold as a whole.
     """
-    length = F.size("words").alias("length")
-    details = items.select("item", "item_id", "groups", "total", "slack", length)
-    placed = _candidates(texts, items, widths, overlap.radius).join(F.broadcast(details), "item")
-    slack = F.col("slack")
-    first = F.greatest(F.col("at") - slack, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("at") + F.col("length") + slack - first)
-    shared_weight = _weight(lambda shingles: F.size(F.array_intersect(shingles, "present")))
-    return (
-        placed.withColumn("passage", passage)
-        .withColumn("present", _shingles("passage", overlap))
+    span, start = F.col("span"), F.col("start")
+    passage_shingles = F.size("words") + 2 * F.col("slack") - overlap.shingle_words + 1
+    items = items.withColumn("span", passage_shingles)
+    weights = checkpoint(_shingle_weights(items))
+    details = items.select("item", "item_id", "groups", "total", "span")
+    hits = _candidates(texts, items, _anchors(weights, overlap), widths, overlap)
+    # A stretch holds every passage over its hit. Hits within one span have the same stretch.
+    begin = F.greatest(start - start % span - span, F.lit(0))
+    shared_weight = _weight(lambda shingles: F.size(F.array_intersect(shingles, "stretch")))
+    shared = (
+        hits.join(F.broadcast(details), "item")
+        .withColumn("stretch", F.slice("shingles", begin + 1, 3 * span + STRIDE))
+        .withColumn("offset", F.col("first") + begin)
         # A generator's output keeps the filter out of the join, where it would end generated code.
-        .withColumn("similarity", F.explode(F.array(shared_weight / F.col("total"))))
-        .where(F.col("similarity") >= overlap.threshold - TOLERANCE)
+        .withColumn("at_most", F.explode(F.array(shared_weight / F.col("total"))))
+        .where(F.col("at_most") >= overlap.threshold - TOLERANCE)
+        .select("digest", "item", "item_id", "offset", "stretch")
+        .distinct()
+        .select("*", F.posexplode("stretch").alias("index", "shingle"))
+        .withColumn("at", F.col("offset") + F.col("index"))
+        .join(F.broadcast(weights), ["item", "shingle"])
+    )
+    return _best_passages(shared).where(F.col("similarity") >= overlap.threshold - TOLERANCE)
+
+
+def _shingle_weights(items: DataFrame) -> DataFrame:
+    """Each item's shingles with their `weight`, its `running` sum from the lightest and `total`."""
+    item, weight = Window.partitionBy("item"), F.col("weight").cast(EXACT_WEIGHT).alias("weight")
+    return (
+        items.select("item", "span", F.inline("groups"))
+        .select("item", "span", weight, F.explode("shingles").alias("shingle"))
+        .withColumn("running", F.sum("weight").over(item.orderBy("weight", "shingle")))
+        .withColumn("total", F.sum("weight").over(item))
+    )
+
+
+def _anchors(weights: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item's heaviest shingles, so many that the others can't reach the threshold."""
+    return weights.where(_share("running") >= overlap.threshold - TOLERANCE).select(
+        "item", F.lit(ANCHOR_TABLE).alias("table"), _anchor_key(F.col("shingle")).alias("indexed")
+    )
+
+
+def _best_passages(shared: DataFrame) -> DataFrame:
+    """The `similarity` of each text's best passage, from where the item's shingles are `at` in it.
+
+    As a passage slides along, a shingle counts for as long as it is the first of its kind inside.
+    """
+    at, weight = F.col("at"), F.col("weight")
+    previous = F.lag(at).over(Window.partitionBy("digest", "item", "shingle").orderBy(at))
+    changes = F.array(
+        F.struct(F.col("enters").alias("place"), weight.alias("change")),
+        F.struct(at.alias("place"), (-weight).alias("change")),
+    )
+    so_far = Window.partitionBy("digest", "item").orderBy("place")
+    return (
+        shared.withColumn("enters", F.greatest(previous, at - F.col("span")))
+        .select("digest", "item", "item_id", "total", F.inline(changes))
+        .withColumn("inside", F.sum("change").over(so_far))
         .groupBy("digest", "item", "item_id")
-        .agg(F.max("similarity").alias("similarity"))
+        .agg(F.max(_share("inside")).alias("similarity"))
     )
 
 
 def _candidates(
-    texts: DataFrame, items: DataFrame, widths: Sequence[int], radius: int
+    texts: DataFrame, items: DataFrame, anchors: DataFrame, widths: Sequence[int], overlap: Overlap
 ) -> DataFrame:
-    """Texts with each `item` that has a window near one of theirs, and where it would be `at`."""
+    """The `shingles` of texts, with each `item` that has a near window or anchor at a `start`."""
     table = (F.array_position(F.lit(list(widths)), F.col("width")) - 1).cast("int")
     windows = checkpoint(
-        _windows(items.select("item", "words", "width", "step"), widths, stride=1)
-        .where(f"start + width <= size(words) AND start % step < {STRIDE}")
-        .groupBy("item", table.alias("table"), F.get("fingerprints", table).alias("indexed"))
-        .agg(F.min("start").alias("offset"))
+        _windows(items.select("item", "words", "width"), widths, stride=1)
+        .where("start + width <= size(words)")
+        .select("item", table.alias("table"), F.get("fingerprints", table).alias("indexed"))
+        .distinct()
     )
-    radii = [min(radius, width // WORDS_PER_RADIUS_BIT) for width in widths]
-    own_radius = F.lit(radii)[F.col("table")]
+    radii = [min(overlap.radius, width // WORDS_PER_RADIUS_BIT) for width in widths]
+    own_radius = F.get(F.lit(radii), "table")
     own_keys = F.array(*simhash.block_keys("indexed", "table"))
     index = (
         windows.withColumn("own_key", F.explode(own_keys))
-        .withColumn("flip", F.explode(F.lit(simhash.block_flips(radius))))
+        .withColumn("flip", F.explode(F.lit(simhash.block_flips(overlap.radius))))
         .where(F.bit_count("flip") * simhash.BLOCKS <= own_radius)
-        .groupBy(F.col("own_key").bitwiseXOR(F.col("flip")).alias("key"))
+        .select(F.col("own_key").bitwiseXOR(F.col("flip")).alias("key"), "indexed")
+        .union(anchors.select(F.col("indexed").alias("key"), "indexed"))
+        .groupBy("key")
         .agg(F.collect_set("indexed").alias("nearby"))
     )
+    anchor_keys = (_anchor_key(F.get("shingles", F.col("start") + word)) for word in range(STRIDE))
+    is_anchor = F.col("key") < 0
+    key_table = F.when(is_anchor, ANCHOR_TABLE).otherwise(simhash.table_of("key"))
     distance = F.bit_count(F.get("fingerprints", "table").bitwiseXOR(F.col("indexed")))
     return (
-        _windows(texts, widths, STRIDE)
-        .withColumn("key", F.explode_outer("keys"))
+        _windows(texts.withColumn("shingles", _shingles("words", overlap)), widths, STRIDE)
+        .withColumn("key", F.explode_outer(F.concat("keys", F.array(*anchor_keys))))
         .join(F.broadcast(index), "key")
-        .withColumns({"table": simhash.table_of("key"), "indexed": F.explode("nearby")})
-        .where(distance <= own_radius)
-        .join(F.broadcast(windows), ["table", "indexed"])
-        .select("digest", "words", "item", (F.col("start") - F.col("offset")).alias("at"))
+        .withColumns({"table": key_table, "indexed": F.explode("nearby")})
+        .where(is_anchor | (distance <= own_radius))
+        .join(F.broadcast(windows.union(anchors)), ["table", "indexed"])
+        .select("digest", "first", "shingles", "item", "start")
     )
 
 
+def _anchor_key(shingle: Column) -> Column:
+    return shingle.bitwiseOR(F.lit(SIGN_BIT))
+
+
+def _share(weight: str) -> Column:
+    return F.col(weight).cast("double") / F.col("total").cast("double")
+
+
 def _words() -> Column:
     """Words are compared in upper case, in which a text and its shouted copy always agree."""
     return F.regexp_extract_all(F.upper(text_of("text")), F.lit(WORD), 0).alias("words")

@@ -36,7 +36,7 @@ def windows(texts: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
     }
     found = [_majority(runs[width], width) for width in widths]
     keys = [key for table, each in enumerate(found) for key in block_keys(each, str(table))]
-    last = F.greatest(F.size("hashes") - min(widths), F.lit(0))
+    last = F.greatest(F.size("hashes") - 1, F.lit(0))
     return (
         texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
         .withColumns(counts)
