@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.overlaps import brute_force, edited_copy
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
-from tillhouse.llm import simhash
+from tillhouse.llm import decontamination, simhash
 from tillhouse.llm.decontamination import SEGMENT_WORDS, Overlap, flag_contamination
 from tillhouse.session import small_table
 
@@ -119,3 +119,17 @@ def test_reordered_and_repetitive_copies_get_their_best_passage(spark, overlap):
         cut, gap = chance.randrange(len(item)), chance.choices(few, k=chance.randrange(70))
         texts.append(edited_copy(chance, item[cut:] + gap + item[:cut], 1))
     assert_as_brute_force(spark, texts, items, overlap)
+
+
+def test_a_question_is_found_without_the_template_that_all_items_share(spark):
+    chance = random.Random(17)
+    template, questions = prose(chance, 40), [prose(chance, 50) for _ in range(1_000)]
+    items = [template + question for question in questions]
+    texts = [prose(chance, at % 8) + questions[at] + prose(chance, at % 3) for at in range(24)]
+    found = assert_as_brute_force(spark, [*texts, template, questions[0][:46]], items)
+    assert [row.item_id for row in found] == [*range(24), None, None]
+    assert found[0].similarity == pytest.approx(0.858, abs=0.001)
+
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    sizes = decontamination._items(benchmark, Overlap()).select("shortest_copy", "width")
+    assert set(sizes.collect()) == {(47, 30)}

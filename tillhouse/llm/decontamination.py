@@ -115,28 +115,24 @@ def _segments(documents: DataFrame, passage_words: int) -> DataFrame:
 
 
 def _laid_out(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each usable `item` with its `words`, its `block`, and the `width` of its windows.
+    """Each usable `item` with its `words` and its `block`.
 
     A passage is longer than the item by `slack` words at either end.
     """
     length = F.size("words")
     spare = F.floor((1 - overlap.threshold) * (length - overlap.shingle_words + 1) + TOLERANCE)
-    shortest_copy = length - spare
-    fitting = F.filter(F.lit(list(WIDTHS)), lambda each: each <= shortest_copy - STRIDE)
     entries_per_window = simhash.BLOCKS * len(simhash.block_flips(overlap.radius))
     bytes_per_word = BYTES_PER_SHINGLE + BYTES_PER_WINDOW + 8 * entries_per_window
     usable = (
         benchmark.select("item_id", _words())
         .where(length >= overlap.shingle_words)
         .distinct()
-        .withColumn("width", F.coalesce(F.array_max(fitting), F.lit(WIDTHS[0])))
         .withColumn("bytes", length.cast("bigint") * bytes_per_word)
     )
     return rank_rows(usable, ["item_id", "words"], summing="bytes").select(
         F.col("rank").alias("item"),
         "item_id",
         "words",
-        "width",
         (spare + STRIDE).cast("int").alias("slack"),
         F.floor((F.col("running") - F.col("bytes")) / overlap.index_bytes).alias("block"),
         F.col("group_size").alias("all_items"),
@@ -144,18 +140,50 @@ def _laid_out(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The items with their distinct shingles in `groups` of equal weight, and its `total`."""
+    """The items with their distinct shingles in `groups` of equal weight, and its `total`.
+
+    The `width` of their windows goes by weight: a copy can leave out a long shared template.
+    """
     items = checkpoint(_laid_out(benchmark, overlap))
-    distinct = F.array_distinct(_shingles("words", overlap))
-    uses = items.select("item", "all_items", F.explode(distinct).alias("shingle"))
-    weighted = (
-        lookup(uses, uses.groupBy("shingle").count(), "shingle")
-        .groupBy("item", F.log1p(F.col("all_items") / F.col("count")).alias("weight"))
-        .agg(F.collect_list("shingle").alias("shingles"))
+    placed = F.posexplode(_shingles("words", overlap)).alias("at", "shingle")
+    uses = items.select("item", "all_items", placed)
+    counts = uses.groupBy("shingle").agg(F.count_distinct("item").alias("count"))
+    weight = F.log1p(F.col("all_items") / F.col("count")).alias("weight")
+    weights = checkpoint(lookup(uses, counts, "shingle").select("item", "at", "shingle", weight))
+    grouped = (
+        weights.groupBy("item", "weight")
+        .agg(F.collect_set("shingle").alias("shingles"))
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("groups"))
     )
-    return items.join(weighted, "item").withColumn("total", _weight(F.size))
+    fitting = F.filter(F.lit(list(WIDTHS)), lambda each: each <= F.col("shortest_copy") - STRIDE)
+    return (
+        items.join(grouped, "item")
+        .join(_shortest_copies(weights, overlap), "item")
+        .withColumn("total", _weight(F.size))
+        .withColumn("width", F.coalesce(F.array_max(fitting), F.lit(WIDTHS[0])))
+    )
+
+
+def _shortest_copies(weights: DataFrame, overlap: Overlap) -> DataFrame:
+    """The words in each item's shortest run that carries the threshold share of its weight.
+
+    A shingle that repeats in a run counts each time, which can only make `shortest_copy` shorter.
+    """
+    item, weight = Window.partitionBy("item"), F.col("weight")
+    is_first = F.col("at") == F.min("at").over(Window.partitionBy("item", "shingle"))
+    needed = (overlap.threshold - TOLERANCE) * F.sum(F.when(is_first, weight)).over(item)
+    # A run may begin at any shingle whose level is at most that of its end.
+    marks = "stack(2, running - weight, at, running - needed, NULL) AS (level, begin)"
+    latest_begin = F.max("begin").over(item.orderBy("level"))
+    return (
+        weights.withColumns({"running": F.sum(weight).over(item.orderBy("at")), "needed": needed})
+        .selectExpr("item", "at", marks)
+        .withColumn("run", F.col("at") - latest_begin + overlap.shingle_words)
+        .where(F.isnull("begin"))
+        .groupBy("item")
+        .agg(F.min("run").alias("shortest_copy"))
+    )
 
 
 def _matches(
