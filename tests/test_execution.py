@@ -5,11 +5,12 @@ from datetime import timedelta
 
 import pytest
 
+from tests.compare import assert_matches_statement
 from tests.samples import Line, at, write_rows
 from tillhouse.jobs.incremental_scores import CustomerState
 from tillhouse.operators.joins import BROADCAST_SETTING, lookup
 from tillhouse.operators.ordering import TOP_LIST_ROWS, number_stored_rows
-from tillhouse.plans import star
+from tillhouse.plans import quality, star
 from tillhouse.queries import dashboard
 from tillhouse.queries.common import RUN_DATE, read_sales, silver_warehouse
 from tillhouse.queries.sales import top_products_per_segment
@@ -110,3 +111,20 @@ def test_a_table_is_broadcast_only_while_it_is_measured_to_be_small(spark, confi
     short, long = (spark.range(100).selectExpr("id", f"repeat('x', {n}) text") for n in (1, 5_000))
     assert "SortMergeJoin" not in plan_of(lookup(spark.range(1_000), short, "id"))
     assert "SortMergeJoin" in plan_of(lookup(spark.range(1_000), long, "id"))
+
+
+def test_more_lines_are_searched_for_repeats_in_more_tasks(spark, tmp_path, configure, plan_of):
+    configure("spark.tillhouse.partitionBytes", 10_000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    tasks = []
+    for size in (500, 2_000):
+        lines = [Line(str(n % (size - 100)), description=None) for n in range(size)]
+        write_rows(tmp_path / "invoice_lines.parquet", lines, LINE_SCHEMA)
+        repeats = quality.repeated_lines(read_sales(spark, str(tmp_path)))
+        plan = plan_of(repeats)
+        before_the_shuffle = plan.split("\n\n")[0].split("Exchange")[1]
+        assert "Aggregate" not in before_the_shuffle
+        tasks += map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan))
+        assert_matches_statement(repeats, "repeated_lines", tmp_path)
+    few, many = tasks
+    assert many > 3 * few

@@ -16,6 +16,7 @@ from tillhouse.operators import components, ordering
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.deduplication import count_copies
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup, tiled_join
@@ -226,3 +227,12 @@ def test_heavy_hitters_stay_within_their_error_in_any_order(spark, configure, or
     for value, estimate, total in found:
         assert total == counts.total()
         assert 0 <= counts[value] - estimate <= 0.01 * total
+
+
+def test_copies_are_counted_across_batches_with_null_equal_to_null(spark, chance, configure):
+    configure(BATCH_ROWS, 50)
+    texts, prices = [None, "", "a", "a", "a", "A", "a "], [None, 0.0, -0.0, 1.5, np.inf, np.nan]
+    rows = [(chance.choice(texts), chance.choice(prices)) for _ in range(900)]
+    table = small_table(spark, rows, "text string, price double").repartition(3)
+    assert_same_rows(count_copies(table), table.groupBy("text", "price").count())
+    assert count_copies(table.where("text = 'none'")).collect() == []

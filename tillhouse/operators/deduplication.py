@@ -1,4 +1,4 @@
-"""Dropping repeated rows from a stream."""
+"""Counting the repeated rows of a table, and dropping those of a stream."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -6,12 +6,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import sized_partitions
 from tillhouse.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies`. `rows` are read twice.
+
+    A plain `groupBy` holds every distinct row of a file split in memory, many times the split's
+    size. Here copies are combined only within a batch, which is enough to keep a busy row from
+    flooding a task, and are added up in as many tasks as the size of the rows calls for.
+    """
+    schema = rows.withColumn("copies", F.lit(1).cast("bigint")).schema
+    counts = rows.mapInArrow(_count_in_batches, schema)
+    groups = counts.repartition(sized_partitions(rows), *rows.columns).groupBy(*rows.columns)
+    return groups.agg(F.sum("copies").alias("copies"))
+
+
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key that the stream ever brings. Select the needed columns first.
 
@@ -21,6 +36,13 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(partial(_thin_out, list(keys)), rows.schema).dropDuplicates(list(keys))
 
 
+def _count_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch.schema.names
+        counts = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.select(names).append_column("copies", counts["count_all"]).to_batches()
+
+
 def _thin_out(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])

@@ -14,6 +14,9 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 # A small table may lie in thousands of slivers; it is read in tasks of about this size.
 TASK_BYTES = 8 * 1024 * 1024
 FIELD_BYTES = 16
+# A task that holds all its rows in memory is given about this much of them.
+PARTITION_SETTING = "spark.tillhouse.partitionBytes"
+PARTITION_BYTES = 128 * 1024 * 1024
 
 HOT_KEY_SAMPLE = 0.01
 HOT_KEYS = 1_000
@@ -116,6 +119,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(rows: DataFrame, size: int | None = None) -> int:
+    """The session's number of partitions, or more if `rows` would crowd a task's memory.
+
+    `size` is the bytes that they will take there. If it is not given, a scan measures it.
+    """
+    if size is None:
+        size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+    per_task = int(rows.sparkSession.conf.get(PARTITION_SETTING, str(PARTITION_BYTES)))
+    return max(shuffle_partitions(rows), math.ceil(size / per_task))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The largest table to broadcast, in bytes; none if the session has turned broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import rules
 from tillhouse.functions.dates import month_start, period_label
 from tillhouse.functions.money import exact_sum, line_total, share, to_money
+from tillhouse.operators.deduplication import count_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.labels import leading
 from tillhouse.plans.star import described
@@ -17,7 +18,7 @@ from tillhouse.scratch import checkpoint
 
 def repeated_lines(sales: DataFrame) -> DataFrame:
     """Sales that occur more than once, and the revenue that the extra copies add."""
-    groups = sales.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    groups = count_copies(sales.select(*LINE_COLUMNS)).where("copies > 1")
     extra_units = (F.col("copies") - 1).cast("double") * F.col("quantity")
     return groups.withColumn("surplus_revenue", line_total(extra_units))
 
