@@ -8,6 +8,8 @@ import pytest
 from tests.compare import assert_matches_statement
 from tests.samples import Line, at, write_rows
 from tillhouse.jobs.incremental_scores import CustomerState
+from tillhouse.models.recommend import Recommender
+from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import BROADCAST_SETTING, lookup
 from tillhouse.operators.ordering import TOP_LIST_ROWS, number_stored_rows
 from tillhouse.plans import quality, star
@@ -128,3 +130,21 @@ def test_more_lines_are_searched_for_repeats_in_more_tasks(spark, tmp_path, conf
         assert_matches_statement(repeats, "repeated_lines", tmp_path)
     few, many = tasks
     assert many > 3 * few
+
+
+def test_votes_for_products_are_not_shuffled_one_by_one(spark, data_dir, plan_of):
+    plan = plan_of(Recommender(read_sales(spark, data_dir)).recommend())
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert keys and not any("customer_id" in key and "popularity" in key for key in keys)
+
+
+@pytest.mark.usefixtures("with_checkpointed_plans")
+def test_more_baskets_are_searched_for_pairs_in_more_tasks(spark, configure, plan_of):
+    configure("spark.tillhouse.partitionBytes", 10_000)
+    tasks = []
+    for size in (800, 3_200):
+        members = spark.range(size).selectExpr("id div 10 AS basket", "id % 50 AS item")
+        plans = plan_of(frequent_pairs(members, min_count=3))
+        tasks += map(int, re.findall(r"hashpartitioning\(id#\w+, part#\w+, (\d+)\)", plans))
+    few, many = tasks
+    assert many > 3 * few

@@ -1,9 +1,11 @@
 """The models beat their baselines on held-out sales, and never see those sales."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -200,6 +202,34 @@ def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, as_if_l
     assert_same_rows(model.recommend(), expected)
 
 
+def test_recommendations_follow_the_votes_in_whole_and_split_accounts(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "RUN_LENGTH", 12)
+    chance, codes = random.Random(5), [f"{code:02d}" for code in range(50)]
+    baskets = [(chance.randrange(1 + n // 3), chance.sample(codes, 4)) for n in range(150)]
+    lines, bought = [], defaultdict(Counter)
+    for invoice, (customer, basket) in enumerate(baskets):
+        lines += [Line(str(invoice), code, customer_id=customer) for code in basket]
+        bought[customer].update(basket)
+    invoices = Counter(line.stockcode for line in lines)
+    buyers = Counter(code for own in bought.values() for code in own)
+    together = Counter(pair for _, basket in baskets for pair in permutations(basket, 2))
+
+    expected, best_sellers = [], []
+    for customer, own in bought.items():
+        votes = Counter()
+        for (a, b), shared in together.items():
+            cosine = shared / math.sqrt(invoices[a] * invoices[b])
+            if shared >= recommend.MIN_SHARED_INVOICES and cosine >= recommend.MIN_COSINE:
+                votes[b] += own[a] * math.floor(cosine * 1e6)
+        new = sorted(set(buyers) - set(own), key=lambda code: (-buyers[code], code))
+        best_sellers += [(customer, *entry) for entry in enumerate(new[:10], 1)]
+        new.sort(key=votes.__getitem__, reverse=True)
+        expected += [(customer, *entry) for entry in enumerate(new[:10], 1)]
+    model = recommend.Recommender(clean_transactions(lines_frame(spark, lines)))
+    assert_same_rows(model.recommend(), expected)
+    assert_same_rows(model.best_sellers(), best_sellers)
+
+
 def test_the_revenue_forecast_beats_repeating_the_last_week(spark, warehouse, data_root):
     sales = read_sales(spark, str(data_root / "sf0.1"))
     tested = forecast.backtest_revenue(warehouse, sales)

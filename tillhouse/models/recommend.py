@@ -5,14 +5,15 @@ the products similar to it, and popularity decides among products with equal or
 are never scored against the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days, time_literal
 from tillhouse.models.habits import HORIZON_DAYS, latest_sale
 from tillhouse.models.store import save_figures
+from tillhouse.models.votes import BALLOT_BYTES, OFFER_BYTES, OWNED, WEIGHTS, best_unbought, offer
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import Lookup, lookup, shuffle_partitions
+from tillhouse.operators.joins import Lookup, shuffle_partitions
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.affinity import invoice_contents
 from tillhouse.scratch import checkpoint, checkpoint_with, spill
@@ -49,19 +50,28 @@ class Recommender:
         cosine = F.col("together") / F.sqrt(F.col("count_a").cast("double") * F.col("count_b"))
         # Whole millionths add up to the same vote in any order.
         similar = pairs.where(cosine >= min_cosine).withColumn("weight", F.floor(cosine * 1e6))
-        for side in ("a", "b"):
-            similar = self._ranks.join(similar.withColumnRenamed(f"item_{side}", "stockcode"))
-            similar = similar.drop("stockcode").withColumnRenamed("popularity", side)
-        self._similar = similar.selectExpr("stack(2, a, b, b, a) AS (popularity, other)", "weight")
+        self._similar = similar.selectExpr(
+            "stack(2, item_a, item_b, item_b, item_a) AS (bought, stockcode)", "weight"
+        )
 
     def recommend(self) -> DataFrame:
         """Per customer, by `rank`, the best stock codes that they haven't bought."""
-        # A fixed partition count: each purchase is about to become many votes.
-        bought = self._bought.repartition(shuffle_partitions(self._bought), *self._bought.columns)
-        votes = lookup(bought, self._similar, "popularity").selectExpr(
-            "customer_id", "other AS popularity", "lines * weight AS votes"
+        itself = self._products.withColumns({"bought": F.col("stockcode"), "weight": F.lit(OWNED)})
+        offered = self._ranks.join(self._similar).unionByName(itself, allowMissingColumns=True)
+        lists = offered.groupBy(F.col("bought").alias("stockcode")).agg(
+            F.collect_list(offer("popularity", F.col("weight"))).alias("offers"),
+            F.max("buyers").alias("buyers"),
+        )
+        ballot_bytes = BALLOT_BYTES + OFFER_BYTES * F.size("offers")
+        lists, total = checkpoint_with(lists, size=F.sum(F.col("buyers") * ballot_bytes))
+        lists = Lookup(lists.drop("buyers"), "stockcode", stored=True, large=True)
+        fallback = self._popular.groupBy("customer_id").agg(
+            F.lit(0).alias("lines"), F.collect_list(offer("popularity")).alias("offers")
         )
-        return self._named(self._best_unbought(votes.unionByName(self._popular.drop("rank"))))
+        ballots = lists.join(self._with_parts(self._purchases), skewed_as=self._purchases)
+        ballots = ballots.drop("stockcode").unionByName(self._with_parts(fallback))
+        size = (total["size"] or 0) + self._customers * (BALLOT_BYTES + OFFER_BYTES * self._count)
+        return self._named(best_unbought(ballots, size, self._count))
 
     def best_sellers(self) -> DataFrame:
         """The baseline: per customer, the codes with most buyers that they haven't bought."""
@@ -69,32 +79,35 @@ class Recommender:
 
     def _learn_popularity(self, sales: DataFrame) -> None:
         purchases = sales.where("stockcode IS NOT NULL").groupBy("customer_id", "stockcode")
-        purchases = spill(purchases.agg(F.count("*").alias("lines")))
-        buyers = purchases.groupBy("stockcode").count()
-        ranked = number_rows(buyers, "popularity", [F.desc("count"), "stockcode"]).drop("count")
-        self._ranks = Lookup(ranked, "stockcode", stored=True)
-        self._codes = Lookup(ranked, "popularity", stored=True)
-        self._bought = self._ranks.join(purchases).drop("stockcode")
+        self._purchases = spill(purchases.agg(F.count("*").alias("lines")))
+        buyers = self._purchases.groupBy("stockcode").agg(F.count("*").alias("buyers"))
+        self._products = number_rows(buyers, "popularity", [F.desc("buyers"), "stockcode"])
+        self._ranks = Lookup(self._products.drop("buyers"), "stockcode", stored=True)
+        self._codes = Lookup(self._products.drop("buyers"), "popularity", stored=True)
+
+        accounts = self._purchases.groupBy("customer_id").count()
+        accounts, total = checkpoint_with(accounts, customers=F.count("*"), bought=F.sum("count"))
+        parts = accounts.select("customer_id", F.ceil(F.col("count") / RUN_LENGTH).alias("parts"))
+        self._large_accounts = Lookup(parts.where("parts > 1"), "customer_id", stored=True)
+        self._customers = total["customers"]
 
         # Whoever bought n products still lacks `count` of the n + `count` most popular.
-        reach = purchases.groupBy("customer_id").agg((F.count("*") + self._count).alias("reach"))
+        reach = accounts.withColumn("reach", F.col("count") + self._count)
         runs = reach.withColumn("start", F.expr(f"explode(sequence(1L, reach, {RUN_LENGTH}L))"))
-        run = F.explode(F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "reach")))
-        runs = runs.repartition(shuffle_partitions(runs), "customer_id", "start")
-        offers = runs.select("customer_id", run.alias("popularity"), F.lit(0).alias("votes"))
-        self._popular = checkpoint(self._best_unbought(offers))
-
-    def _best_unbought(self, offers: DataFrame) -> DataFrame:
-        tallies = (
-            offers.unionByName(self._bought, allowMissingColumns=True)
-            .groupBy("customer_id", "popularity")
-            .agg(F.sum("votes").alias("votes"), F.count("lines").alias("owned"))
-            .where("owned = 0")
+        runs = self._with_parts(runs).repartition(shuffle_partitions(runs), "customer_id", "start")
+        end = F.least(F.col("start") + RUN_LENGTH - 1, "reach")
+        run = F.sequence(offer("start"), offer(end), F.lit(WEIGHTS).cast("bigint"))
+        bought = self._ranks.join(self._with_parts(self._purchases), skewed_as=self._purchases)
+        in_reach = bought.where(F.col("popularity") <= F.col("parts") * RUN_LENGTH + self._count)
+        voter = ["customer_id", "parts", F.lit(0).alias("lines")]
+        ballots = runs.select(*voter, run.alias("offers")).unionByName(
+            in_reach.select(*voter, F.array(offer("popularity", OWNED)).alias("offers"))
         )
-        # Spark applies the rank limit before the shuffle too, so no account floods one task.
-        best_first = Window.partitionBy("customer_id").orderBy(F.desc("votes"), "popularity")
-        ranked = tallies.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= self._count).drop("owned")
+        size = (total["bought"] or 0) * (BALLOT_BYTES + 2 * OFFER_BYTES)
+        self._popular = checkpoint(best_unbought(ballots, size, self._count))
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return self._large_accounts.join(rows, "left").fillna({"parts": 1})
 
     def _named(self, lists: DataFrame) -> DataFrame:
         return self._codes.join(lists).selectExpr("customer_id", "rank", "stockcode AS stock_code")

@@ -11,9 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Lookup, lookup, shuffle_partitions, tiled_join
+from tillhouse.operators.joins import (
+    Lookup,
+    lookup,
+    shuffle_partitions,
+    sized_partitions,
+    tiled_join,
+)
 from tillhouse.operators.ordering import number_rows
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, checkpoint_with
 from tillhouse.session import send_with_tasks, side_by_side
 
 send_with_tasks(__name__)
@@ -24,6 +30,8 @@ LONG_BASKET = 1_024
 BASKETS_PER_PART = 50_000
 MAX_SPARED_BASKETS = 16
 ID_BITS = 40
+STRIPE_BYTES = 64
+PARTNER_BYTES = 8
 
 
 def frequent_pairs(
@@ -43,11 +51,10 @@ def frequent_pairs(
     longest baskets are spared by all their items, so their cost is linear.
     """
     counts = members.groupBy("item").count().where(F.col("count") >= min_count)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    items, long_sizes = side_by_side(
+    items, (long_sizes, stripe_bytes) = side_by_side(
         members.sparkSession,
         lambda: number_rows(counts, "id", ["count", "item"]),
-        lambda: Lookup(sizes.where(F.col("size") > long_basket), "basket"),
+        lambda: _measure_baskets(members, long_basket),
     )
     if long_sizes.is_empty:
         items = items.withColumn("spared", F.array())
@@ -68,7 +75,19 @@ def frequent_pairs(
     stripes = _short_stripes(entries.join(long_sizes.join(members, "left_anti")))
     if not long_sizes.is_empty:
         stripes = stripes.unionByName(_long_stripes(entries.join(in_long), long_basket))
-    return _named_pairs(_count_stripes(stripes), items).where(F.col("together") >= min_count)
+    pairs = _named_pairs(_count_stripes(stripes, stripe_bytes), items)
+    return pairs.where(F.col("together") >= min_count)
+
+
+def _measure_baskets(members: DataFrame, long_basket: int) -> tuple[Lookup, int]:
+    """The `size` of each long basket, and about how many bytes the stripes of all baskets take."""
+    size = F.col("size")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    kinds = sizes.groupBy(F.when(size > long_basket, F.col("basket")).alias("basket"), size).count()
+    stripe = STRIPE_BYTES + PARTNER_BYTES * F.least(size, F.lit(long_basket)) / 2
+    kinds, total = checkpoint_with(kinds, bytes=F.sum(F.col("count") * size * stripe))
+    long_sizes = Lookup(kinds.where(size > long_basket).drop("count"), "basket", stored=True)
+    return long_sizes, int(total["bytes"] or 0)
 
 
 def _longest_baskets(members: DataFrame, per_item: int) -> DataFrame:
@@ -109,12 +128,12 @@ def _long_stripes(entries: DataFrame, chunk_size: int) -> DataFrame:
     return stripes.select("basket", "id", "needed", "parts", "partners")
 
 
-def _count_stripes(stripes: DataFrame) -> DataFrame:
+def _count_stripes(stripes: DataFrame, size: int) -> DataFrame:
     """How often each `id` has `seen` each `partner` that could be frequent with it."""
     part = F.pmod(F.hash("basket"), F.col("parts")).alias("part")
     counts = (
         stripes.select("id", part, "needed", "partners")
-        .repartition(shuffle_partitions(stripes), "id", "part")
+        .repartition(sized_partitions(stripes, size), "id", "part")
         .sortWithinPartitions("id")
         .mapInArrow(_count_partners, "id bigint, partner bigint, seen bigint")
     )
